@@ -89,7 +89,7 @@ def flight_number_from_list(text: str | Column) -> Column:
     """
     first = F.substring_index(col_or(text), "/", 1)
     digits = F.substring(first, 3, 1 << 20)
-    return F.try_cast(digits, "int")
+    return digits.try_cast("int")
 
 
 def departure_timestamp(d: str | Column, seconds: str | Column) -> Column:
