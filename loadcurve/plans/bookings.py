@@ -138,7 +138,10 @@ def load_held_snapshots(
     departure ranges still to load, aggregates only booking rows inside those
     ranges, drops any group the table already holds and appends the rest,
     partitioned by snapshot day. Rerunning, or resuming after a stop, adds
-    nothing twice. Returns the number of ranges that were loaded.
+    nothing twice: ranges that coverage cannot close (only the two ends of a
+    snapshot's loaded departures are extended) are read again, and the
+    anti-join on the key drops what is already staged. Returns the number of
+    ranges that were read.
     """
     existing = read_staged(spark, staging_path)
     needed = cal.required_snapshots(spark, cal.snapshot_ranges(period[0], period[1], lo, hi, lookback))

@@ -33,7 +33,7 @@ def complete_flights(spark: SparkSession, base_dir: str, horizon: int = DEFAULTS
     return fo.complete_flights(short_haul_capacity(t), fo.kept_dtds(DEFAULTS.dtd_grid, horizon))
 
 
-SHORT_HAUL_CAPACITY_SQL = (
+SHORT_HAUL_ROWS_SQL = (
     "WITH s AS ("
     + CAPACITY_AS_OF_SQL.replace("SELECT DISTINCT s.snapshot_dt", "SELECT DISTINCT s.haul_cd, s.snapshot_dt", 1)
     + """)
@@ -46,7 +46,7 @@ FROM (SELECT DISTINCT snapshot_dt, local_dep_dt, opg_flt_no, upl_stn_cd, dsg_stn
 
 COMPLETE_FLIGHTS_SQL = (
     "WITH r AS ("
-    + SHORT_HAUL_CAPACITY_SQL
+    + SHORT_HAUL_ROWS_SQL
     + """)
 SELECT opg_flt_no, local_dep_dt, count(*) AS n_rows FROM r
 WHERE dtd IN (7, 14, 21, 28, 35, 42)
