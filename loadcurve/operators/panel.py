@@ -9,6 +9,7 @@ the contributions; the panel then needs one join for all fourteen measures.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -91,6 +92,18 @@ def panel_shifts(lags: tuple[int, int] = DEFAULTS.lags, offset: int = DEFAULTS.h
     }
 
 
+def read_days(panel_days, lags: tuple[int, int] = DEFAULTS.lags, offset: int = DEFAULTS.hist_offset_days) -> set:
+    """Held snapshot days that panel rows on ``panel_days`` read through their shifts."""
+    ds = {s for s, _ in panel_shifts(lags, offset).values()}
+    return {d - dt.timedelta(days=k) for d in panel_days for k in ds}
+
+
+def reading_days(held_days, lags: tuple[int, int] = DEFAULTS.lags, offset: int = DEFAULTS.hist_offset_days) -> set:
+    """Panel snapshot days whose measures read a held value on one of ``held_days``."""
+    ds = {s for s, _ in panel_shifts(lags, offset).values()}
+    return {d + dt.timedelta(days=k) for d in held_days for k in ds}
+
+
 def measure_columns(has_ly_capacity) -> list:
     """The fourteen measures from the shifted held values.
 

@@ -19,19 +19,38 @@ from loadcurve.plans.schedule import staged_capacity, staged_schedule
 from loadcurve.sources.tables import Tables
 
 
-def _held(t: Tables) -> DataFrame:
-    return bk.held_bookings(t.booking_legs, t.booking_scores)
+def _held(t: Tables, snapshot_days=None) -> DataFrame:
+    legs = t.booking_legs
+    if snapshot_days is not None:
+        legs = legs.where(F.col("snapshot_dt").isin(*sorted(snapshot_days)))
+    return bk.held_bookings(legs, t.booking_scores)
 
 
-def build_snapshot_panel(t: Tables, forecast: bool = False, offset: int = DEFAULTS.hist_offset_days) -> DataFrame:
-    """The long panel from the source tables (forecast mode skips the flown joins)."""
+def build_snapshot_panel(
+    t: Tables, forecast: bool = False, offset: int = DEFAULTS.hist_offset_days, snapshot_days=None
+) -> DataFrame:
+    """The long panel from the source tables (forecast mode skips the flown joins).
+
+    ``snapshot_days`` (a collection of dates) limits the panel to those
+    snapshot days; the booking scan then reads only the snapshot days their
+    held measures look back to, as a filter pushed to the Parquet reader.
+    """
+    held_days = None
+    if snapshot_days is not None:
+        if not snapshot_days:
+            raise ValueError("snapshot_days is empty")
+        held_days = pn.read_days(snapshot_days, offset=offset)
+        sched = staged_schedule(t, min(snapshot_days), max(snapshot_days))
+        sched = sched.where(F.col("snapshot_dt").isin(*sorted(snapshot_days)))
+    else:
+        sched = staged_schedule(t)
     cap = staged_capacity(t)
-    sc = sch.scheduled_capacity(staged_schedule(t), cap)
+    sc = sch.scheduled_capacity(sched, cap)
     if forecast:
-        return pn.snapshot_panel(sc, _held(t), cap, None, None, offset=offset)
+        return pn.snapshot_panel(sc, _held(t, held_days), cap, None, None, offset=offset)
     return pn.snapshot_panel(
         sc,
-        _held(t),
+        _held(t, held_days),
         cap,
         fl.flown_capacity(t.operated_legs),
         fl.flown_pax(t.coupons, t.ticket_docs),

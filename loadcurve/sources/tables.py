@@ -52,6 +52,17 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
 
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some replaced by given DataFrames (for example a
+        table as it stood at an earlier load time, or one filtered to a period)."""
+        out = Tables(self.spark, self.base_dir)
+        out._cache.update(self._cache)
+        for name, df in frames.items():
+            if name not in SOURCE_TABLES:
+                raise KeyError(name)
+            out._cache[name] = df
+        return out
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
