@@ -44,6 +44,8 @@ class Tables:
         self.spark = spark
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
+        # Jobs checkpoint into the shared folder; make sure the context knows it.
+        shared_dir(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SOURCE_TABLES:
@@ -67,16 +69,20 @@ class Tables:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs write staged tables, models and reports under it. When the session
-    names no folder, ``/tmp/loadcurve-checkpoints`` is used, which only suits
-    a single machine (tests and local runs).
+    Jobs write staged tables, models and reports under it, and cut long
+    lineages with ``checkpoint()`` into it. On a cluster the session must name
+    it: executors can be lost at any time, and what they wrote must stay
+    readable by the others. Only a local session (tests and development on one
+    machine) falls back to a folder under ``/tmp``.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor shares")
         d = "/tmp/loadcurve-checkpoints"
-        spark.sparkContext.setCheckpointDir(d)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
