@@ -16,6 +16,7 @@ from loadcurve.operators import market as mk
 from loadcurve.operators import panel as pn
 from loadcurve.operators import schedule as sch
 from loadcurve.plans.schedule import staged_capacity, staged_schedule
+from loadcurve.sources import exports as ex
 from loadcurve.sources.tables import Tables
 
 
@@ -92,7 +93,26 @@ FILLED_WITH_ZERO = (*pn.MEASURES, "min_comp_price", "min_own_price", "seats_avl"
 
 
 def build_clean_panel(t: Tables, forecast: bool = False, every: int = 7, drop_incomplete: bool = True) -> CleanPanel:
-    """Clean the panel: enrich, drop (or zero-fill) incomplete rows, thin to a DTD grid.
+    """Clean the panel built from the source tables; see ``clean_panel_parts``."""
+    panel = build_snapshot_panel(t, forecast=forecast)
+    route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
+    fares = mk.fare_comparison(mk.own_min_fare(route_fares), mk.competitor_min_fare(route_fares))
+    avail = mk.seat_availability(t.seat_inventory)
+    ly = fl.last_year_loads(fl.flown_pax(t.coupons, t.ticket_docs))
+    return clean_panel_parts(panel, ly, t.route_groups, fares, avail, forecast, every, drop_incomplete)
+
+
+def clean_panel_parts(
+    panel: DataFrame,
+    last_year: DataFrame,
+    groups: DataFrame,
+    fares: DataFrame,
+    availability: DataFrame,
+    forecast: bool = False,
+    every: int = 7,
+    drop_incomplete: bool = True,
+) -> CleanPanel:
+    """Clean a panel with its side inputs: enrich, drop (or zero-fill) incomplete rows, thin to a DTD grid.
 
     With ``drop_incomplete`` a row with any null is dropped, so every
     enrichment becomes a requirement. Without it, missing last-year values,
@@ -102,14 +122,9 @@ def build_clean_panel(t: Tables, forecast: bool = False, every: int = 7, drop_in
     thinning anchor and the DTD list are read from them (two tiny aggregates)
     and every later step starts from the stored rows.
     """
-    panel = build_snapshot_panel(t, forecast=forecast)
-    route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
-    fares = mk.fare_comparison(mk.own_min_fare(route_fares), mk.competitor_min_fare(route_fares))
-    avail = mk.seat_availability(t.seat_inventory)
-    ly = fl.last_year_loads(fl.flown_pax(t.coupons, t.ticket_docs))
     if forecast:
         panel = panel.drop("flown_capacity", "op_flown_pax", "flown_pax")
-    cleaned = pn.clean_panel(panel, ly, t.route_groups, fares, avail, drop_incomplete=drop_incomplete)
+    cleaned = pn.clean_panel(panel, last_year, groups, fares, availability, drop_incomplete=drop_incomplete)
     if not drop_incomplete:
         cleaned = cleaned.select(
             *[
@@ -122,10 +137,35 @@ def build_clean_panel(t: Tables, forecast: bool = False, every: int = 7, drop_in
     if anchor is None:
         return CleanPanel(cleaned, [])
     thinned = pn.downsample_dtd(cleaned, anchor, every)
+    # One value per DTD of the window: a few dozen at most.
     dtds = sorted(r[0] for r in thinned.select("dtd").distinct().collect())
     return CleanPanel(thinned, dtds)
 
 
+def clean_panel_from_exports(
+    spark: SparkSession,
+    panel_paths: str | list[str],
+    last_year_path: str,
+    fares_path: str,
+    availability_path: str,
+    groups_path: str,
+    forecast: bool = False,
+    every: int = 7,
+    drop_incomplete: bool = True,
+) -> CleanPanel:
+    """Clean a panel read from export files, with side inputs read from export files too."""
+    return clean_panel_parts(
+        ex.read_panel_export(spark, panel_paths),
+        ex.read_export(spark, last_year_path),
+        ex.read_route_groups_export(spark, groups_path),
+        ex.read_fares_export(spark, fares_path),
+        ex.read_export(spark, availability_path),
+        forecast,
+        every,
+        drop_incomplete,
+    )
+
+
 def panel_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned, enriched panel thinned to a weekly DTD grid."""
     return build_clean_panel(Tables(spark, base_dir)).rows
