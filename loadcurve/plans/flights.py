@@ -12,6 +12,7 @@ from loadcurve.operators import bookings as bk
 from loadcurve.operators import flights as fo
 from loadcurve.operators import flown as fl
 from loadcurve.operators import schedule as sch
+from loadcurve.plans.bookings import BOOKING_PICKUP_SQL
 from loadcurve.plans.schedule import CAPACITY_AS_OF_SQL, staged_capacity, staged_schedule
 from loadcurve.sources.tables import Tables
 
@@ -172,3 +173,29 @@ def flight_booking_curve(spark: SparkSession, base_dir: str) -> DataFrame:
         "left",
     ).fillna(0, ["held_psjs", "held_psjs_vl4w"])
     return fo.booking_curve(j)
+
+
+FLIGHT_BOOKING_CURVE_SQL = (
+    "WITH a AS (" + CAPACITY_AS_OF_SQL + "), p AS (" + BOOKING_PICKUP_SQL + """), j AS (
+  SELECT a.opg_flt_no, a.local_dep_dt, CAST(a.local_dep_dt - a.snapshot_dt AS INTEGER) AS dtd, a.cbn_cd,
+         coalesce(p.held_psjs, 0) AS held, coalesce(p.held_psjs_vl4w, 0) AS pickup, a.capacity
+  FROM a LEFT JOIN p ON p.snapshot_dt = a.snapshot_dt AND p.local_upl_dt = a.local_dep_dt
+    AND p.opg_flt_no = a.opg_flt_no AND p.upl_stn_cd = a.upl_stn_cd AND p.dsg_stn_cd = a.dsg_stn_cd
+    AND p.cbn_cd = a.cbn_cd
+  WHERE a.cbn_cd IN ('C', 'M')
+), g AS (
+  SELECT opg_flt_no, local_dep_dt, dtd,
+    CAST(sum(CASE WHEN cbn_cd = 'C' THEN held END) AS BIGINT) AS held_c,
+    CAST(sum(CASE WHEN cbn_cd = 'M' THEN held END) AS BIGINT) AS held_m,
+    CAST(sum(CASE WHEN cbn_cd = 'C' THEN pickup END) AS BIGINT) AS pickup_4w_c,
+    CAST(sum(CASE WHEN cbn_cd = 'M' THEN pickup END) AS BIGINT) AS pickup_4w_m,
+    CAST(sum(CASE WHEN cbn_cd = 'C' THEN capacity END) AS BIGINT) AS capacity_c,
+    CAST(sum(CASE WHEN cbn_cd = 'M' THEN capacity END) AS BIGINT) AS capacity_m,
+    count(CASE WHEN cbn_cd = 'C' THEN 1 END) AS n_c, count(CASE WHEN cbn_cd = 'M' THEN 1 END) AS n_m
+  FROM j GROUP BY opg_flt_no, local_dep_dt, dtd
+)
+SELECT opg_flt_no, local_dep_dt, dtd, held_c, held_m, pickup_4w_c, pickup_4w_m, capacity_c, capacity_m,
+       CASE WHEN n_c > 0 AND n_m > 0 THEN held_c + held_m END AS total_held
+FROM g
+"""
+)

@@ -15,7 +15,8 @@ from loadcurve.operators import flown as fl
 from loadcurve.operators import market as mk
 from loadcurve.operators import panel as pn
 from loadcurve.operators import schedule as sch
-from loadcurve.plans.schedule import staged_capacity, staged_schedule
+from loadcurve.plans.bookings import HELD_BOOKINGS_SQL
+from loadcurve.plans.schedule import CAPACITY_AS_OF_SQL, CAPACITY_STAGING_SQL, staged_capacity, staged_schedule
 from loadcurve.sources import exports as ex
 from loadcurve.sources.tables import Tables
 
@@ -80,6 +81,65 @@ def prior_year_forward_pickup(spark: SparkSession, base_dir: str) -> DataFrame:
     return pn.prior_year_forward_pickup(as_of, _held(t), cap)
 
 
+def _prior_year_sql(select: str, joins: str) -> str:
+    """Capacity-as-of rows with last year's capacity and shifted held values joined on."""
+    return (
+        "WITH a AS (" + CAPACITY_AS_OF_SQL + "), c AS (" + CAPACITY_STAGING_SQL + "), h AS (" + HELD_BOOKINGS_SQL
+        + """), ly AS (
+  SELECT a.snapshot_dt, a.local_dep_dt, a.opg_flt_no, a.upl_stn_cd, a.dsg_stn_cd, a.cbn_cd, max(c.capacity) AS capacity_ly
+  FROM a JOIN c ON c.local_upl_dt = CAST(a.local_dep_dt - INTERVAL 365 DAY AS DATE) AND c.opg_flt_no = a.opg_flt_no
+    AND c.upl_stn_cd = a.upl_stn_cd AND c.dsg_stn_cd = a.dsg_stn_cd AND c.cbn_cd = a.cbn_cd
+    AND CAST(a.snapshot_dt - INTERVAL 365 DAY AS DATE) BETWEEN c.effective_dt AND c.expiry_dt
+  GROUP BY ALL
+)
+SELECT a.snapshot_dt, a.local_dep_dt, a.opg_flt_no, a.upl_stn_cd, a.dsg_stn_cd, a.cbn_cd, """
+        + select
+        + """
+FROM a LEFT JOIN ly ON ly.snapshot_dt = a.snapshot_dt AND ly.local_dep_dt = a.local_dep_dt
+  AND ly.opg_flt_no = a.opg_flt_no AND ly.upl_stn_cd = a.upl_stn_cd AND ly.dsg_stn_cd = a.dsg_stn_cd
+  AND ly.cbn_cd = a.cbn_cd
+"""
+        + joins
+    )
+
+
+def _held_join(alias: str, snapshot_days: int) -> str:
+    return f"""LEFT JOIN h {alias} ON {alias}.snapshot_dt = CAST(a.snapshot_dt - INTERVAL {snapshot_days} DAY AS DATE)
+  AND {alias}.local_upl_dt = CAST(a.local_dep_dt - INTERVAL 365 DAY AS DATE) AND {alias}.opg_flt_no = a.opg_flt_no
+  AND {alias}.upl_stn_cd = a.upl_stn_cd AND {alias}.dsg_stn_cd = a.dsg_stn_cd AND {alias}.cbn_cd = a.cbn_cd
+"""
+
+
+def _when_ly(expr: str, name: str) -> str:
+    return f"CASE WHEN ly.capacity_ly IS NULL THEN NULL ELSE {expr} END AS {name}"
+
+
+PRIOR_YEAR_HELD_SQL = _prior_year_sql(
+    ", ".join(
+        [
+            "ly.capacity_ly",
+            _when_ly("coalesce(h0.psjs, 0)", "held_psjs_hist"),
+            _when_ly("coalesce(h0.bus_psjs, 0)", "held_bus_psjs_hist"),
+            _when_ly("coalesce(h0.psjs, 0) - coalesce(h1.psjs, 0)", "held_psjs_vlw_hist"),
+            _when_ly("coalesce(h0.bus_psjs, 0) - coalesce(h1.bus_psjs, 0)", "held_bus_psjs_vlw_hist"),
+            _when_ly("coalesce(h0.psjs, 0) - coalesce(h4.psjs, 0)", "held_psjs_vl4w_hist"),
+            _when_ly("coalesce(h0.bus_psjs, 0) - coalesce(h4.bus_psjs, 0)", "held_bus_psjs_vl4w_hist"),
+        ]
+    ),
+    _held_join("h0", 365) + _held_join("h1", 372) + _held_join("h4", 393),
+)
+
+PRIOR_YEAR_FORWARD_PICKUP_SQL = _prior_year_sql(
+    ", ".join(
+        [
+            _when_ly("coalesce(hf.psjs, 0) - coalesce(h0.psjs, 0)", "held_psjs_vfw_hist"),
+            _when_ly("coalesce(hf.bus_psjs, 0) - coalesce(h0.bus_psjs, 0)", "held_bus_psjs_vfw_hist"),
+        ]
+    ),
+    _held_join("h0", 365) + _held_join("hf", 358),
+)
+
+
 @dataclass
 class CleanPanel:
     """A cleaned, thinned panel (materialised) and the DTD grid it holds."""
@@ -260,3 +320,19 @@ def route_group_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
         .distinct()
     )
     return ft.route_group_encoding(legs, t.route_groups, layout)
+
+
+ROUTE_GROUP_ENCODING_SQL = """
+WITH ranked AS (
+  SELECT g, row_number() OVER (ORDER BY g) AS r
+  FROM (SELECT DISTINCT macro_group_nm AS g FROM route_groups WHERE macro_group_nm IS NOT NULL)
+), kept AS (SELECT g, r FROM ranked WHERE r > 1),
+legs AS (
+  SELECT DISTINCT operating_flt_no AS opg_flt_no, local_flt_dt, dep_stn_cd AS upl_stn_cd, arr_stn_cd AS dsg_stn_cd
+  FROM schedule_versions WHERE operating_airline_cd = 'ZX'
+), j AS (
+  SELECT l.*, rg.macro_group_nm AS "group" FROM legs l JOIN route_groups rg ON rg.dest = l.dsg_stn_cd
+)
+SELECT j.*, (SELECT list(CASE WHEN k.g = j."group" THEN 1.0 ELSE 0.0 END ORDER BY k.r) FROM kept k) AS indicators
+FROM j
+"""
