@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.models.stats import _stack, moments
+from loadcurve.sources.staging import stored
 
 
 @dataclass
@@ -155,7 +156,8 @@ def fit_mlp(
         (F.col("split") == "train").alias("is_train"),
         "features",
         F.col("label").cast("double").alias("label"),
-    ).checkpoint()
+    )
+    keyed = stored(keyed, "mlp-shards")
     history: list = []
     done = 0
     while done < epochs:

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from loadcurve.functions.columns import weekday_sunday_first
 from loadcurve.functions.constants import DEFAULTS
+from loadcurve.sources.staging import stored
 
 FLIGHT = ("opg_flt_no", "local_dep_dt")
 
@@ -242,7 +243,7 @@ def lookup_flight(rows: DataFrame, flight_no: int, date: dt.date | str) -> DataF
     The flight filter reaches the scan. An empty result is an error.
     """
     d = dt.date.fromisoformat(date) if isinstance(date, str) else date
-    one = rows.where((F.col("opg_flt_no") == flight_no) & (F.col("local_dep_dt") == F.lit(d))).checkpoint()
+    one = stored(rows.where((F.col("opg_flt_no") == flight_no) & (F.col("local_dep_dt") == F.lit(d))), "flight-lookup")
     if one.limit(1).count() == 0:
         raise ValueError(f"no rows for flight {flight_no} on {d.isoformat()}")
     route = one.agg(

@@ -16,7 +16,7 @@ from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators import bookings as bk
 from loadcurve.operators import calendar as cal
 from loadcurve.operators.panel import downsample_dtd as thin_dtd
-from loadcurve.sources.staging import append_missing, read_staged
+from loadcurve.sources.staging import append_missing, read_staged, stored
 from loadcurve.sources.tables import Tables, fresh_dir
 
 
@@ -152,7 +152,7 @@ def load_held_snapshots(
         coverage = existing.groupBy("snapshot_dt").agg(
             F.min("local_upl_dt").alias("min_dep_dt"), F.max("local_upl_dt").alias("max_dep_dt")
         )
-    ranges = cal.backfill_ranges(wanted, coverage).checkpoint()
+    ranges = stored(cal.backfill_ranges(wanted, coverage), "backfill-ranges")
     n_ranges = ranges.count()
     if n_ranges == 0:
         return 0
@@ -286,7 +286,7 @@ def booking_legs_validation(
     """
     t = Tables(spark, base_dir)
     checked = bk.validate_booking_rows(t.booking_legs, t.schedule_versions)
-    checked = checked.checkpoint()
+    checked = stored(checked, "validated-bookings")
     if clean_path is None or quarantine_path is None:
         base = fresh_dir(spark, "booking_validation")
         clean_path = clean_path or f"{base}/clean"
@@ -332,7 +332,7 @@ def downsample_dtd(
     t = Tables(spark, base_dir)
     held = bk.held_bookings(t.booking_legs, t.booking_scores)
     rows = held.withColumn("dtd", F.datediff("local_upl_dt", "snapshot_dt")).where(F.col("dtd").between(lo, hi))
-    rows = rows.select(*bk.HELD_KEY, "dtd", "psjs").checkpoint()
+    rows = stored(rows.select(*bk.HELD_KEY, "dtd", "psjs"), "held-dtd")
     anchor = rows.agg(F.min("dtd")).first()[0]
     if anchor is None:
         return rows

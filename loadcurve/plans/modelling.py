@@ -14,6 +14,7 @@ from loadcurve.models.mlp import fit_mlp
 from loadcurve.models.store import check_layout, load_model, save_model
 from loadcurve.operators.features import check_levels
 from loadcurve.plans.panel import TrainingSets, build_clean_panel, build_forecast_vectors, build_training_sets
+from loadcurve.sources.staging import stored
 from loadcurve.sources.tables import Tables, fresh_dir
 
 MODEL_KINDS = ("linear", "ridge", "svr", "forest", "mlp")
@@ -83,7 +84,7 @@ def fit_mlp_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _scored_default(spark: SparkSession, base_dir: str, kind: str = "ridge") -> DataFrame:
     ts = build_training_sets(Tables(spark, base_dir))
-    return score(fit_model(ts, kind), ts.vectors).checkpoint()
+    return stored(score(fit_model(ts, kind), ts.vectors), "scored")
 
 
 def error_metrics(spark: SparkSession, base_dir: str, kind: str = "ridge") -> DataFrame:
@@ -210,7 +211,8 @@ def forecast_flights(
         "total_capacity",
         pax.alias("predicted_flown_pax"),
         seat_factor(pax, "total_capacity").alias("predicted_sf"),
-    ).checkpoint()
+    )
+    out = stored(out, "forecast-rows")
     out_path = out_path or fresh_dir(spark, "forecast")
     (
         out.select(

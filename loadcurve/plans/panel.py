@@ -18,6 +18,7 @@ from loadcurve.operators import schedule as sch
 from loadcurve.plans.bookings import HELD_BOOKINGS_SQL
 from loadcurve.plans.schedule import CAPACITY_AS_OF_SQL, CAPACITY_STAGING_SQL, staged_capacity, staged_schedule
 from loadcurve.sources import exports as ex
+from loadcurve.sources.staging import stored
 from loadcurve.sources.tables import Tables
 
 
@@ -192,7 +193,7 @@ def clean_panel_parts(
                 for c in cleaned.columns
             ]
         )
-    cleaned = cleaned.checkpoint()
+    cleaned = stored(cleaned, "clean-panel")
     anchor = cleaned.agg(F.min("dtd")).first()[0]
     if anchor is None:
         return CleanPanel(cleaned, [])
@@ -268,7 +269,7 @@ def build_training_sets(
     vec = ft.flight_vectors(rows, layout, with_label=True).where(F.col("label").isNotNull())
     vec = vec.withColumn("split", fo.split_of("local_dep_dt", bounds))
     cols = ["opg_flt_no", "local_dep_dt", "split", "total_capacity", "group", "features", "label"]
-    return TrainingSets(vec.select(*cols).checkpoint(), layout, bounds)
+    return TrainingSets(stored(vec.select(*cols), "training-sets"), layout, bounds)
 
 
 def training_sets(spark: SparkSession, base_dir: str) -> DataFrame:
