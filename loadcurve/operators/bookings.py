@@ -11,10 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from loadcurve.functions.columns import MONEY, held_net_revenue
 from loadcurve.functions.constants import DEFAULTS
+from loadcurve.operators.skew import expand_copies, hot_keys, salted_join
 
 # Columns that identify one booking row; rows equal in them are whole copies.
 BOOKING_ROW_KEY = ("bkg_order_id", "leg_local_uplift_dt", "leg_operating_flt_no", "snapshot_dt")
@@ -22,6 +22,8 @@ BOOKING_ROW_KEY = ("bkg_order_id", "leg_local_uplift_dt", "leg_operating_flt_no"
 # Grain of the held table: snapshot, flight date, leg and cabin.
 HELD_KEY = ("snapshot_dt", "local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
 LEG_KEY = ("local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
+# The booking row key under the held-table column names.
+BOOKING_ROW_KEY_HELD = ("bkg_order_id", "local_upl_dt", "opg_flt_no", "snapshot_dt")
 
 
 def own_booking_rows(bookings: DataFrame, carrier: str = DEFAULTS.carrier) -> DataFrame:
@@ -50,17 +52,27 @@ def scored_booking_rows(
 ) -> DataFrame:
     """Counted booking rows with a business flag, one row per booking row key.
 
-    The score join and the de-duplication both key on the order id, so Spark
-    shuffles the bookings once by order and removes copies in the same stage.
-    A missing or null score is leisure. Scores are one row per order; their
-    size decides at run time (AQE) whether the join is broadcast.
+    Orders holding more rows than one task should take are found first
+    (``hot_keys``). Without any, the score join and the removal of copies
+    share one shuffle by order. With some, copies are removed first (an
+    aggregation, combined on the map side, so even a row repeated many times
+    reaches the shuffle once per task) and the hot orders are split over
+    several tasks in the score join (``salted_join``). A missing or null
+    score is leisure. Scores are one row per order.
     """
     rows = own_booking_rows(bookings, carrier)
     sc = scores.select("bkg_order_id", "bus_leis_score")
-    joined = rows.join(sc, "bkg_order_id", "left")
-    key = ["bkg_order_id", "local_upl_dt", "opg_flt_no", "snapshot_dt"]
-    deduped = joined.dropDuplicates(key)
-    return deduped.withColumn(
+    key = list(BOOKING_ROW_KEY_HELD)
+    # Copies count toward their order, so a hot group of copies shows as a hot order.
+    hot = hot_keys(rows, ["bkg_order_id"])
+    if hot is None:
+        # No order overloads a task: one shuffle by order serves the score
+        # join and the removal of copies.
+        joined = rows.join(sc, "bkg_order_id", "left").dropDuplicates(key)
+    else:
+        deduped = rows.dropDuplicates(key)
+        joined = salted_join(deduped, sc, ["bkg_order_id"], "left", ["snapshot_dt", "local_upl_dt", "opg_flt_no"], hot)
+    return joined.withColumn(
         "is_bus", F.coalesce(F.col("bus_leis_score") > F.lit(threshold), F.lit(False))
     )
 
@@ -207,11 +219,12 @@ VALIDATION_REASONS = (
 def validate_booking_rows(
     bookings: DataFrame, schedule: DataFrame, carrier: str = DEFAULTS.carrier
 ) -> DataFrame:
-    """Every booking row with the first failed check, or null when it passes.
+    """Each distinct booking row with its copy count ``_n`` and the first failed check.
 
-    ``no_schedule`` is a left semi-style lookup against the distinct scheduled
-    legs (flight number, local date, stations); ``repeat`` marks every copy of
-    a whole row but the first, numbered within the row's own key.
+    ``no_schedule`` is a lookup against the distinct scheduled legs (flight
+    number, local date, stations). The reason is null when the row passes;
+    ``expand_validated`` turns the result into one row per copy, marking every
+    copy of a passing row but the first as a ``repeat``.
     """
     legs = (
         schedule.select(
@@ -223,14 +236,13 @@ def validate_booking_rows(
         .distinct()
         .withColumn("_scheduled", F.lit(True))
     )
+    leg_key = ["leg_operating_flt_no", "leg_local_uplift_dt", "leg_uplift_stn_cd", "leg_discharge_stn_cd"]
     cols = bookings.columns
-    w = Window.partitionBy(*cols).orderBy(F.lit(1))
-    numbered = bookings.withColumn("_copy", F.row_number().over(w))
-    checked = numbered.join(
-        legs,
-        ["leg_operating_flt_no", "leg_local_uplift_dt", "leg_uplift_stn_cd", "leg_discharge_stn_cd"],
-        "left",
-    )
+    # Whole-row copies are counted by an aggregation (combined on the map side)
+    # and each distinct row is checked once; a busy flight is split over tasks.
+    counted = bookings.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(bookings, leg_key)
+    checked = salted_join(counted, legs, leg_key, "left", ["bkg_order_id", "snapshot_dt"], hot)
     reason = (
         F.when(F.col("bkg_cabin_cd").isNull(), "null_cabin")
         .when(F.col("leg_operating_airline_cd").isNull(), "null_carrier")
@@ -239,6 +251,18 @@ def validate_booking_rows(
         .when(F.col("rev_gross_vlu") < 0, "negative_gross")
         .when(F.col("snapshot_dt") > F.col("leg_local_uplift_dt"), "after_departure")
         .when(F.col("_scheduled").isNull(), "no_schedule")
-        .when(F.col("_copy") > 1, "repeat")
     )
-    return checked.withColumn("reason", reason).drop("_scheduled", "_copy")
+    first = checked.withColumn("reason", reason).drop("_scheduled")
+    return first
+
+
+def expand_validated(first: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """One row per booking row from distinct validated rows with copy counts.
+
+    The first copy keeps its reason; every further copy of a row that passed
+    is a ``repeat``. ``first`` should be a stored table (it is read twice).
+    """
+    rows = expand_copies(first, "_n", "_copy", chunk)
+    return rows.withColumn(
+        "reason", F.when(F.col("reason").isNull() & (F.col("_copy") > 1), F.lit("repeat")).otherwise(F.col("reason"))
+    ).drop("_copy")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.columns import MONEY, flown_net_revenue
 from loadcurve.functions.constants import DEFAULTS
+from loadcurve.operators.skew import hot_keys, salted_join
 
 FLOWN_KEY = ("local_upl_dt", "opg_aln_cd", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
 
@@ -53,7 +54,9 @@ def flown_pax(
     the ticket is missing. Revenue is gross - SPC + YQ with no null guard.
     """
     cps = travelled_coupons(coupons).where(_date_bounds("upl_dt", start, end))
-    joined = cps.join(ticket_counts(docs), ["aln_no", "prime_doc_id"], "inner")
+    # A ticket with an outsized share of coupons is split over several tasks.
+    key = ["aln_no", "prime_doc_id"]
+    joined = salted_join(cps, ticket_counts(docs), key, "inner", ["cpn_no", "upl_dt"], hot_keys(cps, key))
     rev = flown_net_revenue("grs_rev_vlu", "spc_vlu", "yq_tax_vlu")
     return (
         joined.groupBy(

@@ -285,8 +285,8 @@ def booking_legs_validation(
     shared folder unless paths are given.
     """
     t = Tables(spark, base_dir)
-    checked = bk.validate_booking_rows(t.booking_legs, t.schedule_versions)
-    checked = stored(checked, "validated-bookings")
+    distinct = stored(bk.validate_booking_rows(t.booking_legs, t.schedule_versions), "validated-bookings")
+    checked = bk.expand_validated(distinct)
     if clean_path is None or quarantine_path is None:
         base = fresh_dir(spark, "booking_validation")
         clean_path = clean_path or f"{base}/clean"

@@ -199,10 +199,10 @@ def forecast_flights(
     The forecast file is written with a header and ISO dates.
     """
     t = Tables(spark, base_dir)
-    model, stored = load_model(spark, model_path)
+    model, model_layout = load_model(spark, model_path)
     vec, layout = build_forecast_vectors(t, horizon)
-    check_layout(stored, layout)
-    check_levels(vec, stored)
+    check_layout(model_layout, layout)
+    check_levels(vec, model_layout)
     pred = model.transform(vec)
     pax = whole_passengers("prediction")
     out = pred.select(
