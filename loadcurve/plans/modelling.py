@@ -15,6 +15,7 @@ from loadcurve.models.store import check_layout, load_model, save_model
 from loadcurve.operators.features import check_levels
 from loadcurve.plans.panel import TrainingSets, build_clean_panel, build_forecast_vectors, build_training_sets
 from loadcurve.sources.staging import stored
+from loadcurve.sources.vectors import write_forecast_manifest
 from loadcurve.sources.tables import Tables, fresh_dir
 
 MODEL_KINDS = ("linear", "ridge", "svr", "forest", "mlp")
@@ -191,18 +192,22 @@ def forecast_flights(
     model_path: str,
     horizon: int | None = DEFAULTS.dtd_lo,
     out_path: str | None = None,
+    manifest_path: str | None = None,
 ) -> DataFrame:
     """Forecast passengers and seat factor for every complete flight with a stored model.
 
     The stored layout must equal the data's (width, DTDs, levels) and every
     flight's route group must be a stored level; otherwise nothing is scored.
-    The forecast file is written with a header and ISO dates.
+    The forecast file is written with a header and ISO dates; with
+    ``manifest_path`` the list of flights to score is written there first.
     """
     t = Tables(spark, base_dir)
     model, model_layout = load_model(spark, model_path)
     vec, layout = build_forecast_vectors(t, horizon)
     check_layout(model_layout, layout)
     check_levels(vec, model_layout)
+    if manifest_path is not None:
+        write_forecast_manifest(vec, manifest_path)
     pred = model.transform(vec)
     pax = whole_passengers("prediction")
     out = pred.select(

@@ -18,6 +18,7 @@ from loadcurve.operators import schedule as sch
 from loadcurve.plans.bookings import HELD_BOOKINGS_SQL
 from loadcurve.plans.schedule import CAPACITY_AS_OF_SQL, CAPACITY_STAGING_SQL, staged_capacity, staged_schedule
 from loadcurve.sources import exports as ex
+from loadcurve.sources import vectors as vector_store
 from loadcurve.sources.staging import stored
 from loadcurve.sources.tables import Tables
 
@@ -272,6 +273,17 @@ def build_training_sets(
     return TrainingSets(stored(vec.select(*cols), "training-sets"), layout, bounds)
 
 
+def store_training_sets(ts: TrainingSets, path: str) -> str:
+    """Keep the training sets (vectors by split, layout, split bounds) under ``path``."""
+    return vector_store.save_vectors(ts.vectors, ts.layout, ts.bounds, path)
+
+
+def load_training_sets(spark: SparkSession, path: str) -> TrainingSets:
+    """Training sets stored by ``store_training_sets``, ready to fit models on."""
+    vectors, layout, bounds = vector_store.load_vectors(spark, path)
+    return TrainingSets(vectors, layout, bounds)
+
+
 def training_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled feature vectors per complete flight for the chronological train and test splits."""
     ts = build_training_sets(Tables(spark, base_dir))
