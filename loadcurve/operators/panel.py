@@ -246,32 +246,49 @@ PANEL_COLUMNS = (
 )
 
 
-def snapshot_panel(
+def panel_base(
     sched_capacity: DataFrame,
     held: DataFrame,
     staged_capacity: DataFrame,
-    flown_cap: DataFrame | None,
-    flown: DataFrame | None,
     offset: int = DEFAULTS.hist_offset_days,
     lags: tuple[int, int] = DEFAULTS.lags,
     haul: str = DEFAULTS.short_haul,
+) -> DataFrame:
+    """The panel without flown values: schedule and capacity per snapshot, last year's capacity, held measures.
+
+    ``sched_capacity`` is ``scheduled_capacity`` output. This is the costly
+    part of the panel (every held measure, read through its date shifts in
+    one aggregation); training and forecasting add the flown values to the
+    same base (``attach_flown``).
+    """
+    rows = sched_capacity.where(F.col("haul_cd") == haul)
+    rows = prior_year_capacity(rows, staged_capacity, offset)
+    vals = shifted_held(held, panel_shifts(lags, offset)).withColumnRenamed("local_upl_dt", "local_dep_dt")
+    rows = rows.join(vals, list(PANEL_KEY), "left")
+    return rows.select(
+        *SCHEDULE_COLUMNS, "cbn_cd", "capacity", "capacity_ly", *measure_columns(F.col("capacity_ly").isNotNull())
+    )
+
+
+def attach_flown(
+    base: DataFrame,
+    flown_cap: DataFrame | None,
+    flown: DataFrame | None,
     carrier: str = DEFAULTS.carrier,
     flown_date_col: str = "gmt_flt_dt",
 ) -> DataFrame:
-    """The long panel: schedule and capacity per snapshot, labels, held measures.
+    """The panel: the base with operated seats and counts and the flown label.
 
-    ``sched_capacity`` is ``scheduled_capacity`` output. The flown-capacity
-    join is inner and removes cancelled flights; the flown-passenger join is
-    left and carries the label, matched on ``flown_date_col`` (the GMT date by
-    default). Pass ``flown_cap=None`` and ``flown=None`` for forecast mode,
-    where future flights have neither; those columns are then null.
+    The flown-capacity join is inner and removes cancelled flights; the
+    flown-passenger join is left and carries the label, matched on
+    ``flown_date_col`` (the GMT date by default). Pass ``flown_cap=None``
+    and ``flown=None`` for forecast mode, where future flights have neither;
+    those columns are then null.
     """
-    rows = sched_capacity.where(F.col("haul_cd") == haul)
+    rows = base
     leg = ["opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd"]
     if flown_cap is not None:
-        fc = flown_cap.select(
-            "gmt_flt_dt", *leg, F.col("capacity").alias("flown_capacity"), "op_flown_pax"
-        )
+        fc = flown_cap.select("gmt_flt_dt", *leg, F.col("capacity").alias("flown_capacity"), "op_flown_pax")
         rows = rows.join(fc, ["gmt_flt_dt", *leg], "inner")
     else:
         rows = rows.withColumn("flown_capacity", F.lit(None).cast("int")).withColumn(
@@ -284,13 +301,24 @@ def snapshot_panel(
         rows = rows.join(fp, [flown_date_col, *leg], "left")
     else:
         rows = rows.withColumn("flown_pax", F.lit(None).cast("long"))
-    rows = prior_year_capacity(rows, staged_capacity, offset)
-    vals = shifted_held(held, panel_shifts(lags, offset)).withColumnRenamed("local_upl_dt", "local_dep_dt")
-    rows = rows.join(vals, list(PANEL_KEY), "left")
-    return rows.select(
-        *[c for c in PANEL_COLUMNS if c not in MEASURES],
-        *measure_columns(F.col("capacity_ly").isNotNull()),
-    )
+    return rows.select(*PANEL_COLUMNS)
+
+
+def snapshot_panel(
+    sched_capacity: DataFrame,
+    held: DataFrame,
+    staged_capacity: DataFrame,
+    flown_cap: DataFrame | None,
+    flown: DataFrame | None,
+    offset: int = DEFAULTS.hist_offset_days,
+    lags: tuple[int, int] = DEFAULTS.lags,
+    haul: str = DEFAULTS.short_haul,
+    carrier: str = DEFAULTS.carrier,
+    flown_date_col: str = "gmt_flt_dt",
+) -> DataFrame:
+    """The long panel: ``panel_base`` with ``attach_flown``."""
+    base = panel_base(sched_capacity, held, staged_capacity, offset, lags, haul)
+    return attach_flown(base, flown_cap, flown, carrier, flown_date_col)
 
 
 # Columns that must be present for a cleaned panel row to be kept.

@@ -193,6 +193,7 @@ def forecast_flights(
     horizon: int | None = DEFAULTS.dtd_lo,
     out_path: str | None = None,
     manifest_path: str | None = None,
+    tables: Tables | None = None,
 ) -> DataFrame:
     """Forecast passengers and seat factor for every complete flight with a stored model.
 
@@ -200,10 +201,13 @@ def forecast_flights(
     flight's route group must be a stored level; otherwise nothing is scored.
     The forecast file is written with a header and ISO dates; with
     ``manifest_path`` the list of flights to score is written there first.
+    ``tables`` lets a job that has just trained on the same tables reuse the
+    panel base it kept.
     """
-    t = Tables(spark, base_dir)
+    t = tables or Tables(spark, base_dir)
     model, model_layout = load_model(spark, model_path)
-    vec, layout = build_forecast_vectors(t, horizon)
+    clean = build_clean_panel(t, forecast=True, drop_incomplete=False, keep_base=tables is not None)
+    vec, layout = build_forecast_vectors(t, horizon, clean=clean)
     check_layout(model_layout, layout)
     check_levels(vec, model_layout)
     if manifest_path is not None:
@@ -238,7 +242,14 @@ def forecast_flights(
 
 def flight_forecast(spark: SparkSession, base_dir: str, kind: str = "ridge",
                     horizon: int | None = DEFAULTS.dtd_lo) -> DataFrame:
-    """Fit and store a model on the training sets, then forecast every complete flight with it."""
-    ts = build_training_sets(Tables(spark, base_dir), horizon=horizon)
+    """Fit and store a model on the training sets, then forecast every complete flight with it.
+
+    Training and forecasting read the same panel base (held measures and
+    capacity), which is built once and kept in the shared folder; only the
+    flown values differ between the two.
+    """
+    t = Tables(spark, base_dir)
+    clean = build_clean_panel(t, drop_incomplete=False, keep_base=True)
+    ts = build_training_sets(t, horizon=horizon, clean=clean)
     _, _, path = fit_and_store(spark, ts, kind)
-    return forecast_flights(spark, base_dir, path, horizon)
+    return forecast_flights(spark, base_dir, path, horizon, tables=t)

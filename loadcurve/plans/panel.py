@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,35 +32,43 @@ def _held(t: Tables, snapshot_days=None) -> DataFrame:
 
 
 def build_snapshot_panel(
-    t: Tables, forecast: bool = False, offset: int = DEFAULTS.hist_offset_days, snapshot_days=None
+    t: Tables,
+    forecast: bool = False,
+    offset: int = DEFAULTS.hist_offset_days,
+    snapshot_days=None,
+    keep_base: bool = False,
 ) -> DataFrame:
     """The long panel from the source tables (forecast mode skips the flown joins).
 
     ``snapshot_days`` (a collection of dates) limits the panel to those
     snapshot days; the booking scan then reads only the snapshot days their
     held measures look back to, as a filter pushed to the Parquet reader.
+    With ``keep_base`` the panel base is written once to the shared folder
+    and reused by later calls on the same tables object, so a job that needs
+    the panel both with and without flown values aggregates the bookings once.
     """
-    held_days = None
-    if snapshot_days is not None:
-        if not snapshot_days:
-            raise ValueError("snapshot_days is empty")
-        held_days = pn.read_days(snapshot_days, offset=offset)
-        sched = staged_schedule(t, min(snapshot_days), max(snapshot_days))
-        sched = sched.where(F.col("snapshot_dt").isin(*sorted(snapshot_days)))
+
+    def base() -> DataFrame:
+        held_days = None
+        if snapshot_days is not None:
+            if not snapshot_days:
+                raise ValueError("snapshot_days is empty")
+            held_days = pn.read_days(snapshot_days, offset=offset)
+            sched = staged_schedule(t, min(snapshot_days), max(snapshot_days))
+            sched = sched.where(F.col("snapshot_dt").isin(*sorted(snapshot_days)))
+        else:
+            sched = staged_schedule(t)
+        cap = staged_capacity(t)
+        return pn.panel_base(sch.scheduled_capacity(sched, cap), _held(t, held_days), cap, offset=offset)
+
+    if keep_base:
+        days_key = "all" if snapshot_days is None else ",".join(d.isoformat() for d in sorted(snapshot_days))
+        rows = t.kept(f"panel-base-{offset}-{hashlib.sha1(days_key.encode()).hexdigest()[:12]}", base)
     else:
-        sched = staged_schedule(t)
-    cap = staged_capacity(t)
-    sc = sch.scheduled_capacity(sched, cap)
+        rows = base()
     if forecast:
-        return pn.snapshot_panel(sc, _held(t, held_days), cap, None, None, offset=offset)
-    return pn.snapshot_panel(
-        sc,
-        _held(t, held_days),
-        cap,
-        fl.flown_capacity(t.operated_legs),
-        fl.flown_pax(t.coupons, t.ticket_docs),
-        offset=offset,
-    )
+        return pn.attach_flown(rows, None, None)
+    return pn.attach_flown(rows, fl.flown_capacity(t.operated_legs), fl.flown_pax(t.coupons, t.ticket_docs))
 
 
 def snapshot_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,9 +163,11 @@ class CleanPanel:
 FILLED_WITH_ZERO = (*pn.MEASURES, "min_comp_price", "min_own_price", "seats_avl", "psjs_ly", "capacity_ly")
 
 
-def build_clean_panel(t: Tables, forecast: bool = False, every: int = 7, drop_incomplete: bool = True) -> CleanPanel:
+def build_clean_panel(
+    t: Tables, forecast: bool = False, every: int = 7, drop_incomplete: bool = True, keep_base: bool = False
+) -> CleanPanel:
     """Clean the panel built from the source tables; see ``clean_panel_parts``."""
-    panel = build_snapshot_panel(t, forecast=forecast)
+    panel = build_snapshot_panel(t, forecast=forecast, keep_base=keep_base)
     route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
     fares = mk.fare_comparison(mk.own_min_fare(route_fares), mk.competitor_min_fare(route_fares))
     avail = mk.seat_availability(t.seat_inventory)

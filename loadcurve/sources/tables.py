@@ -44,6 +44,7 @@ class Tables:
         self.spark = spark
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
+        self._kept: dict[str, DataFrame] = {}
         # Jobs checkpoint into the shared folder; make sure the context knows it.
         shared_dir(spark)
 
@@ -54,6 +55,19 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
 
+    def kept(self, name: str, make) -> DataFrame:
+        """``make()`` written once to the shared folder and read back, for this object's lifetime.
+
+        For intermediate tables that one job reads in several steps (the
+        panel base in training and in forecast mode).
+        """
+        if name not in self._kept:
+            df = make()
+            path = fresh_dir(self.spark, name)
+            df.write.parquet(path)
+            self._kept[name] = self.spark.read.parquet(path)
+        return self._kept[name]
+
     def replaced(self, **frames: DataFrame) -> "Tables":
         """The same tables with some replaced by given DataFrames (for example a
         table as it stood at an earlier load time, or one filtered to a period)."""
