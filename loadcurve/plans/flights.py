@@ -13,6 +13,7 @@ from loadcurve.operators import flights as fo
 from loadcurve.operators import flown as fl
 from loadcurve.operators import schedule as sch
 from loadcurve.plans.bookings import BOOKING_PICKUP_SQL
+from loadcurve.plans.flown import LAST_YEAR_LOADS_SQL
 from loadcurve.plans.schedule import CAPACITY_AS_OF_SQL, staged_capacity, staged_schedule
 from loadcurve.sources.tables import Tables
 
@@ -74,6 +75,23 @@ def flight_constants(spark: SparkSession, base_dir: str, horizon: int = DEFAULTS
     return fo.flight_constants(rows, by_cabin)
 
 
+FLIGHT_CONSTANTS_SQL = (
+    "WITH r AS (" + SHORT_HAUL_ROWS_SQL + "), done AS (" + COMPLETE_FLIGHTS_SQL + "), ly AS (" + LAST_YEAR_LOADS_SQL
+    + """), k AS (
+  SELECT r.opg_flt_no, r.local_dep_dt, r.capacity, coalesce(ly.psjs_ly, 0) AS psjs_ly
+  FROM r JOIN done d ON d.opg_flt_no = r.opg_flt_no AND d.local_dep_dt = r.local_dep_dt
+  LEFT JOIN ly ON ly.local_upl_dt = r.local_dep_dt AND ly.opg_flt_no = r.opg_flt_no
+    AND ly.upl_stn_cd = r.upl_stn_cd AND ly.dsg_stn_cd = r.dsg_stn_cd AND ly.cbn_cd = r.cbn_cd
+  WHERE r.dtd IN (7, 14, 21, 28, 35, 42)
+)
+SELECT opg_flt_no, local_dep_dt, CAST(dayofweek(local_dep_dt) + 1 AS INTEGER) AS dow_no,
+       CAST(min(capacity) AS INTEGER) AS capacity_c, CAST(max(capacity) AS INTEGER) AS capacity_m,
+       CAST(min(psjs_ly) AS BIGINT) AS psjs_ly_c, CAST(max(psjs_ly) AS BIGINT) AS psjs_ly_m
+FROM k GROUP BY opg_flt_no, local_dep_dt
+"""
+)
+
+
 def chronological_split(spark: SparkSession, base_dir: str, test_fraction: float = DEFAULTS.test_fraction,
                         closed: bool = False) -> DataFrame:
     """Each own scheduled flight date with its split (first 75% train) and eligibility."""
