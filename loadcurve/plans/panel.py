@@ -329,6 +329,32 @@ def feature_layout(spark: SparkSession, base_dir: str, dtds: tuple[int, ...] = D
     return ft.layout_frame(spark, ft.FeatureLayout(tuple(dtds), ft.group_levels(t.route_groups)))
 
 
+FEATURE_LAYOUT_SQL = """
+WITH d AS (
+  SELECT dtd, CAST(row_number() OVER (ORDER BY dtd) - 1 AS INTEGER) AS di FROM (SELECT unnest(range(7, 43, 7)) AS dtd)
+), nd AS (SELECT count(*) AS n FROM d),
+cab AS (SELECT * FROM (VALUES ('C', 0), ('M', 1)) t(cabin, ci)),
+suffix AS (SELECT * FROM (VALUES ('', 0), ('_vl4w', 1), ('_vlw', 2), ('_vfw_hist', 3), ('_hist', 4), ('_vl4w_hist', 5),
+                                 ('_vlw_hist', 6)) t(sfx, si)),
+who AS (SELECT * FROM (VALUES ('held_bus_psjs', 0), ('held_psjs', 1)) t(base, bi)),
+book AS (
+  SELECT d.di * 28 + cab.ci * 14 + suffix.si * 2 + who.bi AS position, who.base || suffix.sfx AS name,
+         d.dtd, cab.cabin
+  FROM d, cab, suffix, who
+), mk AS (SELECT * FROM (VALUES ('min_comp_price', 0), ('min_own_price', 1), ('seats_avl', 2)) t(name, ki)),
+market AS (SELECT 28 * nd.n + mk.ki * nd.n + d.di AS position, mk.name, d.dtd, NULL AS cabin FROM d, mk, nd),
+cst AS (SELECT * FROM (VALUES ('dow_no', 0), ('year', 1), ('month', 2), ('day', 3), ('psjs_ly_c', 4), ('psjs_ly_m', 5),
+                              ('capacity_c', 6), ('capacity_m', 7)) t(name, ci)),
+consts AS (SELECT 31 * nd.n + cst.ci AS position, cst.name, NULL AS dtd, NULL AS cabin FROM cst, nd),
+lv AS (
+  SELECT g, row_number() OVER (ORDER BY g) AS r
+  FROM (SELECT DISTINCT macro_group_nm AS g FROM route_groups WHERE macro_group_nm IS NOT NULL)
+), ind AS (SELECT 31 * nd.n + 8 + lv.r - 2 AS position, lv.g AS name, NULL AS dtd, NULL AS cabin FROM lv, nd WHERE lv.r > 1)
+SELECT CAST(position AS INTEGER) AS position, name, CAST(dtd AS INTEGER) AS dtd, cabin
+FROM (SELECT * FROM book UNION ALL SELECT * FROM market UNION ALL SELECT * FROM consts UNION ALL SELECT * FROM ind)
+"""
+
+
 def route_group_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route-group indicator arrays per distinct own scheduled leg (first level dropped)."""
     t = Tables(spark, base_dir)
