@@ -191,9 +191,9 @@ def clean_panel_parts(
     enrichment becomes a requirement. Without it, missing last-year values,
     fares and availability read as zero and a leg without a route group keeps
     a null group (all indicators zero); this is the input of the feature
-    vectors. The cleaned rows are checkpointed to the shared folder: the
-    thinning anchor and the DTD list are read from them (two tiny aggregates)
-    and every later step starts from the stored rows.
+    vectors. The cleaned rows are written to the shared folder: the thinning
+    anchor and the DTD list are read from them (one tiny aggregate) and every
+    later step starts from the stored rows.
     """
     if forecast:
         panel = panel.drop("flown_capacity", "op_flown_pax", "flown_pax")
@@ -206,13 +206,14 @@ def clean_panel_parts(
             ]
         )
     cleaned = stored(cleaned, "clean-panel")
-    anchor = cleaned.agg(F.min("dtd")).first()[0]
-    if anchor is None:
+    # One value per DTD of the window: a few dozen at most. The smallest is
+    # the anchor of the grid, and the grid's DTDs are those present on it.
+    present = sorted(r[0] for r in cleaned.select("dtd").distinct().collect() if r[0] is not None)
+    if not present:
         return CleanPanel(cleaned, [])
-    thinned = pn.downsample_dtd(cleaned, anchor, every)
-    # One value per DTD of the window: a few dozen at most.
-    dtds = sorted(r[0] for r in thinned.select("dtd").distinct().collect())
-    return CleanPanel(thinned, dtds)
+    anchor = present[0]
+    dtds = [d for d in present if (d - anchor) % every == 0]
+    return CleanPanel(pn.downsample_dtd(cleaned, anchor, every), dtds)
 
 
 def clean_panel_from_exports(

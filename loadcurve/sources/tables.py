@@ -45,8 +45,6 @@ class Tables:
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
         self._kept: dict[str, DataFrame] = {}
-        # Jobs checkpoint into the shared folder; make sure the context knows it.
-        shared_dir(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SOURCE_TABLES:
@@ -84,9 +82,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write staged tables, models and reports under it, and cut long
-    lineages with ``checkpoint()`` into it. On a cluster the session must name
-    it: executors can be lost at any time, and what they wrote must stay
-    readable by the others. Only a local session (tests and development on one
+    lineages by writing intermediate tables into it. On a cluster the session
+    must name it: executors can be lost at any time, and what they wrote must
+    stay readable by the others. Only a local session (tests and development on one
     machine) falls back to a folder under ``/tmp``.
     """
     sc = spark.sparkContext
