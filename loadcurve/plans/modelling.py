@@ -114,6 +114,21 @@ def spot_check(spark: SparkSession, base_dir: str, kind: str = "ridge", split: s
     return mt.spot_check(spark, _scored_default(spark, base_dir, kind), split, n, seed)
 
 
+def route_group_errors(spark: SparkSession, base_dir: str, kind: str = "ridge") -> DataFrame:
+    """Error of a fitted model per split and route group of the flight's destination.
+
+    The overall metrics can hide a route group that is forecast badly (a
+    holiday destination whose demand the features miss); this breaks the
+    truncated RMSE and MAE down by group and adds the mean raw error, whose
+    sign says whether the group is forecast too high or too low.
+    """
+    ts = build_training_sets(Tables(spark, base_dir))
+    scored = fit_model(ts, kind).transform(ts.vectors).select("split", "group", "label", "prediction")
+    return mt.error_by_group(scored).select(
+        "split", F.col("group").alias("route_group"), "n", "rmse", "mae", "bias", "mean_label"
+    )
+
+
 def model_training_report(spark: SparkSession, base_dir: str, kind: str = "ridge") -> DataFrame:
     """Fit the named model, store it and report n, r2, rmse, mae and spreads per split."""
     ts = build_training_sets(Tables(spark, base_dir))

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loadcurve.models import metrics as mt
 from loadcurve.models.forest import fit_random_forest
 from loadcurve.models.linear import fit_least_squares, fit_linear_svr, fit_ridge
 from loadcurve.models.mlp import fit_mlp
@@ -117,3 +118,29 @@ def test_store_round_trip_and_layout_check(spark, data):
         check_layout(stored, FeatureLayout((7, 14), ("A", "B")))
     with pytest.raises(ValueError):
         check_layout(stored, FeatureLayout((7,), ("A", "C")))
+
+
+def test_error_by_group_hand_worked(spark):
+    # Made-up scored flights: two groups in test, one flight without a group.
+    scored = spark.createDataFrame(
+        [("test", "A", 12.0, 10.9), ("test", "A", 1.0, -0.7), ("test", "B", 5.0, 8.2), ("test", None, 3.0, 3.0)],
+        "split string, group string, label double, prediction double",
+    )
+    got = {r["group"]: r for r in mt.error_by_group(scored).collect()}
+    assert got["A"]["n"] == 2 and got["A"]["mae"] == pytest.approx(1.5) and got["A"]["rmse"] == pytest.approx(1.581139, 1e-6)
+    assert got["A"]["bias"] == pytest.approx(-1.4)
+    assert got["B"]["rmse"] == pytest.approx(3.0) and got["B"]["bias"] == pytest.approx(3.2)
+    assert got[None]["n"] == 1 and got[None]["mae"] == 0.0
+
+
+def test_group_errors_add_up_to_split_errors(spark, sf001):
+    from loadcurve.plans import modelling
+
+    by_group = modelling.route_group_errors(spark, sf001)
+    overall = modelling.error_metrics(spark, sf001)
+    for r in overall.collect():
+        parts = by_group.where(F.col("split") == r["split"]).collect()
+        assert sum(p["n"] for p in parts) == r["n"]
+        sq = sum(p["n"] * p["rmse"] ** 2 for p in parts) / r["n"]
+        assert sq ** 0.5 == pytest.approx(r["rmse"], rel=1e-9)
+        assert sum(p["n"] * p["mae"] for p in parts) / r["n"] == pytest.approx(r["mae"], rel=1e-9)
