@@ -19,10 +19,62 @@ RECOMMENDED = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the recommended settings that the session does not set itself."""
-    for k, v in RECOMMENDED.items():
-        if spark.conf.get(k, None) is None:
+# Bytes a shuffle partition or a file split should hold: small enough to sort
+# and aggregate in an executor's memory share without spilling, large enough
+# to keep per-task overhead low.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Upper bound on shuffle partitions; adaptive execution coalesces small ones.
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def _explicitly_set(spark: SparkSession, key: str) -> bool:
+    return spark.sparkContext.getConf().contains(key)
+
+
+def input_bytes(spark: SparkSession, base_dir: str, names: tuple[str, ...]) -> int:
+    """Bytes of the named tables ``<base_dir>/<name>.parquet`` on storage (file metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def sized_settings(total_bytes: int, parallelism: int, target: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and split sizes for jobs reading ``total_bytes`` of tables.
+
+    Shuffles start with one partition per ``target`` bytes of input (at least
+    the cluster's parallelism), so no partition outgrows an executor's memory
+    share at any scale; adaptive execution then coalesces partitions that
+    turn out small and splits skewed ones toward the same target.
+    """
+    parts = max(parallelism, min(MAX_SHUFFLE_PARTITIONS, -(-total_bytes // target)))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.files.maxPartitionBytes": str(target),
+    }
+
+
+def configure(spark: SparkSession, base_dir: str | None = None) -> SparkSession:
+    """Apply the recommended settings that the session does not set itself.
+
+    With ``base_dir`` the shuffle and split sizes are also derived from the
+    size of the source tables there (see ``sized_settings``). Call it once at
+    the start of a job; settings given to the session at launch are kept.
+    """
+    from loadcurve.sources.tables import SOURCE_TABLES
+
+    wanted = dict(RECOMMENDED)
+    if base_dir is not None:
+        size = input_bytes(spark, base_dir, SOURCE_TABLES)
+        wanted.update(sized_settings(size, spark.sparkContext.defaultParallelism))
+    for k, v in wanted.items():
+        if not _explicitly_set(spark, k):
             spark.conf.set(k, v)
     return spark
 

@@ -238,3 +238,13 @@ def test_snapshot_calendar_and_backfill(spark):
                                 "snapshot_dt date, min_dep_dt date, max_dep_dt date")
     got = sorted((r["from_dt"], r["to_dt"]) for r in cal.backfill_ranges(wanted, cov).collect())
     assert got == [(D(2019, 1, 1), D(2019, 1, 4)), (D(2019, 3, 2), D(2019, 3, 12))]
+
+
+def test_partition_sizing_grows_with_input():
+    from loadcurve.session import MAX_SHUFFLE_PARTITIONS, sized_settings
+
+    gib = 1024 ** 3
+    assert sized_settings(10 * 1024 ** 2, 8)["spark.sql.shuffle.partitions"] == "8"
+    assert sized_settings(100 * gib, 8)["spark.sql.shuffle.partitions"] == "400"
+    # 100 TiB at 256 MiB per partition would be 409,600 partitions; the cap applies.
+    assert sized_settings(100 * 1024 * gib, 8000)["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
