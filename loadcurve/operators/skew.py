@@ -39,9 +39,9 @@ _HOT_MEMO: dict = {}
 def hot_keys(
     df: DataFrame,
     keys: Sequence[str],
-    rows_per_task: int = ROWS_PER_TASK,
-    fraction: float = SAMPLE_FRACTION,
-    max_keys: int = MAX_HOT_KEYS,
+    rows_per_task: int | None = None,
+    fraction: float | None = None,
+    max_keys: int | None = None,
     seed: int = 17,
 ) -> DataFrame | None:
     """Keys estimated to hold more than ``rows_per_task`` rows, with a salt count each.
@@ -53,6 +53,11 @@ def hot_keys(
     list is kept for the session, so planning the same input again (a job
     that reads the bookings twice) samples once.
     """
+    # Unset arguments read the module settings when called, so a job (or a
+    # test) can change the thresholds for every join at once.
+    rows_per_task = ROWS_PER_TASK if rows_per_task is None else rows_per_task
+    fraction = SAMPLE_FRACTION if fraction is None else fraction
+    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
     spark = df.sparkSession
     memo_key = (id(spark), df.semanticHash(), tuple(keys), rows_per_task, fraction, max_keys, seed)
     if memo_key not in _HOT_MEMO:

@@ -6,6 +6,7 @@ order, ticket or flight would.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.operators.skew import expand_copies, hot_keys, salted_join
@@ -77,3 +78,30 @@ def test_validation_with_a_hot_copy_group(spark):
     out = bk.expand_validated(bk.validate_booking_rows(b, sched), chunk=7)
     got = sorted((r["bkg_order_id"], r["reason"] or "") for r in out.select("bkg_order_id", "reason").collect())
     assert got == sorted([(1, "")] + [(1, "repeat")] * 39 + [(2, ""), (3, "partner")])
+
+
+@pytest.fixture
+def low_threshold(monkeypatch):
+    """Every key with more than 50 rows counts as hot; every row is sampled."""
+    from loadcurve.operators import skew
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+
+
+@pytest.mark.parametrize(
+    "module,name",
+    [("bookings", "held_bookings"), ("bookings", "booking_legs_validation"), ("flown", "flown_pax_staging")],
+)
+def test_salted_paths_match_sql(spark, sf001, low_threshold, module, name):
+    import importlib
+
+    from loadcurve.operators import skew
+    from loadcurve.sources.tables import Tables
+    from oracle import assert_same, duck
+
+    t = Tables(spark, sf001)
+    hot = skew.hot_keys(t.booking_legs, ["bkg_order_id"])
+    assert hot is not None and hot.count() > 10
+    m = importlib.import_module(f"loadcurve.plans.{module}")
+    assert assert_same(getattr(m, name)(spark, sf001), duck(sf001), getattr(m, name.upper() + "_SQL")) > 0
