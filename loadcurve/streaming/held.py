@@ -3,10 +3,10 @@
 Rows land as Parquet files in load order. The job keeps only own rows with a
 cabin, drops whole-row repeats with a watermark on the load time (copies
 share their load time, so a key's state is dropped once the watermark passes
-it), attaches the business score from the static score table, and folds each
-micro-batch into per-group deltas written under the batch id. A replayed
-batch overwrites its own deltas, so a restart from the checkpoint counts no
-row twice. The current held table is the sum of the deltas per group.
+it), and folds each micro-batch into per-group deltas written under the
+batch id, looking up the business scores of only that batch's orders. A
+replayed batch overwrites its own deltas, so a restart from the checkpoint
+counts no row twice. The current held table is the sum of the deltas per group.
 """
 
 from __future__ import annotations
@@ -23,6 +23,29 @@ from loadcurve.operators.bookings import HELD_KEY, held_sums, own_booking_rows
 DELTA_COLUMNS = ("bus_psjs", "leis_psjs", "psjs", "net_rev_otx")
 
 
+# Most distinct orders in one micro-batch for which the score lookup is
+# broadcast; a larger batch joins the score table by a shuffle instead.
+BROADCAST_ORDERS = 2_000_000
+
+
+def score_batch(batch: DataFrame, scores: DataFrame, threshold: float, broadcast_orders: int = BROADCAST_ORDERS):
+    """Booking rows of one micro-batch with their business flag.
+
+    Only the scores of the batch's orders are needed. When the batch holds at
+    most ``broadcast_orders`` distinct orders (counted first), those orders
+    filter the score table by a broadcast semi-join and the few matching
+    scores are broadcast to the batch, so the score table is read but never
+    shuffled; beyond that the batch and the scores are joined by a shuffle.
+    """
+    orders = batch.select("bkg_order_id").distinct()
+    if orders.count() <= broadcast_orders:
+        wanted = scores.join(F.broadcast(orders), "bkg_order_id", "left_semi")
+        joined = batch.join(F.broadcast(wanted), "bkg_order_id", "left")
+    else:
+        joined = batch.join(scores, "bkg_order_id", "left")
+    return joined.withColumn("is_bus", F.coalesce(F.col("bus_leis_score") > F.lit(threshold), F.lit(False)))
+
+
 def start_held_stream(
     spark: SparkSession,
     source_dir: str,
@@ -49,15 +72,17 @@ def start_held_stream(
         ["bkg_order_id", "local_upl_dt", "opg_flt_no", "snapshot_dt", "event_ts"]
     )
     sc = scores.select("bkg_order_id", "bus_leis_score")
-    scored = rows.join(sc, "bkg_order_id", "left").withColumn(
-        "is_bus", F.coalesce(F.col("bus_leis_score") > F.lit(threshold), F.lit(False))
-    )
 
     def write_deltas(batch: DataFrame, batch_id: int) -> None:
-        deltas = held_sums(batch).select(*HELD_KEY, *DELTA_COLUMNS)
-        deltas.write.mode("overwrite").parquet(f"{deltas_dir}/batch_id={batch_id}")
+        batch = batch.persist()
+        try:
+            scored = score_batch(batch, sc, threshold)
+            deltas = held_sums(scored).select(*HELD_KEY, *DELTA_COLUMNS)
+            deltas.write.mode("overwrite").parquet(f"{deltas_dir}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
-    writer = scored.writeStream.foreachBatch(write_deltas).option("checkpointLocation", checkpoint_dir)
+    writer = rows.writeStream.foreachBatch(write_deltas).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
