@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from loadcurve.functions.columns import MONEY
 from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators.market import hub_route_fares
+from loadcurve.streaming.compaction import compact, current_table
 
 FARE_KEY = ("upl_stn_cd", "dsg_stn_cd", "dep_dt", "observation_dt")
 
@@ -54,10 +55,19 @@ def start_fare_stream(
     return writer.start()
 
 
-def fares_from_minima(spark: SparkSession, minima_dir: str) -> DataFrame:
-    """The current table: the minimum of the per-batch minima per key."""
-    m = spark.read.parquet(minima_dir)
-    return m.groupBy(*FARE_KEY).agg(
+def min_of_minima(minima: DataFrame) -> DataFrame:
+    """Per-batch (or compacted) minima folded to the minimum per key."""
+    return minima.groupBy(*FARE_KEY).agg(
         F.min("min_own_price").cast(MONEY).alias("min_own_price"),
         F.min("min_comp_price").cast(MONEY).alias("min_comp_price"),
     )
+
+
+def fares_from_minima(spark: SparkSession, minima_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    """The current table: the latest compaction (if any) and the minima after it, folded per key."""
+    return current_table(spark, minima_dir, compacted_dir, min_of_minima)
+
+
+def compact_fares(spark: SparkSession, minima_dir: str, compacted_dir: str) -> int | None:
+    """Fold every batch's minima so far into one table under ``compacted_dir``; returns the last batch folded."""
+    return compact(spark, minima_dir, compacted_dir, min_of_minima)

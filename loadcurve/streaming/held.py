@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from loadcurve.functions.columns import MONEY
 from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators.bookings import HELD_KEY, held_sums, own_booking_rows
+from loadcurve.streaming.compaction import compact, current_table
 
 DELTA_COLUMNS = ("bus_psjs", "leis_psjs", "psjs", "net_rev_otx")
 
@@ -87,12 +88,21 @@ def start_held_stream(
     return writer.start()
 
 
-def held_from_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """The held table: deltas summed per snapshot, flight date, leg and cabin."""
-    d = spark.read.parquet(deltas_dir)
-    return d.groupBy(*HELD_KEY).agg(
+def sum_deltas(deltas: DataFrame) -> DataFrame:
+    """Deltas (or compacted sums) summed per snapshot, flight date, leg and cabin."""
+    return deltas.groupBy(*HELD_KEY).agg(
         F.sum("bus_psjs").alias("bus_psjs"),
         F.sum("leis_psjs").alias("leis_psjs"),
         F.sum("psjs").alias("psjs"),
         F.sum("net_rev_otx").cast(MONEY).alias("net_rev_otx"),
     )
+
+
+def held_from_deltas(spark: SparkSession, deltas_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    """The held table: the latest compaction (if any) plus the deltas after it, summed per group."""
+    return current_table(spark, deltas_dir, compacted_dir, sum_deltas)
+
+
+def compact_held(spark: SparkSession, deltas_dir: str, compacted_dir: str) -> int | None:
+    """Fold every delta so far into one table under ``compacted_dir``; returns the last batch folded."""
+    return compact(spark, deltas_dir, compacted_dir, sum_deltas)
