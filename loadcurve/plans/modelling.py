@@ -12,6 +12,7 @@ from loadcurve.models.forest import fit_random_forest
 from loadcurve.models.linear import fit_least_squares, fit_linear_svr, fit_ridge
 from loadcurve.models.mlp import fit_mlp
 from loadcurve.models.store import check_layout, load_model, save_model
+from loadcurve.operators import flown as fl
 from loadcurve.operators.features import check_levels
 from loadcurve.plans.panel import TrainingSets, build_clean_panel, build_forecast_vectors, build_training_sets
 from loadcurve.sources.staging import stored
@@ -255,6 +256,43 @@ def forecast_flights(
     return out
 
 
+def forecast_vs_actual(spark: SparkSession, base_dir: str, kind: str = "ridge",
+                       horizon: int | None = DEFAULTS.dtd_lo) -> DataFrame:
+    """Forecasts of the test period's flights beside the passengers that flew.
+
+    The model is fitted on the training split only. Every complete flight of
+    the test period is then forecast the way a live forecast is made, from the
+    forecast-mode panel that reads no flown data, and joined to the
+    passengers flown in cabins C and M on its date. A flight that was
+    cancelled keeps its forecast with no actual. Seat factors use the
+    flight's total capacity from the vector for both values.
+    """
+    t = Tables(spark, base_dir)
+    clean = build_clean_panel(t, drop_incomplete=False, keep_base=True)
+    ts = build_training_sets(t, horizon=horizon, clean=clean)
+    model = fit_model(ts, kind)
+    fclean = build_clean_panel(t, forecast=True, drop_incomplete=False, keep_base=True)
+    vec, layout = build_forecast_vectors(t, horizon, clean=fclean)
+    check_layout(ts.layout, layout)
+    lo, hi = ts.bounds["test"]
+    period = vec.where(F.col("local_dep_dt").between(F.lit(lo), F.lit(hi)))
+    pred = model.transform(period)
+    actual = fl.flight_label(fl.flown_pax(t.coupons, t.ticket_docs)).withColumnRenamed("label", "actual")
+    both = pred.join(actual, ["opg_flt_no", "local_dep_dt"], "left")
+    pax = whole_passengers("prediction")
+    act = F.col("actual").cast("long")
+    return both.select(
+        "opg_flt_no",
+        F.col("local_dep_dt").alias("local_flt_dt"),
+        "total_capacity",
+        pax.alias("predicted_flown_pax"),
+        act.alias("actual_flown_pax"),
+        seat_factor(pax, "total_capacity").alias("predicted_sf"),
+        seat_factor(act, "total_capacity").alias("actual_sf"),
+        (pax - act).alias("error_pax"),
+    )
+
+
 def flight_forecast(spark: SparkSession, base_dir: str, kind: str = "ridge",
                     horizon: int | None = DEFAULTS.dtd_lo) -> DataFrame:
     """Fit and store a model on the training sets, then forecast every complete flight with it.

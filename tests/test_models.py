@@ -144,3 +144,20 @@ def test_group_errors_add_up_to_split_errors(spark, sf001):
         sq = sum(p["n"] * p["rmse"] ** 2 for p in parts) / r["n"]
         assert sq ** 0.5 == pytest.approx(r["rmse"], rel=1e-9)
         assert sum(p["n"] * p["mae"] for p in parts) / r["n"] == pytest.approx(r["mae"], rel=1e-9)
+
+
+def test_forecasts_equal_test_split_predictions(spark, sf001):
+    from loadcurve.plans import modelling
+    from loadcurve.plans.panel import build_training_sets
+    from loadcurve.sources.tables import Tables
+
+    got = modelling.forecast_vs_actual(spark, sf001)
+    ts = build_training_sets(Tables(spark, sf001), horizon=7)
+    test = modelling.fit_model(ts, "ridge").transform(ts.vectors.where(F.col("split") == "test"))
+    want = test.select("opg_flt_no", F.col("local_dep_dt").alias("local_flt_dt"),
+                       F.col("prediction").cast("long").alias("want_pax"))
+    both = got.join(want, ["opg_flt_no", "local_flt_dt"], "inner").collect()
+    assert len(both) > 0
+    assert all(r["predicted_flown_pax"] == r["want_pax"] for r in both)
+    flown = [r for r in got.collect() if r["actual_flown_pax"] is not None]
+    assert flown and all(r["error_pax"] == r["predicted_flown_pax"] - r["actual_flown_pax"] for r in flown)
