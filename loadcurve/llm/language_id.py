@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from loadcurve.llm.text import distinct_spans, with_text_columns, word_spans
 
-# Labelled documents read for each language at most, and the longest one taken (code points).
+# Labelled documents read for each language, on average where there are more, and the longest one taken (code points).
 SAMPLE_DOCS = 200
 SAMPLE_CHARS = 20_000
 ROUNDS = 3
@@ -184,16 +184,15 @@ def fit_languages(labelled: DataFrame, pieces: list[str], text_col: str = "text"
     """A model of the languages named in ``lang_col``, from a bounded sample of ``labelled``.
 
     The sample has about ``SAMPLE_DOCS`` documents of up to ``SAMPLE_CHARS`` characters of each
-    language, those with the least hashes; languages without such a document can't be
+    language, drawn at random; languages without such a document can't be
     predicted. Null texts and labels are passed over.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL")
     rows = rows.where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARS))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
     sizes = dict(rows.groupBy("lang").count().collect())
     chance = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_DOCS / n)]) if sizes else None
     words: dict[str, dict[str, int]] = {lang: {} for lang in sorted(sizes)}
-    for lang, text in rows.where(draw <= chance[F.col("lang")]).collect() if sizes else []:
+    for lang, text in rows.where(F.rand(3) < chance[F.col("lang")]).collect() if sizes else []:
         for w in letters_only(text.encode()).decode().split():
             words[lang][w] = words[lang].get(w, 0) + 1
     words = {lang: counts for lang, counts in words.items() if counts}

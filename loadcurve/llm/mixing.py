@@ -17,7 +17,7 @@ from loadcurve.sources.staging import stored
 
 # Words that tell the domains apart, the most frequent ones.
 VOCABULARY = 3_000
-# Labelled documents counted at most.
+# Labelled documents whose words are counted, on average, where there are more.
 TRAINING_ROWS = 20_000
 # The words of a text are no independent witnesses: they count as so many at most.
 WITNESSES = 2
@@ -34,8 +34,9 @@ def words_of(text: str | Column) -> Column:
 def word_weights(labelled: DataFrame, domains: list[str], text_col: str = "text", domain_col: str = "domain") -> DataFrame:
     """``word`` and ``weights``: for the ``VOCABULARY`` most frequent words the log probability in each domain."""
     rows = labelled.select(F.col(domain_col).alias("domain"), F.col(text_col).alias("text")).where(F.col("domain").isin(domains))
-    rows = rows.orderBy(F.xxhash64("text"), "domain").select("domain", words_of("text").alias("words")).limit(TRAINING_ROWS)
-    counts = rows.select("domain", F.explode("words").alias("word")).where("word != ''").groupBy("word").pivot("domain", domains).count()
+    # A random draw, not one by content, so that a text with very many copies can't fill the sample.
+    rows = rows.where(F.rand(3) < TRAINING_ROWS / max(1, rows.count()))
+    counts = rows.select("domain", F.explode(words_of("text")).alias("word")).where("word != ''").groupBy("word").pivot("domain", domains).count()
     counts = counts.na.fill(0)
     top = stored(counts.orderBy(F.desc(sum(F.col(f"`{d}`") for d in domains)), "word").limit(VOCABULARY), "word_counts")
     totals = top.agg(*[F.sum(f"`{d}`") for d in domains]).first()
@@ -98,7 +99,7 @@ def mixing_rates(
 ) -> DataFrame:
     """``id_col``, ``n_tokens``, ``shares`` (domain to probability), ``rate`` and ``copies`` for every id of ``docs``.
 
-    ``labelled`` has texts with their domain, of which up to ``TRAINING_ROWS`` are used;
+    ``labelled`` has texts with their domain, of which about ``TRAINING_ROWS`` are used;
     ``targets`` gives each domain's weight. ``copies`` is the rate rounded up or
     down by a hash of the id, so that it is met on average and the same in every run. Texts that
     are null or empty have no tokens, belong to all domains alike and change no total. No documents

@@ -178,7 +178,8 @@ def near_duplicates(
     """
     table = stored(shingle_table(docs, text_col, [id_col]).withColumnRenamed(id_col, "id"), "shingles")
     with_id = table.where("n_shingles > 0 AND id IS NOT NULL")
-    nodes = with_id.groupBy("digest").agg(F.min("id").alias("node"))
+    # Written first, so that the rows of one very frequent set can be spread over tasks in the joins.
+    nodes = stored(with_id.groupBy("digest").agg(F.min("id").alias("node")), "nodes")
     repeated = with_id.select("id", "digest").join(nodes, "digest").where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b"))
     sets = with_id.join(nodes.select("digest", F.col("node").alias("id")), ["digest", "id"], "left_semi")
     sets = stored(sets.dropDuplicates(["digest"]).select(F.col("id").alias("node"), "n_shingles", "signature"), "sets")
