@@ -88,9 +88,12 @@ def fitted_rates(members: DataFrame, targets: list[float]) -> Column:
             out = F.greatest(F.lit(0.0), out + sum(s * F.lit(x) for s, x in zip(share, step, strict=True)))
         return out
 
-    while len(steps) < STEPS and np.abs(goal - now).max() > TOLERANCE * goal.sum():
+    # Stop as well where a step gains nothing: then the documents can't meet the targets any better.
+    missed, before = np.abs(goal - now).max(), np.inf
+    while len(steps) < STEPS and TOLERANCE * goal.sum() < missed < 0.99 * before:
         steps.append((scale @ (goal - now)).tolist())
         now = np.array(members.withColumn("rate", rate()).agg(*[F.sum(F.col("tokens") * F.col("rate") * s) for s in share]).first())
+        missed, before = np.abs(goal - now).max(), missed
     return rate()
 
 

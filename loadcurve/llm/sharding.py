@@ -54,7 +54,7 @@ def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, blocks: int
 
     Shard sizes differ by one row at most, and every arrangement of the rows is equally
     likely over seeds. Nulls, repeated rows and any column types but maps are fine: rows equal
-    in all columns are interchangeable. No rows give no rows. ``blocks`` (default: the
+    in all columns are interchangeable. Columns of ``df`` named like the new ones give way to them. No rows give no rows. ``blocks`` (default: the
     session's shuffle partitions) sets how many tasks share each exchange. The driver
     holds one number for each block and shard.
     """
@@ -62,6 +62,9 @@ def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, blocks: int
     blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A shard is permuted in pieces, by the leading part of the second hash, so that no task holds a shard.
     pieces = -(-blocks // shards)
+    names = [c for c in df.columns if c.lower() not in ("shard", "slot")]
+    # Plain names for the time being, so that none can clash with those used here.
+    df = df.select(*[df[c].alias(f"c{i}") for i, c in enumerate(names)])
     rows = df.withColumn("_row", F.xxhash64(F.lit(seed), *df.columns))
     block = F.pmod(F.xxhash64("_row", F.lit(1)), F.lit(blocks))
     last = F.xxhash64("_row", F.lit(3))
@@ -86,4 +89,4 @@ def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, blocks: int
     in_piece = Window.partitionBy("shard", "_piece").orderBy(last, "_row")
     out = dealt(rows).withColumn("_piece", piece).withColumn("_place", F.row_number().over(in_piece))
     out = out.join(begin, ["shard", "_piece"])
-    return out.select(*[out[c] for c in df.columns], "shard", (F.col("_begin") + F.col("_place") - 1).alias("slot"))
+    return out.select(*df.columns, "shard", (F.col("_begin") + F.col("_place") - 1).alias("slot")).toDF(*names, "shard", "slot")

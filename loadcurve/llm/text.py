@@ -104,9 +104,10 @@ def with_text_columns(
     """``df``'s ``keep`` columns and those that ``make`` returns for each batch of texts.
 
     ``make`` gets one list of UTF-8 bytes per text column and returns a list
-    for each field of ``added``. Runs as one Arrow-batched map: no shuffle, and
+    for each field of ``added``. A kept column gives way to a new one of its name. Runs as one Arrow-batched map: no shuffle, and
     a lost task is simply run again.
     """
+    keep = [c for c in keep if c.lower() not in [f.name.lower() for f in added]]
     names = [f"k{i}" for i in range(len(keep))]
     schema = T.StructType([T.StructField(n, df.schema[c].dataType) for n, c in zip(names, keep, strict=True)] + added.fields)
     arrow = [(f.name, _arrow_type(f.dataType)) for f in added.fields]
