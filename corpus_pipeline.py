@@ -21,12 +21,18 @@ from loadcurve.sources.tables import read_table
 LEAST_LANGUAGE_SHARE = 0.3
 
 
+def _with_plain_names(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with columns named by number, so that no new column can clash, and the name of the text."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))]), f"c{docs.columns.index('text')}"
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus labels name; texts without letters, and jumbles, go."""
     model = language_id.fit_languages(docs, language_id.piece_vocabulary(os.environ["TOKENIZER_DIR"]))
-    judged = language_id.with_language(docs, model, docs.columns)
+    plain, text = _with_plain_names(docs)
+    judged = language_id.with_language(plain, model, plain.columns, text)
     kept = (judged["lang_pred"] != language_id.UNKNOWN) & (judged["score"] >= LEAST_LANGUAGE_SHARE)
-    return judged.where(kept).select(*docs.columns)
+    return judged.where(kept).select(*plain.columns).toDF(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,21 +40,29 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     sample = bounded_sample(read_table(spark, sf_dir, "labels"), "doc_id", "quality")
     labelled = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(sample), "id")
     model = quality_classifier.fit_rules(with_statistics(labelled, ["id", "label"]))
-    return with_statistics(docs, [*docs.columns]).where(model.score >= GOOD_SCORE).select(*docs.columns)
+    plain, text = _with_plain_names(docs)
+    return with_statistics(plain, plain.columns, text).where(model.score >= GOOD_SCORE).select(*plain.columns).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates, the one with the least id; rows without an id stay."""
-    gone = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    groups = stored(near_dedup.near_duplicates(docs), "groups")
+    kept = docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    # An id that comes several times stays once.
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the target weights of the languages ask for."""
     rates = mixing.mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), TARGET_WEIGHTS)
     rates = rates.where("copies != 1").select(F.col("doc_id").alias("id"), "copies")
-    copies = F.explode(F.expr("array_repeat(0, coalesce(copies, 1))"))
-    return docs.join(rates, docs["doc_id"].eqNullSafe(rates["id"]), "left").select(*[docs[c] for c in docs.columns], copies.alias("_")).drop("_")
+    joined = docs.join(rates, docs["doc_id"].eqNullSafe(rates["id"]), "left")
+    copies = F.explode(F.array_repeat(F.lit(0), F.coalesce(rates["copies"], F.lit(1))))
+    return joined.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)], copies.alias("copy")).drop("copy").toDF(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
