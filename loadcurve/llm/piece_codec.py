@@ -26,7 +26,7 @@ from loadcurve.llm.text import distinct_spans, with_text_columns
 
 SPACE = "▁"
 # Words whose ids a worker keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 
 codecs.register_error("one_mark_a_byte", lambda e: ("�" * (e.end - e.start), e.end))
 

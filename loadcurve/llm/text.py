@@ -21,7 +21,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 # Text handled at once: long enough to meet words again, short enough for 8-byte arrays over it.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 # An odd multiplier and its inverse modulo 2**64, for prefix sums of word hashes.
 BASE = 0x9E3779B97F4A7C15
@@ -114,7 +114,7 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # In steps of a few megabytes of text, so that what is made of a batch stays small.
+            # In steps of about a megabyte of text, so that what is made of a batch stays small.
             sizes = sum(pc.fill_null(pc.binary_length(batch.column(len(names) + i)), 0).to_numpy() for i in range(len(text_cols)))
             steps = np.flatnonzero(np.diff(np.cumsum(sizes) // STEP_BYTES, prepend=-1))
             for at, end in zip(steps, [*steps[1:], batch.num_rows], strict=True):
