@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcurve.operators import bookings as bk
 from loadcurve.operators import flown as fl
 from loadcurve.plans.bookings import HELD_BOOKINGS_SQL
-from loadcurve.sources.staging import overwrite_idempotent
+from loadcurve.sources.staging import replace_days
 from loadcurve.sources.tables import Tables, fresh_dir
 
 
@@ -22,12 +22,13 @@ def flown_pax_staging(
 ) -> DataFrame:
     """Ticketed flown coupons and revenue per flight date, carrier, leg and cabin, staged.
 
-    The staged table is rewritten whole for the date range, so a rerun adds
-    no rows.
+    Only the flight dates of this run are replaced in the staged table: a
+    further range adds to those staged before, and a rerun adds no rows.
     """
     t = Tables(spark, base_dir)
     df = fl.flown_pax(t.coupons, t.ticket_docs, start, end)
-    return overwrite_idempotent(df, path or fresh_dir(spark, "flown_pax"))
+    key = ("local_upl_dt", "opg_aln_cd", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
+    return replace_days(df, path or fresh_dir(spark, "flown_pax"), "local_upl_dt", key, "flown passengers")
 
 
 FLOWN_PAX_STAGING_SQL = """
@@ -51,7 +52,8 @@ def flown_capacity_staging(
     """Seats and operational passengers of own passenger flights per GMT date, leg and cabin, staged."""
     t = Tables(spark, base_dir)
     df = fl.flown_capacity(t.operated_legs, start, end)
-    return overwrite_idempotent(df, path or fresh_dir(spark, "flown_capacity"))
+    key = ("gmt_flt_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
+    return replace_days(df, path or fresh_dir(spark, "flown_capacity"), "gmt_flt_dt", key, "flown capacity")
 
 
 FLOWN_CAPACITY_STAGING_SQL = """

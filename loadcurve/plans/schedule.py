@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators import schedule as sch
-from loadcurve.sources.staging import replace_checked
+from loadcurve.sources.staging import replace_checked, replace_days
 from loadcurve.sources.tables import Tables, fresh_dir
 
 
+SCHEDULE_KEY = ("snapshot_dt", "local_flt_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "sched_dep_tm")
+
+
 def route_attach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct own scheduled leg with its hub, outstation and haul class."""
     t = Tables(spark, base_dir)
@@ -47,13 +50,13 @@ def schedule_staging(
 ) -> DataFrame:
     """Own commercial legs per snapshot day departing lo..hi days later, staged and returned.
 
-    The staged table is replaced as a whole, so rerunning for the same
-    snapshots adds no rows.
+    Only the snapshot days of this run are replaced in the staged table: a
+    further range adds to those staged before, and a rerun adds no rows.
     """
     t = Tables(spark, base_dir)
     df = staged_schedule(t, snap_from, snap_to, lo, hi)
     path = path or fresh_dir(spark, "schedule_staging")
-    return replace_checked(df, path, list(sch.SCHEDULE_COLUMNS), "schedule staging")
+    return replace_days(df, path, "snapshot_dt", SCHEDULE_KEY, "schedule staging")
 
 
 SCHEDULE_STAGING_SQL = """

@@ -1,4 +1,4 @@
-"""Staging tables on shared storage: idempotent appends and checked replaces."""
+"""Staging tables on shared storage: loads by day that survive a stop, and checked replaces."""
 
 from __future__ import annotations
 
@@ -32,23 +32,33 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_missing(
-    new: DataFrame,
-    path: str,
-    key: Sequence[str],
-    existing: DataFrame | None = None,
-    partition_by: str | None = None,
-) -> None:
-    """Append the rows of ``new`` whose key the staged table lacks.
+def write_days(df: DataFrame, path: str, day: str, mode: str = "overwrite") -> None:
+    """Write ``df`` to the table at ``path``, partitioned by ``day``, in few files for each day.
 
-    The anti-join makes a rerun, or a resume after a stop, add nothing twice.
+    ``overwrite`` replaces the days that ``df`` has rows for and leaves all others; ``append`` adds to them.
     """
-    if existing is not None:
-        new = new.join(existing.select(*key), list(key), "left_anti")
-    writer = new.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    writer = df.hint("rebalance", day).write.mode(mode).partitionBy(day)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def log_days(spark: SparkSession, path: str, days: DataFrame, day: str) -> None:
+    """Record how many rows the staged table holds for each of ``days``: a later load trusts only these."""
+    counts = spark.read.parquet(path).join(F.broadcast(days), day, "left_semi").groupBy(day).agg(F.count(F.lit(1)).alias("n_rows"))
+    counts.withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{path}/_loads")
+
+
+def sound_rows(spark: SparkSession, path: str, day: str) -> DataFrame | None:
+    """Rows of the days that were staged to the end, or None when there are none.
+
+    A day counts as whole while it holds as many rows as its last finished load left there, so
+    what a stopped load has written, or a damaged day, is passed over.
+    """
+    staged, log = read_staged(spark, path), read_staged(spark, f"{path}/_loads")
+    if staged is None or log is None:
+        return None
+    last = log.groupBy(day).agg(F.max_by("n_rows", "logged_at").alias("n_rows"))
+    whole = staged.groupBy(day).agg(F.count(F.lit(1)).alias("n_rows")).join(last, [day, "n_rows"]).select(day)
+    return staged.join(F.broadcast(whole), day, "left_semi").select(*staged.columns)
 
 
 def assert_unique(df: DataFrame, key: Sequence[str], what: str = "table") -> None:
@@ -70,7 +80,12 @@ def replace_checked(df: DataFrame, path: str, key: Sequence[str], what: str = "s
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_idempotent(df: DataFrame, path: str) -> DataFrame:
-    """Write the full result of a deterministic extract; a rerun rewrites the same rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def replace_days(df: DataFrame, path: str, day: str, key: Sequence[str], what: str = "staged table") -> DataFrame:
+    """Replace the days that ``df`` has in the staged table after checking its key, and return the whole table.
+
+    Other days stay, so a new range adds to the ones staged before and a rerun adds nothing.
+    """
+    df = stored(df, "checked")
+    assert_unique(df, key, what)
+    write_days(df, path, day)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -1,12 +1,12 @@
 """Held bookings maintained from a stream of booking snapshot rows.
 
 Rows land as Parquet files in load order. The job keeps only own rows with a
-cabin, drops whole-row repeats with a watermark on the load time (copies
-share their load time, so a key's state is dropped once the watermark passes
-it), and folds each micro-batch into per-group deltas written under the
-batch id, looking up the business scores of only that batch's orders. A
-replayed batch overwrites its own deltas, so a restart from the checkpoint
-counts no row twice. The current held table is the sum of the deltas per group.
+cabin and folds each micro-batch into per-group deltas written under the batch
+id. Repeats are found by the keys of the rows counted before, kept in a table
+partitioned by snapshot day: a row counts once however late its file arrives,
+and no row is ever too late. A replayed batch overwrites its own deltas and keys
+and looks only at earlier batches, so a restart from the checkpoint counts no
+row twice. The current held table is the sum of the deltas per group.
 """
 
 from __future__ import annotations
@@ -18,33 +18,32 @@ from pyspark.sql.types import StructType
 
 from loadcurve.functions.columns import MONEY
 from loadcurve.functions.constants import DEFAULTS
-from loadcurve.operators.bookings import HELD_KEY, held_sums, own_booking_rows
+from loadcurve.operators.bookings import BOOKING_ROW_KEY_HELD, HELD_KEY, held_sums, own_booking_rows
+from loadcurve.sources.staging import read_staged, stored
 from loadcurve.streaming.compaction import compact, current_table
 
 DELTA_COLUMNS = ("bus_psjs", "leis_psjs", "psjs", "net_rev_otx")
 
 
-# Most distinct orders in one micro-batch for which the score lookup is
-# broadcast; a larger batch joins the score table by a shuffle instead.
-BROADCAST_ORDERS = 2_000_000
-
+def score_batch(batch: DataFrame, scores: DataFrame, threshold: float) -> DataFrame:
+    """Booking rows of one micro-batch with their business flag; a missing or null score is leisure."""
+    joined = batch.join(scores, "bkg_order_id", "left")
+    return joined.withColumn("is_bus", F.coalesce(F.col("bus_leis_score") > F.lit(threshold), F.lit(False)))
 
-def score_batch(batch: DataFrame, scores: DataFrame, threshold: float, broadcast_orders: int = BROADCAST_ORDERS):
-    """Booking rows of one micro-batch with their business flag.
 
-    Only the scores of the batch's orders are needed. When the batch holds at
-    most ``broadcast_orders`` distinct orders (counted first), those orders
-    filter the score table by a broadcast semi-join and the few matching
-    scores are broadcast to the batch, so the score table is read but never
-    shuffled; beyond that the batch and the scores are joined by a shuffle.
-    """
-    orders = batch.select("bkg_order_id").distinct()
-    if orders.count() <= broadcast_orders:
-        wanted = scores.join(F.broadcast(orders), "bkg_order_id", "left_semi")
-        joined = batch.join(F.broadcast(wanted), "bkg_order_id", "left")
-    else:
-        joined = batch.join(scores, "bkg_order_id", "left")
-    return joined.withColumn("is_bus", F.coalesce(F.col("bus_leis_score") > F.lit(threshold), F.lit(False)))
+def unseen_rows(batch: DataFrame, batch_id: int, keys_dir: str) -> DataFrame:
+    """One row for each booking row key of the batch that no earlier batch has, whose keys are then kept."""
+    key = list(BOOKING_ROW_KEY_HELD)
+    batch = batch.dropDuplicates(key)
+    seen = read_staged(batch.sparkSession, keys_dir)
+    if seen is not None:
+        # At most one value a calendar day: only those days' keys are read.
+        days = [r[0] for r in batch.select("snapshot_dt").distinct().collect()]
+        batch = batch.join(seen.where((F.col("batch_id") < batch_id) & F.col("snapshot_dt").isin(days)).select(*key), key, "left_anti")
+    batch = stored(batch, "held-batch")
+    keys = batch.select(*key).hint("rebalance", "snapshot_dt")
+    keys.write.mode("overwrite").partitionBy("snapshot_dt").parquet(f"{keys_dir}/batch_id={batch_id}")
+    return batch
 
 
 def start_held_stream(
@@ -55,7 +54,6 @@ def start_held_stream(
     checkpoint_dir: str,
     deltas_dir: str,
     max_files_per_trigger: int = 1,
-    dedup_delay: str = "3 days",
     available_now: bool = True,
     carrier: str = DEFAULTS.carrier,
     threshold: float = DEFAULTS.business_threshold,
@@ -67,21 +65,12 @@ def start_held_stream(
         .parquet(source_dir)
     )
     rows = own_booking_rows(stream, carrier)
-    # Watermarks need a zoned timestamp; the load time is read in the session zone.
-    rows = rows.withColumn("event_ts", F.col("load_ts").cast("timestamp"))
-    rows = rows.withWatermark("event_ts", dedup_delay).dropDuplicates(
-        ["bkg_order_id", "local_upl_dt", "opg_flt_no", "snapshot_dt", "event_ts"]
-    )
     sc = scores.select("bkg_order_id", "bus_leis_score")
 
     def write_deltas(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            scored = score_batch(batch, sc, threshold)
-            deltas = held_sums(scored).select(*HELD_KEY, *DELTA_COLUMNS)
-            deltas.write.mode("overwrite").parquet(f"{deltas_dir}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        scored = score_batch(unseen_rows(batch, batch_id, f"{deltas_dir}_keys"), sc, threshold)
+        deltas = held_sums(scored).select(*HELD_KEY, *DELTA_COLUMNS)
+        deltas.write.mode("overwrite").parquet(f"{deltas_dir}/batch_id={batch_id}")
 
     writer = rows.writeStream.foreachBatch(write_deltas).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -250,15 +250,12 @@ def test_partition_sizing_grows_with_input():
     assert sized_settings(100 * 1024 * gib, 8000)["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
 
 
-def test_batch_scoring_broadcast_and_shuffle_agree(spark):
+def test_a_missing_or_middling_score_is_leisure(spark):
     from loadcurve.streaming.held import score_batch
 
     s = D(2019, 5, 1)
     rows = [booking(s, 1, D(2019, 6, 1), 1), booking(s, 2, D(2019, 6, 1), 2), booking(s, 9, D(2019, 6, 1), 4)]
     batch = bk.own_booking_rows(spark.createDataFrame(rows, BOOKING_SCHEMA))
     scores = spark.createDataFrame([(1, 0.9), (2, 0.5), (3, 0.99)], "bkg_order_id bigint, bus_leis_score double")
-    small = score_batch(batch, scores, 0.5)
-    large = score_batch(batch, scores, 0.5, broadcast_orders=0)
-    flags = sorted((r["bkg_order_id"], r["is_bus"]) for r in small.collect())
+    flags = sorted((r["bkg_order_id"], r["is_bus"]) for r in score_batch(batch, scores, 0.5).collect())
     assert flags == [(1, True), (2, False), (9, False)]
-    assert sorted((r["bkg_order_id"], r["is_bus"]) for r in large.collect()) == flags
