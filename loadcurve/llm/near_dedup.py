@@ -21,8 +21,8 @@ two blocks together. No bucket is capped or skipped.
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -74,7 +74,7 @@ def fewest_matches(n: int, threshold: float, miss: float) -> int:
     return n
 
 
-def _verified(left: list[np.ndarray], right: np.ndarray, percent: int) -> bool:
+def _verified(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     common = len(np.intersect1d(left, right, assume_unique=True))
     return 100 * common >= percent * (len(left) + len(right) - common)
 
@@ -109,8 +109,6 @@ def spanning_links(
 
 def shingle_table(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     """``keep`` and, per text, ``n_shingles``, ``digest`` (of the set) and ``signature``; both null without words."""
-    import hashlib
-
     def make(texts: list[bytes]) -> dict[str, list]:
         sets = [shingle_set(t, SHINGLE_WORDS) for t in texts]
         return {
