@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def canonical(rows: DataFrame, partitions: int = 8) -> DataFrame:
-    """Rows hashed to a fixed number of partitions and sorted inside them.
+def canonical(rows: DataFrame) -> DataFrame:
+    """Rows hashed to the session's shuffle partitions and sorted inside them.
 
     MLlib draws bootstrap samples per partition, so fixing the layout by the
-    flight key makes a seeded fit independent of how the input arrived.
+    flight key makes a seeded fit independent of how the input arrived. It depends
+    on ``spark.sql.shuffle.partitions``, which grows with the cluster and the data.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, "opg_flt_no", "local_dep_dt").sortWithinPartitions("opg_flt_no", "local_dep_dt")
 
 

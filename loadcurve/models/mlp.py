@@ -2,12 +2,11 @@
 
 Training is data parallel. Each flight is assigned to a shard by a hash of
 its key, so the assignment does not depend on how the input is ordered or
-partitioned; the number of shards grows with the row count so no shard holds
-more than ``rows_per_shard`` rows. A round runs ``epochs_per_round`` epochs of
+partitioned. The number of shards is a parameter and never follows from the data, so
+training works the same way at every size. A round runs ``epochs_per_round`` epochs of
 mini-batch Adam inside each shard (``applyInPandas``) starting from the
 current weights; the driver averages the shards' weights and Adam moments,
-weighted by row count. With a single shard this is exactly sequential Adam,
-and all epochs run in one round. Scoring is a JVM expression over the stored
+weighted by row count. Scoring is a JVM expression over the stored
 weights.
 """
 
@@ -123,8 +122,8 @@ def fit_mlp(
     batch: int = 32,
     lr: float = 5e-5,
     seed: int = 0,
-    rows_per_shard: int = 50_000,
-    epochs_per_round: int = 10,
+    shards: int = 4,
+    epochs_per_round: int = 20,
 ) -> MLPModel:
     """Fit on rows with ``split == 'train'``; rows with another split are only scored.
 
@@ -133,12 +132,11 @@ def fit_mlp(
     output weights at zero and the output bias at the train label mean, so
     the ReLU output starts alive at the mean predictor. The history holds,
     per epoch, the mean absolute error of the shards' current weights on
-    train rows and on the other rows.
+    train rows and on the other rows. A shard is trained in one task, so choose
+    ``shards`` such that a shard's vectors (1.6 kB a flight) fit in its memory.
     """
     train = rows.where(F.col("split") == "train")
-    n, _, my = moments(train, width)
-    shards = max(1, -(-n // rows_per_shard))
-    rounds_epochs = epochs if shards == 1 else epochs_per_round
+    _, _, my = moments(train, width)
     rng = np.random.default_rng(seed)
     limit = np.sqrt(6.0 / (width + hidden))
     state = {
@@ -161,12 +159,12 @@ def fit_mlp(
     history: list = []
     done = 0
     while done < epochs:
-        n_ep = min(rounds_epochs, epochs - done)
+        n_ep = min(epochs_per_round, epochs - done)
         run = _shard_runner(state, n_ep, done, batch, lr, seed)
         out = keyed.groupBy("shard").applyInPandas(
             run, "weight double, t long, flat array<double>, hist array<array<double>>"
         ).collect()
-        # One small row per shard: the shard count is bounded by rows / rows_per_shard.
+        # One small row per shard.
         wsum = sum(r["weight"] for r in out) or 1.0
         flat = sum(np.asarray(r["flat"]) * r["weight"] for r in out) / wsum
         state = _unflatten(flat, width, hidden)

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.columns import MONEY, held_net_revenue
 from loadcurve.functions.constants import DEFAULTS
-from loadcurve.operators.skew import expand_copies, hot_keys, salted_join
+from loadcurve.operators.skew import expand_copies
 
-# Columns that identify one booking row; rows equal in them are whole copies.
-BOOKING_ROW_KEY = ("bkg_order_id", "leg_local_uplift_dt", "leg_operating_flt_no", "snapshot_dt")
+# Columns that identify one booking row, by their held-table names; rows equal in them are whole copies.
+BOOKING_ROW_KEY_HELD = ("bkg_order_id", "local_upl_dt", "opg_flt_no", "snapshot_dt")
 
 # Grain of the held table: snapshot, flight date, leg and cabin.
 HELD_KEY = ("snapshot_dt", "local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
 LEG_KEY = ("local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
-# The booking row key under the held-table column names.
-BOOKING_ROW_KEY_HELD = ("bkg_order_id", "local_upl_dt", "opg_flt_no", "snapshot_dt")
 
 
 def own_booking_rows(bookings: DataFrame, carrier: str = DEFAULTS.carrier) -> DataFrame:
@@ -52,26 +50,14 @@ def scored_booking_rows(
 ) -> DataFrame:
     """Counted booking rows with a business flag, one row per booking row key.
 
-    Orders holding more rows than one task should take are found first
-    (``hot_keys``). Without any, the score join and the removal of copies
-    share one shuffle by order. With some, copies are removed first (an
-    aggregation, combined on the map side, so even a row repeated many times
-    reaches the shuffle once per task) and the hot orders are split over
-    several tasks in the score join (``salted_join``). A missing or null
-    score is leisure. Scores are one row per order.
+    Copies are removed first, by an aggregation over all columns: it hashes and
+    combines on the map side, so even a row repeated a billion times reaches the
+    shuffle once per task. The score join that follows has its own shuffle by
+    order, which adaptive execution splits where an order is hot. A missing or
+    null score is leisure. Scores are one row per order.
     """
-    rows = own_booking_rows(bookings, carrier)
-    sc = scores.select("bkg_order_id", "bus_leis_score")
-    key = list(BOOKING_ROW_KEY_HELD)
-    # Copies count toward their order, so a hot group of copies shows as a hot order.
-    hot = hot_keys(rows, ["bkg_order_id"])
-    if hot is None:
-        # No order overloads a task: one shuffle by order serves the score
-        # join and the removal of copies.
-        joined = rows.join(sc, "bkg_order_id", "left").dropDuplicates(key)
-    else:
-        deduped = rows.dropDuplicates(key)
-        joined = salted_join(deduped, sc, ["bkg_order_id"], "left", ["snapshot_dt", "local_upl_dt", "opg_flt_no"], hot)
+    rows = own_booking_rows(bookings, carrier).distinct()
+    joined = rows.join(scores.select("bkg_order_id", "bus_leis_score"), "bkg_order_id", "left")
     return joined.withColumn(
         "is_bus", F.coalesce(F.col("bus_leis_score") > F.lit(threshold), F.lit(False))
     )
@@ -160,11 +146,10 @@ def booking_pickup(held: DataFrame, bookings: DataFrame, lags: tuple[int, int] =
     A row exists for every group held on the snapshot, and for a group held 7
     or 28 days earlier when the snapshot is a loaded day and the flight has not
     yet departed, so bookings that were all cancelled show a negative pickup.
-    Snapshot days are one per calendar day, so the day list is broadcast.
     """
     lw, l4w = lags
     frames = pickup_frames(held, lags)
-    days = F.broadcast(snapshot_days(bookings))
+    days = snapshot_days(bookings)
     kept = frames.join(days.withColumn("_loaded", F.lit(True)), "snapshot_dt", "left").where(
         F.col("has_cur") | (F.col("_loaded").isNotNull() & (F.col("snapshot_dt") <= F.col("local_upl_dt")))
     )
@@ -239,10 +224,9 @@ def validate_booking_rows(
     leg_key = ["leg_operating_flt_no", "leg_local_uplift_dt", "leg_uplift_stn_cd", "leg_discharge_stn_cd"]
     cols = bookings.columns
     # Whole-row copies are counted by an aggregation (combined on the map side)
-    # and each distinct row is checked once; a busy flight is split over tasks.
+    # and each distinct row is checked once.
     counted = bookings.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys(bookings, leg_key)
-    checked = salted_join(counted, legs, leg_key, "left", ["bkg_order_id", "snapshot_dt"], hot)
+    checked = counted.join(legs, leg_key, "left")
     reason = (
         F.when(F.col("bkg_cabin_cd").isNull(), "null_cabin")
         .when(F.col("leg_operating_airline_cd").isNull(), "null_carrier")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +31,16 @@ CONSTANTS = ("dow_no", "year", "month", "day", "psjs_ly_c", "psjs_ly_m", "capaci
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """DTDs, cabins and route-group levels that fix every vector position."""
+    """DTDs, cabins and route-group levels that fix every vector position.
+
+    ``fills`` holds, for each market position in order, the value that stands in for
+    a missing fare or seat count: its mean over the flights a model is trained on.
+    """
 
     dtds: tuple[int, ...]
     levels: tuple[str, ...]
     cabins: tuple[str, ...] = DEFAULTS.cabins
+    fills: tuple[float, ...] = field(default=(), compare=False)
 
     @property
     def n_dtds(self) -> int:
@@ -74,12 +79,13 @@ class FeatureLayout:
         return out
 
     def to_json(self) -> str:
-        return json.dumps({"dtds": list(self.dtds), "levels": list(self.levels), "cabins": list(self.cabins)})
+        parts = {"dtds": self.dtds, "levels": self.levels, "cabins": self.cabins, "fills": self.fills}
+        return json.dumps({name: list(values) for name, values in parts.items()})
 
     @staticmethod
     def from_json(text: str) -> FeatureLayout:
         d = json.loads(text)
-        return FeatureLayout(tuple(d["dtds"]), tuple(d["levels"]), tuple(d["cabins"]))
+        return FeatureLayout(tuple(d["dtds"]), tuple(d["levels"]), tuple(d["cabins"]), tuple(d["fills"]))
 
 
 def group_levels(groups: DataFrame) -> tuple[str, ...]:
@@ -99,7 +105,7 @@ def indicator_array(group_col: str, layout: FeatureLayout):
 
 def route_group_encoding(legs: DataFrame, groups: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Indicator arrays per leg by the destination's route group; legs without one are left out."""
-    grp = F.broadcast(groups.select(F.col("dest").alias("dsg_stn_cd"), F.col("macro_group_nm").alias("group")))
+    grp = groups.select(F.col("dest").alias("dsg_stn_cd"), F.col("macro_group_nm").alias("group"))
     out = legs.join(grp, "dsg_stn_cd", "inner")
     return out.select(*[c for c in legs.columns], "group", indicator_array("group", layout).alias("indicators"))
 
@@ -116,6 +122,7 @@ def flight_vectors(rows: DataFrame, layout: FeatureLayout, with_label: bool = Tr
     ``groupBy`` collects each flight's ``2D`` rows (a bounded group), sorts
     them by (DTD, cabin) and builds the vector with array functions that run
     in the JVM. Flights without exactly one row per (DTD, cabin) are dropped.
+    A fare or seat count that is missing stays null until ``fill_market``.
     With ``with_label`` the label is the flown passengers of C plus M.
     """
     need = layout.n_dtds * len(layout.cabins)
@@ -171,6 +178,30 @@ def flight_vectors(rows: DataFrame, layout: FeatureLayout, with_label: bool = Tr
     return agg.select(*cols)
 
 
+def with_market_means(layout: FeatureLayout, vectors: DataFrame) -> FeatureLayout:
+    """The layout with the mean of every market position over ``vectors`` as its fill (0 where no flight has a value).
+
+    Means are rounded to cents, so they don't depend on the order in which rows are summed.
+    """
+    if not layout.market_width:
+        return layout
+    first = layout.observation_width * len(layout.cabins) * layout.n_dtds
+    means = [F.round(F.avg(F.col("features")[first + i]), 2) for i in range(layout.market_width)]
+    row = vectors.agg(*[m.alias(f"m{i}") for i, m in enumerate(means)]).first()
+    return replace(layout, fills=tuple(0.0 if v is None else float(v) for v in row))
+
+
+def fill_market(vectors: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Vectors whose missing market values read as the layout's fills; all other positions stay."""
+    if not layout.market_width:
+        return vectors
+    first = layout.observation_width * len(layout.cabins) * layout.n_dtds
+    fills = F.array(*[F.lit(v) for v in layout.fills])
+    market = F.zip_with(F.slice("features", first + 1, layout.market_width), fills, lambda v, fill: F.coalesce(v, fill))
+    rest = F.slice("features", first + layout.market_width + 1, layout.width)
+    return vectors.withColumn("features", F.concat(F.slice("features", 1, first), market, rest))
+
+
 def check_levels(vectors: DataFrame, layout: FeatureLayout) -> None:
     """Fail when a flight's route group is not one of the layout's levels."""
     bad = vectors.where(F.col("group").isNotNull() & ~F.col("group").isin(*layout.levels)).limit(1).collect()

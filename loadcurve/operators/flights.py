@@ -137,10 +137,11 @@ def seeded_draws(
     draw landing on a pair not in ``accepted`` is redrawn. That procedure
     picks number ``n`` with probability proportional to accepted / candidate
     dates of ``n`` and then an accepted date of ``n`` uniformly, which is what
-    is computed here, without any loop: the per-number table is bounded by
-    the flight-number space and is broadcast as cumulative ranges; each draw
-    finds its number by a range lookup and its date by position among the
-    number's dates (a window per flight number, bounded by the calendar).
+    is computed here, without any loop: the per-number table, bounded by the
+    flight-number space, becomes cumulative ranges of the unit interval; each draw
+    is joined to the ranges that touch its thousandth of the interval, and finds its
+    date by position among the number's dates (a window per flight number, bounded by
+    the calendar).
     """
     cand = candidates.select(*FLIGHT).distinct()
     acc = cand if accepted is None else cand.join(accepted.select(*FLIGHT).distinct(), list(FLIGHT), "left_semi")
@@ -159,10 +160,10 @@ def seeded_draws(
     )
     draws = spark.range(size).select(F.col("id").cast("int").alias("draw"))
     draws = draws.withColumn("_u1", uniform(seed, "draw", F.lit(1))).withColumn("_u2", uniform(seed, "draw", F.lit(2)))
-    picked = draws.join(
-        F.broadcast(ranges.select("opg_flt_no", "_lo", "_hi", "_n_acc")),
-        (F.col("_u1") >= F.col("_lo")) & ((F.col("_u1") < F.col("_hi")) | (F.col("_hi") >= 1.0)),
-        "inner",
+    slices = F.sequence(F.floor(F.greatest(F.col("_lo"), F.lit(0.0)) * 1000), F.floor(F.col("_hi") * 1000))
+    ranges = ranges.select("opg_flt_no", "_lo", "_hi", "_n_acc", F.explode(slices).alias("_slice"))
+    picked = draws.withColumn("_slice", F.floor(F.col("_u1") * 1000)).join(ranges, "_slice").where(
+        (F.col("_u1") >= F.col("_lo")) & ((F.col("_u1") < F.col("_hi")) | (F.col("_hi") >= 1.0))
     )
     # A draw on the boundary of two ranges keeps the lower number.
     picked = picked.withColumn("_r", F.row_number().over(Window.partitionBy("draw").orderBy("opg_flt_no"))).where(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.columns import MONEY, flown_net_revenue
 from loadcurve.functions.constants import DEFAULTS
-from loadcurve.operators.skew import hot_keys, salted_join
 
 FLOWN_KEY = ("local_upl_dt", "opg_aln_cd", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
 
@@ -54,9 +53,7 @@ def flown_pax(
     the ticket is missing. Revenue is gross - SPC + YQ with no null guard.
     """
     cps = travelled_coupons(coupons).where(_date_bounds("upl_dt", start, end))
-    # A ticket with an outsized share of coupons is split over several tasks.
-    key = ["aln_no", "prime_doc_id"]
-    joined = salted_join(cps, ticket_counts(docs), key, "inner", ["cpn_no", "upl_dt"], hot_keys(cps, key))
+    joined = cps.join(ticket_counts(docs), ["aln_no", "prime_doc_id"])
     rev = flown_net_revenue("grs_rev_vlu", "spc_vlu", "yq_tax_vlu")
     return (
         joined.groupBy(
@@ -223,7 +220,7 @@ def booking_curve_profile(
     key = ["local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd"]
     h = held.withColumn("dtd", F.datediff("local_upl_dt", "snapshot_dt")).where(F.col("dtd").between(0, max_dtd))
     fl = own_flown_pax(flown, carrier).where(F.col("pax") != 0).select(*key, F.col("pax").alias("flown"))
-    grp = F.broadcast(groups.select(F.col("dest").alias("dsg_stn_cd"), "macro_group_nm"))
+    grp = groups.select(F.col("dest").alias("dsg_stn_cd"), "macro_group_nm")
     rows = h.join(fl, key, "inner").join(grp, "dsg_stn_cd", "inner")
     share = F.col("psjs").cast("double") / F.col("flown").cast("double")
     return rows.groupBy("macro_group_nm", "cbn_cd", "dtd").agg(

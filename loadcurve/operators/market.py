@@ -28,15 +28,14 @@ def hub_route_fares(
 ) -> DataFrame:
     """Fare observations on short-haul routes that start or end at a hub.
 
-    The station pairs are a fixed dimension, so the haul lookup is a broadcast
-    semi-join; the date window reaches the Parquet scan as pushed filters.
+    The haul lookup is a semi-join; the date window reaches the Parquet scan as pushed filters.
     """
     cond = (F.col("dep_stn_cd").isin(*origins)) | (F.col("arr_stn_cd").isin(*dests))
     if start is not None:
         cond = cond & (F.col("dep_dt") >= F.lit(start).cast("date"))
     if end is not None:
         cond = cond & (F.col("dep_dt") <= F.lit(end).cast("date"))
-    short = F.broadcast(pairs.where(F.col("haul_cd") == haul).select("dep_stn_cd", "arr_stn_cd").distinct())
+    short = pairs.where(F.col("haul_cd") == haul).select("dep_stn_cd", "arr_stn_cd")
     return fares.where(cond).join(short, ["dep_stn_cd", "arr_stn_cd"], "left_semi")
 
 

@@ -321,7 +321,6 @@ def snapshot_panel(
     return attach_flown(base, flown_cap, flown, carrier, flown_date_col)
 
 
-# Columns that must be present for a cleaned panel row to be kept.
 def clean_panel(
     panel: DataFrame,
     ly_loads: DataFrame,
@@ -334,27 +333,28 @@ def clean_panel(
     """Enrich the panel and drop incomplete rows (before the DTD thinning).
 
     Adds days to departure; last year's flown passengers (matched on flight
-    date, number, cabin and origin); the route group of the destination; the
+    date, number, cabin and both stations); the route group of the destination; the
     own and competitor minimum fares on the departure timestamp and DTD; and
-    the seats available on the flight date and DTD. A row with a null in any
-    column is dropped, which makes every enrichment a requirement. The
-    route-group table is a fixed dimension and is broadcast.
+    the fewest seats available on the flight date and DTD. No enrichment adds rows.
+    A row with a null in any column is dropped, which makes every enrichment a requirement.
     """
     rows = panel.where(in_ranges("opg_flt_no", flight_ranges)).withColumn(
         "dtd", days_between("local_dep_dt", "snapshot_dt")
     )
     ly = ly_loads.select(
-        F.col("local_upl_dt").alias("local_dep_dt"), "opg_flt_no", "cbn_cd", "upl_stn_cd", "local_upl_dt_hist", "psjs_ly"
+        F.col("local_upl_dt").alias("local_dep_dt"), "opg_flt_no", "cbn_cd", "upl_stn_cd", "dsg_stn_cd",
+        "local_upl_dt_hist", "psjs_ly",
     )
-    rows = rows.join(ly, ["local_dep_dt", "opg_flt_no", "cbn_cd", "upl_stn_cd"], "left")
-    grp = F.broadcast(groups.select(F.col("dest").alias("dsg_stn_cd"), "macro_group_nm"))
+    rows = rows.join(ly, ["local_dep_dt", "opg_flt_no", "cbn_cd", "upl_stn_cd", "dsg_stn_cd"], "left")
+    grp = groups.select(F.col("dest").alias("dsg_stn_cd"), "macro_group_nm")
     rows = rows.join(grp, "dsg_stn_cd", "left")
     fr = fares.select(
         "sched_dep_tm", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "dtd",
         F.col("min_own_price"), F.col("min_comp_price"),
     )
     rows = rows.join(fr, ["sched_dep_tm", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "dtd"], "left")
-    av = availability.select("opg_flt_no", "local_flt_dt", "dtd", "seats_avl")
+    # Overlapping inventory versions count once, with the fewer seats.
+    av = availability.groupBy("opg_flt_no", "local_flt_dt", "dtd").agg(F.min("seats_avl").alias("seats_avl"))
     rows = rows.join(av, ["opg_flt_no", "local_flt_dt", "dtd"], "left")
     if drop_incomplete:
         rows = rows.dropna(how="any")

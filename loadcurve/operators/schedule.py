@@ -36,17 +36,14 @@ CAPACITY_KEY = ("local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_c
 def station_routes(pairs: DataFrame) -> DataFrame:
     """Hub, outstation and haul per (departure, arrival) station pair.
 
-    The pair table is a fixed dimension (a few hundred rows whatever the
-    bookings volume), so joins against it are broadcast.
+    The pair table has a few hundred rows, so Spark broadcasts it in joins by its size.
     """
-    return F.broadcast(
-        pairs.select(
-            F.col("dep_stn_cd").alias("upl_stn_cd"),
-            F.col("arr_stn_cd").alias("dsg_stn_cd"),
-            "hub_stn_cd",
-            "oer_stn_cd",
-            "haul_cd",
-        )
+    return pairs.select(
+        F.col("dep_stn_cd").alias("upl_stn_cd"),
+        F.col("arr_stn_cd").alias("dsg_stn_cd"),
+        "hub_stn_cd",
+        "oer_stn_cd",
+        "haul_cd",
     )
 
 

@@ -1,116 +1,15 @@
-"""Joins and copy counts that stay balanced when one key holds a large share of the rows.
+"""Turning copy counts back into rows without building a hot group in one task.
 
-A shuffle join sends every row of a key to one task, so a key holding a third
-of a fact table stalls the whole job on one executor. ``hot_keys`` finds the
-keys worth splitting from a sample of the key column, and ``salted_join``
-spreads each such key over several salts: its rows on the large side are
-dealt to the salts by a hash of other columns, and the small side's rows for
-that key are repeated once per salt. Only the choice of keys is estimated;
-every row takes part in the join, so the result is exact whichever keys are
-salted. When no key is hot the plan is the plain join. The repeated rows
-are few: one per salt of a hot key, and hot keys hold many rows each, so
-there cannot be many of them.
-
-``expand_copies`` turns per-row copy counts back into rows without building a
-hot group in one task: copies are first counted by an aggregation (combined
-on the map side, so a row repeated a billion times costs one partial count
-per task), then re-expanded in chunks that are spread over tasks.
+Copies are first counted by an aggregation (combined on the map side, so a row
+repeated a billion times costs one partial count per task), then expanded in
+chunks that are spread over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows one task should get from a single key before the key is split.
-ROWS_PER_TASK = 2_000_000
-# Share of rows sampled to estimate per-key counts.
-SAMPLE_FRACTION = 0.01
-# Most keys salted in one join; the rest join unsplit, which is still exact.
-MAX_HOT_KEYS = 100_000
-
-# Hot keys found per session and input plan. They only steer how a join is
-# split, never its result, so a list that is out of date costs speed only.
-_HOT_MEMO: dict = {}
-
-
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    rows_per_task: int | None = None,
-    fraction: float | None = None,
-    max_keys: int | None = None,
-    seed: int = 17,
-) -> DataFrame | None:
-    """Keys estimated to hold more than ``rows_per_task`` rows, with a salt count each.
-
-    Returns ``keys`` plus ``_salts`` (at least 2), or None when no key is hot.
-    The number of hot keys is at most the row count over ``rows_per_task``,
-    and at most ``max_keys`` (the heaviest are kept), so the list is small:
-    it is gathered in one job and broadcast to the joins that use it. The
-    list is kept for the session, so planning the same input again (a job
-    that reads the bookings twice) samples once.
-    """
-    # Unset arguments read the module settings when called, so a job (or a
-    # test) can change the thresholds for every join at once.
-    rows_per_task = ROWS_PER_TASK if rows_per_task is None else rows_per_task
-    fraction = SAMPLE_FRACTION if fraction is None else fraction
-    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
-    spark = df.sparkSession
-    memo_key = (id(spark), df.semanticHash(), tuple(keys), rows_per_task, fraction, max_keys, seed)
-    if memo_key not in _HOT_MEMO:
-        est = F.col("_n") / F.lit(fraction)
-        sampled = df.select(*keys).sample(fraction=fraction, seed=seed)
-        counted = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        hot = (
-            counted.where(est > F.lit(rows_per_task))
-            .orderBy(F.col("_n").desc())
-            .limit(max_keys)
-            .select(*keys, F.ceil(est / F.lit(rows_per_task)).cast("int").alias("_salts"))
-        )
-        _HOT_MEMO[memo_key] = (hot.collect(), hot.schema)
-    rows, schema = _HOT_MEMO[memo_key]
-    if not rows:
-        return None
-    return spark.createDataFrame(rows, schema)
-
-
-def _salt_of(hot: DataFrame, spread_by: Sequence[str]) -> Column:
-    """Salt of a large-side row: 0 for a cold key, else a hash of ``spread_by`` over the key's salts."""
-    return F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col("_salts")).cast("int")
-    )
-
-
-def salted_join(
-    large: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    spread_by: Sequence[str],
-    hot: DataFrame | None,
-) -> DataFrame:
-    """``large.join(small, keys, how)`` with the ``hot`` keys of ``large`` split over several tasks.
-
-    ``how`` is ``inner`` or ``left`` (the large side kept). ``spread_by``
-    names columns of ``large`` that vary within a key; rows equal in them go
-    to the same salt. ``hot`` comes from ``hot_keys(large, keys)``; with None
-    the plan is the plain join.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
-    keys = list(keys)
-    if hot is None:
-        return large.join(small, keys, how)
-    # Hot keys are bounded (see hot_keys), so they are broadcast to both sides.
-    h = F.broadcast(hot)
-    big = large.join(h, keys, "left").withColumn("_salt", _salt_of(hot, spread_by)).drop("_salts")
-    salts = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
-    side = small.join(h, keys, "left").withColumn("_salt", F.explode(salts)).drop("_salts")
-    return big.join(side, [*keys, "_salt"], how).drop("_salt")
-
 
 def expand_copies(counted: DataFrame, count_col: str, copy_col: str = "copy_no", chunk: int = 100_000) -> DataFrame:
     """One row per copy, numbered 1..n, from rows carrying a copy count ``n``.

@@ -223,22 +223,31 @@ def forecast_flights(
     t = tables or Tables(spark, base_dir)
     model, model_layout = load_model(spark, model_path)
     clean = build_clean_panel(t, forecast=True, drop_incomplete=False, keep_base=tables is not None)
-    vec, layout = build_forecast_vectors(t, horizon, clean=clean)
+    vec, layout = build_forecast_vectors(t, horizon, clean=clean, fills=model_layout.fills)
     check_layout(model_layout, layout)
     check_levels(vec, model_layout)
     if manifest_path is not None:
         write_forecast_manifest(vec, manifest_path)
-    pred = model.transform(vec)
+    out = stored(forecast_columns(model.transform(vec)), "forecast-rows")
+    write_forecast(out, out_path or fresh_dir(spark, "forecast"))
+    return out
+
+
+def forecast_columns(predicted: DataFrame, *more: str) -> DataFrame:
+    """Flight, capacity, whole passengers and seat factor from raw predictions, with ``more`` columns after the date."""
     pax = whole_passengers("prediction")
-    out = pred.select(
+    return predicted.select(
         "opg_flt_no",
         F.col("local_dep_dt").alias("local_flt_dt"),
+        *more,
         "total_capacity",
         pax.alias("predicted_flown_pax"),
         seat_factor(pax, "total_capacity").alias("predicted_sf"),
     )
-    out = stored(out, "forecast-rows")
-    out_path = out_path or fresh_dir(spark, "forecast")
+
+
+def write_forecast(out: DataFrame, path: str) -> None:
+    """Write a forecast as comma-separated files with a header and ISO dates, sorted by flight across the files."""
     (
         out.select(
             "opg_flt_no",
@@ -248,12 +257,10 @@ def forecast_flights(
             F.col("predicted_sf").cast("decimal(12,6)").alias("predicted_sf"),
         )
         .orderBy("opg_flt_no", "local_flt_dt")
-        .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
-        .csv(out_path)
+        .csv(path)
     )
-    return out
 
 
 def forecast_vs_actual(spark: SparkSession, base_dir: str, kind: str = "ridge",
@@ -272,7 +279,7 @@ def forecast_vs_actual(spark: SparkSession, base_dir: str, kind: str = "ridge",
     ts = build_training_sets(t, horizon=horizon, clean=clean)
     model = fit_model(ts, kind)
     fclean = build_clean_panel(t, forecast=True, drop_incomplete=False, keep_base=True)
-    vec, layout = build_forecast_vectors(t, horizon, clean=fclean)
+    vec, layout = build_forecast_vectors(t, horizon, clean=fclean, fills=ts.layout.fills)
     check_layout(ts.layout, layout)
     lo, hi = ts.bounds["test"]
     period = vec.where(F.col("local_dep_dt").between(F.lit(lo), F.lit(hi)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from loadcurve.plans.schedule import CAPACITY_AS_OF_SQL, CAPACITY_STAGING_SQL, s
 from loadcurve.sources import exports as ex
 from loadcurve.sources import vectors as vector_store
 from loadcurve.sources.staging import stored
-from loadcurve.sources.tables import Tables
+from loadcurve.sources.tables import Tables, fresh_dir
 
 
 def _held(t: Tables, snapshot_days=None) -> DataFrame:
@@ -159,8 +159,8 @@ class CleanPanel:
     dtds: list[int]
 
 
-# Panel values that are zero when their enrichment is missing, for vectors.
-FILLED_WITH_ZERO = (*pn.MEASURES, "min_comp_price", "min_own_price", "seats_avl", "psjs_ly", "capacity_ly")
+# Counts that are zero when their enrichment is missing, for vectors.
+FILLED_WITH_ZERO = (*pn.MEASURES, "psjs_ly", "capacity_ly")
 
 
 def build_clean_panel(
@@ -188,10 +188,10 @@ def clean_panel_parts(
     """Clean a panel with its side inputs: enrich, drop (or zero-fill) incomplete rows, thin to a DTD grid.
 
     With ``drop_incomplete`` a row with any null is dropped, so every
-    enrichment becomes a requirement. Without it, missing last-year values,
-    fares and availability read as zero and a leg without a route group keeps
-    a null group (all indicators zero); this is the input of the feature
-    vectors. The cleaned rows are written to the shared folder: the thinning
+    enrichment becomes a requirement. Without it, missing last-year counts
+    read as zero, missing fares and seats stay null (the vectors fill them with means)
+    and a leg without a route group keeps a null group (all indicators zero); this
+    is the input of the feature vectors. The cleaned rows are written to the shared folder: the thinning
     anchor and the DTD list are read from them (one tiny aggregate) and every
     later step starts from the stored rows.
     """
@@ -272,7 +272,8 @@ def build_training_sets(
     Flight dates of the own schedule are split in time order (first 75%
     train); a flight is eligible when its departure date lies strictly inside
     its split's range. The DTDs are the panel's weekly grid from the horizon
-    upward; a flight needs one row per (DTD, cabin) and a flown count.
+    upward; a flight needs one row per (DTD, cabin) and a flown count. A missing
+    fare or seat count reads as its mean over the train flights.
     """
     clean = clean or build_clean_panel(t, drop_incomplete=False)
     dtds = fo.kept_dtds(clean.dtds, horizon) if clean.dtds else []
@@ -281,8 +282,9 @@ def build_training_sets(
     rows = clean.rows.where(fo.eligible("local_dep_dt", bounds, closed))
     vec = ft.flight_vectors(rows, layout, with_label=True).where(F.col("label").isNotNull())
     vec = vec.withColumn("split", fo.split_of("local_dep_dt", bounds))
-    cols = ["opg_flt_no", "local_dep_dt", "split", "total_capacity", "group", "features", "label"]
-    return TrainingSets(stored(vec.select(*cols), "training-sets"), layout, bounds)
+    vec = stored(vec.select(*vector_store.VECTOR_COLUMNS), "training-sets")
+    layout = ft.with_market_means(layout, vec.where(F.col("split") == "train"))
+    return TrainingSets(ft.fill_market(vec, layout), layout, bounds)
 
 
 def store_training_sets(ts: TrainingSets, path: str) -> str:
@@ -296,19 +298,59 @@ def load_training_sets(spark: SparkSession, path: str) -> TrainingSets:
     return TrainingSets(vectors, layout, bounds)
 
 
+def stored_training_sets(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Training vectors stored by split with their layout, and read back from there alone.
+
+    Storing again under the same ``path`` replaces the sets.
+    """
+    path = path or fresh_dir(spark, "stored-training-sets")
+    store_training_sets(build_training_sets(Tables(spark, base_dir)), path)
+    return load_training_sets(spark, path).vectors.select("opg_flt_no", "local_dep_dt", "split", "features", "label")
+
+
+def store_clean_panel(clean: CleanPanel, path: str) -> str:
+    """Keep a cleaned panel and its DTD grid under ``path``, replacing what was there."""
+    clean.rows.write.mode("overwrite").parquet(f"{path}/rows")
+    grid = clean.rows.sparkSession.createDataFrame([(clean.dtds,)], "dtds array<int>")
+    grid.coalesce(1).write.mode("overwrite").parquet(f"{path}/grid")
+    return path
+
+
+def load_clean_panel(spark: SparkSession, path: str) -> CleanPanel:
+    """A panel stored by ``store_clean_panel``: pass it as ``clean`` to the jobs that build vectors."""
+    return CleanPanel(spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/grid").first()["dtds"])
+
+
+def stored_clean_panel(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The cleaned panel that vectors are built from, stored once and read back.
+
+    Rows lacking a fare, a seat count or last year's flight are kept, so that training,
+    forecasts and flight checks can all start from the stored panel.
+    """
+    path = path or fresh_dir(spark, "stored-clean-panel")
+    store_clean_panel(build_clean_panel(Tables(spark, base_dir), drop_incomplete=False), path)
+    return load_clean_panel(spark, path).rows
+
+
 def training_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled feature vectors per complete flight for the chronological train and test splits."""
     ts = build_training_sets(Tables(spark, base_dir))
     return ts.vectors.select("opg_flt_no", "local_dep_dt", "split", "features", "label")
 
 
-def build_forecast_vectors(t: Tables, horizon: int | None = DEFAULTS.dtd_lo, clean: CleanPanel | None = None):
-    """Unlabelled vectors for every complete flight of the forecast-mode panel, with its layout."""
+def build_forecast_vectors(t: Tables, horizon: int | None = DEFAULTS.dtd_lo, clean: CleanPanel | None = None,
+                           fills: tuple[float, ...] | None = None):
+    """Unlabelled vectors for every complete flight of the forecast-mode panel, with its layout.
+
+    ``fills`` are those of the layout of the model that will score the vectors; by default
+    a missing fare or seat count reads as its mean over these flights.
+    """
     clean = clean or build_clean_panel(t, forecast=True, drop_incomplete=False)
     dtds = fo.kept_dtds(clean.dtds, horizon) if clean.dtds else []
     layout = ft.FeatureLayout(tuple(dtds), ft.group_levels(t.route_groups))
     vec = ft.flight_vectors(clean.rows, layout, with_label=False)
-    return vec, layout
+    layout = ft.with_market_means(layout, vec) if fills is None else replace(layout, fills=fills)
+    return ft.fill_market(vec, layout), layout
 
 
 def forecast_vectors(spark: SparkSession, base_dir: str, horizon: int | None = DEFAULTS.dtd_lo) -> DataFrame:

@@ -2,9 +2,10 @@
 
 The panel is stored as Parquet partitioned by snapshot day. Beside it, a
 one-row state table holds the load watermark: the latest booking ``load_ts``
-the stored panel has seen. A refresh reads only booking rows loaded after the
-watermark (the booking file is in arrival order, so the filter on ``load_ts``
-skips whole row groups by their statistics), takes the snapshot days those rows
+the stored panel has seen. A refresh reads only booking rows loaded at or after the
+watermark, since more rows may have come with that same time. The booking file is in
+arrival order, so the filter on ``load_ts`` skips whole row groups by their
+statistics. It takes the snapshot days those rows
 belong to, and rebuilds just the panel days whose measures read one of them:
 the day itself, a week and four weeks later, and the same days a year on.
 Those partitions are overwritten in place; every other partition stays as it
@@ -60,9 +61,8 @@ def read_panel(spark: SparkSession, panel_path: str) -> DataFrame:
 
 
 def _write_partitions(panel: DataFrame, panel_path: str, dynamic: bool) -> None:
-    # One task writes each snapshot day, so a day is one set of files rather
-    # than one file per shuffle partition.
-    out = panel.repartition("snapshot_dt").write.mode("overwrite").partitionBy("snapshot_dt")
+    # Few files for each snapshot day; a large day is spread over several tasks.
+    out = panel.hint("rebalance", "snapshot_dt").write.mode("overwrite").partitionBy("snapshot_dt")
     if dynamic:
         out = out.option("partitionOverwriteMode", "dynamic")
     out.parquet(panel_path)
@@ -89,7 +89,7 @@ def refresh_panel(t: Tables, panel_path: str, offset: int = DEFAULTS.hist_offset
     if watermark is None:
         return store_panel(t, panel_path)
     load_type = t.booking_legs.schema["load_ts"].dataType
-    fresh = t.booking_legs.where(F.col("load_ts") > F.lit(watermark).cast(load_type))
+    fresh = t.booking_legs.where(F.col("load_ts") >= F.lit(watermark).cast(load_type))
     touched = fresh.groupBy("snapshot_dt").agg(F.max("load_ts").cast("string").alias("last_load")).collect()
     if not touched:
         return read_panel(spark, panel_path)

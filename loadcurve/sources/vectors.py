@@ -48,6 +48,20 @@ def load_vectors(spark: SparkSession, path: str) -> tuple[DataFrame, FeatureLayo
     return vectors, layout, bounds
 
 
+def save_forecast_vectors(vectors: DataFrame, layout: FeatureLayout, path: str) -> str:
+    """Write unlabelled vectors with flight number, date and total capacity, and their layout beside them."""
+    vectors.write.mode("overwrite").parquet(f"{path}/vectors")
+    meta = vectors.sparkSession.createDataFrame([(layout.to_json(),)], "layout string")
+    meta.coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+    return path
+
+
+def load_forecast_vectors(spark: SparkSession, path: str) -> tuple[DataFrame, FeatureLayout]:
+    """Vectors stored by ``save_forecast_vectors`` and their layout."""
+    layout = FeatureLayout.from_json(spark.read.json(f"{path}/meta").first()["layout"])
+    return spark.read.parquet(f"{path}/vectors"), layout
+
+
 def write_forecast_manifest(vectors: DataFrame, path: str) -> None:
     """The flights a forecast will score: number, ISO date and total capacity, with a header.
 
