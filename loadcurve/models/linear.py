@@ -103,7 +103,8 @@ def fit_linear_svr(
     quadratic touching it at the current residual, so one iteration is one
     weighted pass and a small solve. The intercept is not penalised. The
     start is the train mean and the best objective seen is kept, so the fit
-    is never worse than predicting the mean.
+    is never worse than predicting the mean. The model's parameters tell whether the
+    objective had settled after ``iterations`` passes (``converged``).
     """
     n, mx, my = moments(train, width)
     coef = np.zeros(width)
@@ -115,6 +116,7 @@ def fit_linear_svr(
     best = (objective(coef, intercept), coef.copy(), intercept)
     penalty = np.eye(width + 1)
     penalty[width, width] = 0.0
+    converged = False
     for _ in range(iterations):
         w_cur, b_cur = coef.copy(), intercept
 
@@ -128,6 +130,7 @@ def fit_linear_svr(
         val = objective(coef, intercept)
         if val < best[0] - 1e-9 * max(1.0, abs(best[0])):
             best = (val, coef.copy(), intercept)
-        elif val >= best[0]:
+        else:
+            converged = True
             break
-    return LinearModel("svr", best[1], best[2], {"n": n, "c": c, "epsilon": epsilon, "objective": best[0]})
+    return LinearModel("svr", best[1], best[2], {"n": n, "c": c, "epsilon": epsilon, "objective": best[0], "converged": converged})

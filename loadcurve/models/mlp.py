@@ -122,7 +122,7 @@ def fit_mlp(
     batch: int = 32,
     lr: float = 5e-5,
     seed: int = 0,
-    shards: int = 4,
+    shards: int = 2,
     epochs_per_round: int = 20,
 ) -> MLPModel:
     """Fit on rows with ``split == 'train'``; rows with another split are only scored.

@@ -165,6 +165,39 @@ def booking_pickup(held: DataFrame, bookings: DataFrame, lags: tuple[int, int] =
     )
 
 
+def weekly_booking_flow(bookings: DataFrame, week: int = 7, carrier: str = DEFAULTS.carrier) -> DataFrame:
+    """Net pickup of a week split into new, cancelled and changed bookings, per snapshot, leg and cabin.
+
+    Every booking row is sent to its own snapshot and to the one a week later, so one
+    aggregation by order meets both states of an order and a second one sums the leg; the orders
+    of a busy leg are spread over tasks in the first. An order that moved to another
+    flight, leg or cabin is cancelled there and new here. Snapshots without a snapshot a
+    week earlier are left out, and so are flights that have departed.
+    """
+    taken = snapshot_days(bookings)
+    compared = taken.join(taken.select(F.date_add("snapshot_dt", week).alias("snapshot_dt")), "snapshot_dt", "left_semi")
+    rows = own_booking_rows(bookings, carrier).select("snapshot_dt", "bkg_order_id", *LEG_KEY, "pax_qty").distinct()
+    shifted = rows.withColumn("_back", F.explode(F.array(F.lit(0), F.lit(week))))
+    shifted = shifted.withColumn("snapshot_dt", F.date_add("snapshot_dt", F.col("_back")))
+    shifted = shifted.where(F.col("snapshot_dt") <= F.col("local_upl_dt")).join(compared, "snapshot_dt", "left_semi")
+    pax = F.col("pax_qty").cast("long")
+    orders = shifted.groupBy(*HELD_KEY, "bkg_order_id").agg(
+        F.sum(F.when(F.col("_back") == 0, pax)).alias("_now"), F.sum(F.when(F.col("_back") == week, pax)).alias("_before")
+    )
+    now, before = F.col("_now"), F.col("_before")
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0).cast("long"))
+
+    return orders.groupBy(*HELD_KEY).agg(
+        total(before).alias("before_psjs"),
+        total(F.when(before.isNull(), now)).alias("new_psjs"),
+        total(F.when(now.isNull(), before)).alias("cancelled_psjs"),
+        total(now - before).alias("changed_psjs"),
+        total(now).alias("held_psjs"),
+    )
+
+
 def late_row_restatement(
     bookings: DataFrame,
     scores: DataFrame,

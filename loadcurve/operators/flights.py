@@ -174,21 +174,19 @@ def seeded_draws(
     return picked.join(numbered, ["opg_flt_no", "_k"], "inner").select("draw", *FLIGHT)
 
 
-def dense_index(df: DataFrame, order: Sequence[str], rows_per_bucket: int = 1_000_000) -> DataFrame:
+def dense_index(df: DataFrame, order: Sequence[str], buckets: int = 1000) -> DataFrame:
     """Number rows 0..n-1 in a stable order without a single-partition window.
 
-    Rows are hashed into buckets sized by the row count, numbered inside each
-    bucket, and offset by the cumulative bucket sizes (one row per bucket).
+    Rows are hashed into ``buckets``, numbered inside each bucket, and offset by
+    the cumulative bucket sizes (one row per bucket).
     """
-    n = df.count()
-    buckets = max(1, -(-n // rows_per_bucket))
     b = df.withColumn("_b", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     b = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*order)) - 1)
     sizes = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_sz"))
     offs = sizes.withColumn(
         "_off", F.sum("_sz").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
     ).fillna(0, ["_off"])
-    return b.join(F.broadcast(offs.select("_b", "_off")), "_b").withColumn(
+    return b.join(offs.select("_b", "_off"), "_b").withColumn(
         "idx", (F.col("_off") + F.col("_rn")).cast("long")
     ).drop("_b", "_rn", "_off")
 
@@ -228,6 +226,47 @@ def booking_curve(rows: DataFrame, cabins: tuple[str, str] = ("C", "M")) -> Data
     )
 
 
+def full_booking_curve(
+    curve: DataFrame,
+    legs: DataFrame,
+    forward_pickup: DataFrame,
+    flown_capacity: DataFrame,
+    flown: DataFrame,
+    last_year: DataFrame,
+    fares: DataFrame,
+    seats: DataFrame,
+    cabins: tuple[str, str] = ("C", "M"),
+) -> DataFrame:
+    """The booking curve with last year's pickup, flown values, fares and seats for sale; null without a match.
+
+    ``legs`` are capacity-as-of rows with the leg's local and GMT flight dates. Counts are summed over
+    a flight's legs for each cabin; fares and seats are the lowest of the flight.
+    """
+    leg = ["opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd"]
+    snap = ["snapshot_dt", "local_dep_dt", *leg]
+    rows = with_dtd(legs.where(F.col("cbn_cd").isin(*cabins)))
+    rows = rows.join(forward_pickup.select(*snap, F.col("held_bus_psjs_vfw_hist").alias("bus_vfw_hist")).distinct(), snap, "left")
+    rows = rows.join(flown_capacity.select("gmt_flt_dt", *leg, F.col("capacity").alias("flown_capacity")), ["gmt_flt_dt", *leg], "left")
+    local = ["local_flt_dt", *leg]
+    rows = rows.join(flown.select(F.col("local_upl_dt").alias("local_flt_dt"), *leg, F.col("pax").alias("flown_pax")), local, "left")
+    rows = rows.join(last_year.select(F.col("local_upl_dt").alias("local_flt_dt"), *leg, "psjs_ly"), local, "left")
+    on_sale = seats.groupBy("opg_flt_no", "local_flt_dt", "dtd").agg(F.min("seats_avl").alias("seats_avl"))
+    rows = rows.join(on_sale, ["opg_flt_no", "local_flt_dt", "dtd"], "left")
+    per_cabin = [
+        F.sum(F.when(F.col("cbn_cd") == cabin, F.col(name))).cast("long").alias(f"{name}_{cabin.lower()}")
+        for name in ("bus_vfw_hist", "flown_capacity", "flown_pax", "psjs_ly")
+        for cabin in cabins
+    ]
+    key = [*FLIGHT, "dtd"]
+    story = rows.groupBy(*key).agg(*per_cabin, F.min("seats_avl").alias("seats_avl"))
+    prices = fares.groupBy("opg_flt_no", F.to_date("sched_dep_tm").alias("local_dep_dt"), "dtd").agg(
+        F.min("min_own_price").alias("min_own_price"), F.min("min_comp_price").alias("min_comp_price")
+    )
+    out = curve.join(story, key, "left").join(prices, key, "left")
+    return out.select(*curve.columns, *[c for c in story.columns if c not in (*key, "seats_avl")],
+                      "min_own_price", "min_comp_price", "seats_avl")
+
+
 def panel_domains(rows: DataFrame) -> DataFrame:
     """Per flight number: distinct dates (count and ascending list), distinct DTDs, row count."""
     return rows.groupBy("opg_flt_no").agg(

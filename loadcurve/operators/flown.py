@@ -226,3 +226,80 @@ def booking_curve_profile(
     return rows.groupBy("macro_group_nm", "cbn_cd", "dtd").agg(
         F.avg(share).alias("mean_share"), F.count(F.lit(1)).alias("n_legs")
     )
+
+
+def route_month_results(capacity: DataFrame, flown: DataFrame, routes: DataFrame, cabins: tuple[str, ...] = DEFAULTS.cabins,
+                        carrier: str = DEFAULTS.carrier) -> DataFrame:
+    """Flights, seats, passengers, revenue and seat factor per route and month, beside the same month a year earlier.
+
+    ``routes`` lists the station pairs to report. Each month is sent to itself and to the same
+    month a year on, so one aggregation gives both years. A month with either operated
+    flights or passengers has a row; null revenues are skipped.
+    """
+    route = ["upl_stn_cd", "dsg_stn_cd"]
+    seats = capacity.where(F.col("cbn_cd").isin(*cabins)).join(routes, route, "left_semi")
+    seats = seats.groupBy(*route, F.trunc("gmt_flt_dt", "month").alias("month")).agg(
+        F.count_distinct("opg_flt_no", "gmt_flt_dt").alias("n_flights"), F.sum("capacity").cast("long").alias("seats")
+    )
+    pax = flown.where((F.col("opg_aln_cd") == carrier) & F.col("cbn_cd").isin(*cabins)).join(routes, route, "left_semi")
+    pax = pax.groupBy(*route, F.trunc("local_upl_dt", "month").alias("month")).agg(
+        F.sum("pax").alias("flown_pax"), F.sum("net_yq_rev").cast(MONEY).alias("net_yq_rev")
+    )
+    both = seats.join(pax, [*route, "month"], "full_outer").fillna(0, ["n_flights", "seats", "flown_pax"])
+    later = both.withColumn("_later", F.explode(F.array(F.lit(0), F.lit(12))))
+    later = later.withColumn("month", F.add_months("month", F.col("_later")))
+
+    def of_year(months: int, name: str):
+        return F.max(F.when(F.col("_later") == months, F.col(name)))
+
+    values = ("seats", "flown_pax", "net_yq_rev")
+    out = later.groupBy(*route, "month").agg(
+        of_year(0, "n_flights").alias("n_flights"),
+        *[of_year(0, v).alias(v) for v in values],
+        *[of_year(12, v).alias(f"{v}_ly") for v in values],
+    )
+    factor = F.try_divide(F.col("flown_pax").cast("double"), F.col("seats").cast("double"))
+    return out.where(F.col("n_flights").isNotNull()).select(
+        *route, "month", "n_flights", *values, factor.alias("seat_factor"), *[f"{v}_ly" for v in values]
+    )
+
+
+def pickup_forecast_baseline(
+    held: DataFrame,
+    flown: DataFrame,
+    snapshot_days: DataFrame,
+    routes: DataFrame,
+    split: DataFrame,
+    dtds: tuple[int, ...] = DEFAULTS.dtd_grid,
+    cabins: tuple[str, ...] = DEFAULTS.cabins,
+    carrier: str = DEFAULTS.carrier,
+) -> DataFrame:
+    """Forecast of each test flight as its held passengers plus the usual remaining pickup.
+
+    The usual pickup of a route, cabin and DTD is the mean of flown minus held passengers over
+    the legs of the train period. ``split`` gives the eligible dates with their split, and ``routes``
+    the station pairs. Both cabins of a leg count at every DTD whose snapshot was taken. The
+    forecast is null where the train period has no such leg.
+    """
+    key = ["local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd"]
+    group = ["upl_stn_cd", "dsg_stn_cd", "cbn_cd", "dtd"]
+    pax = own_flown_pax(flown, carrier).where(F.col("cbn_cd").isin(*cabins))
+    legs = pax.join(routes, ["upl_stn_cd", "dsg_stn_cd"], "left_semi").groupBy(*key).agg(
+        F.map_from_entries(F.collect_list(F.struct("cbn_cd", "pax"))).alias("_pax")
+    )
+    # A leg has one count for each cabin, so the map holds two at most.
+    rows = legs.join(split, "local_upl_dt").withColumn("cbn_cd", F.explode(F.array(*[F.lit(c) for c in cabins])))
+    rows = rows.withColumn("flown", F.coalesce(F.try_element_at("_pax", F.col("cbn_cd")), F.lit(0).cast("long"))).drop("_pax")
+    rows = rows.withColumn("dtd", F.explode(F.array(*[F.lit(d) for d in dtds])))
+    rows = rows.withColumn("snapshot_dt", F.date_sub("local_upl_dt", F.col("dtd"))).join(snapshot_days, "snapshot_dt", "left_semi")
+    held = held.select("snapshot_dt", *key, "cbn_cd", F.col("psjs").alias("held"))
+    rows = rows.join(held, ["snapshot_dt", *key, "cbn_cd"], "left").fillna(0, ["held"])
+    # One value for each route, cabin and DTD, over the train rows alone.
+    usual = F.avg(F.when(F.col("split") == "train", F.col("flown") - F.col("held"))).alias("_usual")
+    means = rows.groupBy(*group).agg(usual)
+    test = rows.where(F.col("split") == "test").join(means, group, "left")
+    return test.groupBy("opg_flt_no", "local_upl_dt", "dtd").agg(
+        F.sum("held").alias("held"),
+        F.when(F.count("_usual") == F.count(F.lit(1)), F.sum(F.col("held") + F.col("_usual"))).alias("forecast"),
+        F.sum("flown").alias("flown"),
+    )

@@ -234,6 +234,43 @@ def prior_year_forward_pickup(
     )
 
 
+def missing_snapshot_rows(
+    as_of: DataFrame,
+    snapshot_days: DataFrame,
+    staged_capacity: DataFrame,
+    offset: int = DEFAULTS.hist_offset_days,
+    lags: tuple[int, int] = DEFAULTS.lags,
+) -> DataFrame:
+    """Capacity-as-of rows with a measure that reads a snapshot day that was never taken, one flag per measure.
+
+    Such a measure counts the missing day as no bookings. Last year's flags are false where last
+    year had no capacity, as there is no figure to spoil. Each taken day is sent to the days
+    that read it, so the flags come from the calendar and join the rows by snapshot day.
+    """
+    lw, l4w = lags
+    reads = {
+        "held": (0,),
+        "vlw": (0, lw),
+        "vl4w": (0, l4w),
+        "hist": (offset,),
+        "vfw_hist": (offset, offset - lw),
+        "vlw_hist": (offset, offset + lw),
+        "vl4w_hist": (offset, offset + l4w),
+    }
+    backs = sorted({b for days in reads.values() for b in days})
+    taken = snapshot_days.select("snapshot_dt", F.explode(F.array(*[F.lit(b) for b in backs])).alias("_back"))
+    taken = taken.groupBy(F.date_add("snapshot_dt", F.col("_back")).alias("snapshot_dt")).agg(F.collect_set("_back").alias("_taken"))
+    rows = prior_year_capacity(as_of, staged_capacity, offset).join(taken, "snapshot_dt", "left")
+    has_ly = F.col("capacity_ly").isNotNull()
+    flags = []
+    for name, days in reads.items():
+        whole = F.size(F.array_intersect("_taken", F.array(*[F.lit(d) for d in days]))) == len(days)
+        missing = ~F.coalesce(whole, F.lit(False))
+        flags.append((missing & has_ly if name.endswith("hist") else missing).alias(name))
+    out = rows.select(*PANEL_KEY, *flags)
+    return out.where(F.greatest(*reads))
+
+
 PANEL_COLUMNS = (
     *SCHEDULE_COLUMNS,
     "cbn_cd",

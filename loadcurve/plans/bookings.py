@@ -265,6 +265,38 @@ LEFT JOIN held h4 ON h4.snapshot_dt = CAST(k.snapshot_dt - INTERVAL 28 DAY AS DA
 )
 
 
+def weekly_booking_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New, cancelled and changed bookings behind each week's net pickup, per snapshot, leg and cabin."""
+    return bk.weekly_booking_flow(Tables(spark, base_dir).booking_legs)
+
+
+WEEKLY_BOOKING_FLOW_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM booking_legs WHERE leg_operating_airline_cd = 'ZX' AND bkg_cabin_cd IS NOT NULL
+), o AS (
+  SELECT snapshot_dt, leg_local_uplift_dt AS local_upl_dt, leg_operating_flt_no AS opg_flt_no,
+         leg_uplift_stn_cd AS upl_stn_cd, leg_discharge_stn_cd AS dsg_stn_cd, bkg_cabin_cd AS cbn_cd,
+         bkg_order_id, sum(pax_qty) AS pax
+  FROM r GROUP BY ALL
+), d AS (
+  SELECT DISTINCT snapshot_dt FROM booking_legs
+  WHERE CAST(snapshot_dt - INTERVAL 7 DAY AS DATE) IN (SELECT snapshot_dt FROM booking_legs)
+), b AS (SELECT * REPLACE (CAST(snapshot_dt + INTERVAL 7 DAY AS DATE) AS snapshot_dt) FROM o),
+j AS (
+  SELECT snapshot_dt, local_upl_dt, opg_flt_no, upl_stn_cd, dsg_stn_cd, cbn_cd, o.pax AS now, b.pax AS before
+  FROM o FULL JOIN b USING (snapshot_dt, local_upl_dt, opg_flt_no, upl_stn_cd, dsg_stn_cd, cbn_cd, bkg_order_id)
+)
+SELECT snapshot_dt, local_upl_dt, opg_flt_no, upl_stn_cd, dsg_stn_cd, cbn_cd,
+       CAST(coalesce(sum(before), 0) AS BIGINT) AS before_psjs,
+       CAST(coalesce(sum(now) FILTER (before IS NULL), 0) AS BIGINT) AS new_psjs,
+       CAST(coalesce(sum(before) FILTER (now IS NULL), 0) AS BIGINT) AS cancelled_psjs,
+       CAST(coalesce(sum(now - before), 0) AS BIGINT) AS changed_psjs,
+       CAST(coalesce(sum(now), 0) AS BIGINT) AS held_psjs
+FROM j JOIN d USING (snapshot_dt) WHERE local_upl_dt >= snapshot_dt
+GROUP BY ALL
+"""
+
+
 def late_row_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held groups whose passenger count changed because rows reached the warehouse late."""
     t = Tables(spark, base_dir)

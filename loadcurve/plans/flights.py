@@ -11,10 +11,15 @@ from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators import bookings as bk
 from loadcurve.operators import flights as fo
 from loadcurve.operators import flown as fl
+from loadcurve.operators import market as mk
+from loadcurve.operators import panel as pn
 from loadcurve.operators import schedule as sch
-from loadcurve.plans.bookings import BOOKING_PICKUP_SQL
-from loadcurve.plans.flown import LAST_YEAR_LOADS_SQL
-from loadcurve.plans.schedule import CAPACITY_AS_OF_SQL, staged_capacity, staged_schedule
+from loadcurve.plans.bookings import BOOKING_PICKUP_SQL, HELD_BOOKINGS_SQL
+from loadcurve.plans.flown import FLOWN_CAPACITY_STAGING_SQL, FLOWN_PAX_STAGING_SQL, LAST_YEAR_LOADS_SQL, short_haul_routes
+from loadcurve.plans.market import FARE_COMPARISON_EXTRACT_SQL, SEAT_AVAILABILITY_EXTRACT_SQL
+from loadcurve.plans.panel import PRIOR_YEAR_FORWARD_PICKUP_SQL
+from loadcurve.plans.schedule import CAPACITY_AS_OF_SQL, SCHEDULE_STAGING_SQL, staged_capacity, staged_schedule
+from loadcurve.sources.staging import stored
 from loadcurve.sources.tables import Tables
 
 
@@ -181,8 +186,11 @@ def flight_lookup(spark: SparkSession, base_dir: str, flight_no: int | None = No
 def flight_booking_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per flight and DTD, held, four-week pickup and capacity of cabins C and M, and total held."""
     t = Tables(spark, base_dir)
-    rows = all_capacity(t).where(F.col("cbn_cd").isin(*DEFAULTS.cabins))
-    held = bk.held_bookings(t.booking_legs, t.booking_scores)
+    return _booking_curve(t, all_capacity(t), bk.held_bookings(t.booking_legs, t.booking_scores))
+
+
+def _booking_curve(t: Tables, capacity: DataFrame, held: DataFrame) -> DataFrame:
+    rows = capacity.where(F.col("cbn_cd").isin(*DEFAULTS.cabins))
     pu = bk.booking_pickup(held, t.booking_legs).withColumnRenamed("local_upl_dt", "local_dep_dt")
     j = rows.join(
         pu.select("snapshot_dt", "local_dep_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd",
@@ -217,3 +225,106 @@ SELECT opg_flt_no, local_dep_dt, dtd, held_c, held_m, pickup_4w_c, pickup_4w_m,
 FROM g
 """
 )
+
+
+def full_booking_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each flight's story by days to departure: bookings, capacity, last year, fares, seats for sale and what flew."""
+    t = Tables(spark, base_dir)
+    cap = staged_capacity(t)
+    legs = sch.scheduled_capacity(staged_schedule(t), cap)
+    legs = stored(legs.select(*sch.CAPACITY_AS_OF_COLUMNS, "local_flt_dt", "gmt_flt_dt").distinct(), "dated-capacity")
+    as_of = legs.select(*sch.CAPACITY_AS_OF_COLUMNS).distinct()
+    held = stored(bk.held_bookings(t.booking_legs, t.booking_scores), "held")
+    flown = stored(fl.flown_pax(t.coupons, t.ticket_docs), "flown")
+    route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
+    return fo.full_booking_curve(
+        _booking_curve(t, fo.with_dtd(as_of), held),
+        legs,
+        pn.prior_year_forward_pickup(as_of, held, cap),
+        fl.flown_capacity(t.operated_legs),
+        fl.own_flown_pax(flown),
+        fl.last_year_loads(flown),
+        mk.fare_comparison(mk.own_min_fare(route_fares), mk.competitor_min_fare(route_fares)),
+        mk.seat_availability(t.seat_inventory),
+    )
+
+
+def _by_cabin(values: str) -> str:
+    return ", ".join(
+        f"CAST(sum({v}) FILTER (cbn_cd = '{c}') AS BIGINT) AS {v}_{c.lower()}" for v in values.split() for c in DEFAULTS.cabins
+    )
+
+
+FULL_BOOKING_CURVE_SQL = (
+    "WITH b AS (" + FLIGHT_BOOKING_CURVE_SQL + "), a AS (" + CAPACITY_AS_OF_SQL + "), s AS (" + SCHEDULE_STAGING_SQL
+    + "), v AS (" + PRIOR_YEAR_FORWARD_PICKUP_SQL + "), fc AS (" + FLOWN_CAPACITY_STAGING_SQL + "), fp AS ("
+    + FLOWN_PAX_STAGING_SQL + "), ly AS (" + LAST_YEAR_LOADS_SQL + "), fares AS (" + FARE_COMPARISON_EXTRACT_SQL
+    + "), seats AS (" + SEAT_AVAILABILITY_EXTRACT_SQL + """), dates AS (
+  SELECT DISTINCT snapshot_dt, local_dep_dt, opg_flt_no, upl_stn_cd, dsg_stn_cd, local_flt_dt, gmt_flt_dt FROM s
+), x AS (
+  SELECT a.opg_flt_no, a.local_dep_dt, CAST(a.local_dep_dt - a.snapshot_dt AS INTEGER) AS dtd, a.cbn_cd, dates.local_flt_dt,
+    (SELECT max(held_bus_psjs_vfw_hist) FROM v WHERE v.snapshot_dt = a.snapshot_dt AND v.local_dep_dt = a.local_dep_dt
+       AND v.opg_flt_no = a.opg_flt_no AND v.upl_stn_cd = a.upl_stn_cd AND v.dsg_stn_cd = a.dsg_stn_cd
+       AND v.cbn_cd = a.cbn_cd) AS bus_vfw_hist,
+    fc.capacity AS flown_capacity, fp.pax AS flown_pax, ly.psjs_ly
+  FROM a JOIN dates USING (snapshot_dt, local_dep_dt, opg_flt_no, upl_stn_cd, dsg_stn_cd)
+  LEFT JOIN fc ON fc.gmt_flt_dt = dates.gmt_flt_dt AND fc.opg_flt_no = a.opg_flt_no AND fc.upl_stn_cd = a.upl_stn_cd
+    AND fc.dsg_stn_cd = a.dsg_stn_cd AND fc.cbn_cd = a.cbn_cd
+  LEFT JOIN fp ON fp.opg_aln_cd = 'ZX' AND fp.local_upl_dt = dates.local_flt_dt AND fp.opg_flt_no = a.opg_flt_no
+    AND fp.upl_stn_cd = a.upl_stn_cd AND fp.dsg_stn_cd = a.dsg_stn_cd AND fp.cbn_cd = a.cbn_cd
+  LEFT JOIN ly ON ly.local_upl_dt = dates.local_flt_dt AND ly.opg_flt_no = a.opg_flt_no AND ly.upl_stn_cd = a.upl_stn_cd
+    AND ly.dsg_stn_cd = a.dsg_stn_cd AND ly.cbn_cd = a.cbn_cd
+  WHERE a.cbn_cd IN ('C', 'M')
+), g AS (
+  SELECT opg_flt_no, local_dep_dt, dtd, """ + _by_cabin("bus_vfw_hist flown_capacity flown_pax psjs_ly") + """
+  FROM x GROUP BY ALL
+), p AS (
+  SELECT opg_flt_no, CAST(sched_dep_tm AS DATE) AS local_dep_dt, dtd, min(min_own_price) AS min_own_price,
+         min(min_comp_price) AS min_comp_price
+  FROM fares GROUP BY ALL
+), q AS (
+  SELECT x.opg_flt_no, x.local_dep_dt, x.dtd, min(seats_avl) AS seats_avl
+  FROM x JOIN seats USING (opg_flt_no, local_flt_dt, dtd) GROUP BY ALL
+)
+SELECT * FROM b LEFT JOIN g USING (opg_flt_no, local_dep_dt, dtd) LEFT JOIN p USING (opg_flt_no, local_dep_dt, dtd)
+LEFT JOIN q USING (opg_flt_no, local_dep_dt, dtd)
+"""
+)
+
+
+def pickup_forecast_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast of each test flight and DTD by its bookings plus the usual remaining pickup of its route."""
+    t = Tables(spark, base_dir)
+    eligible = chronological_split(spark, base_dir).where("eligible")
+    return fl.pickup_forecast_baseline(
+        bk.held_bookings(t.booking_legs, t.booking_scores),
+        fl.flown_pax(t.coupons, t.ticket_docs),
+        bk.snapshot_days(t.booking_legs),
+        short_haul_routes(t),
+        eligible.select(F.col("local_flt_dt").alias("local_upl_dt"), "split"),
+    )
+
+
+PICKUP_FORECAST_BASELINE_SQL = (
+    "WITH h AS (" + HELD_BOOKINGS_SQL + "), p AS (" + FLOWN_PAX_STAGING_SQL + "), s AS (" + CHRONOLOGICAL_SPLIT_SQL + """),
+legs AS (
+  SELECT DISTINCT local_upl_dt, opg_flt_no, upl_stn_cd, dsg_stn_cd, split
+  FROM p JOIN s ON s.local_flt_dt = p.local_upl_dt AND s.eligible
+  WHERE opg_aln_cd = 'ZX' AND cbn_cd IN ('C', 'M') AND EXISTS (SELECT 1 FROM station_pairs r
+    WHERE r.dep_stn_cd = p.upl_stn_cd AND r.arr_stn_cd = p.dsg_stn_cd AND r.haul_cd = 'S')
+), x AS (
+  SELECT l.*, c.cbn_cd, CAST(d.dtd AS INTEGER) AS dtd, coalesce(h.psjs, 0) AS held, coalesce(p.pax, 0) AS flown
+  FROM legs l CROSS JOIN (VALUES ('C'), ('M')) c(cbn_cd) CROSS JOIN (SELECT unnest(range(7, 43, 7)) AS dtd) d
+  LEFT JOIN h ON h.snapshot_dt = l.local_upl_dt - CAST(d.dtd AS INTEGER) AND h.local_upl_dt = l.local_upl_dt
+    AND h.opg_flt_no = l.opg_flt_no AND h.upl_stn_cd = l.upl_stn_cd AND h.dsg_stn_cd = l.dsg_stn_cd AND h.cbn_cd = c.cbn_cd
+  LEFT JOIN p ON p.opg_aln_cd = 'ZX' AND p.local_upl_dt = l.local_upl_dt AND p.opg_flt_no = l.opg_flt_no
+    AND p.upl_stn_cd = l.upl_stn_cd AND p.dsg_stn_cd = l.dsg_stn_cd AND p.cbn_cd = c.cbn_cd
+  WHERE l.local_upl_dt - CAST(d.dtd AS INTEGER) IN (SELECT snapshot_dt FROM booking_legs)
+), u AS (
+  SELECT upl_stn_cd, dsg_stn_cd, cbn_cd, dtd, avg(flown - held) AS usual FROM x WHERE split = 'train' GROUP BY ALL
+)
+SELECT opg_flt_no, local_upl_dt, dtd, CAST(sum(held) AS BIGINT) AS held,
+       CASE WHEN count(usual) = count(*) THEN sum(held + usual) END AS forecast, CAST(sum(flown) AS BIGINT) AS flown
+FROM x LEFT JOIN u USING (upl_stn_cd, dsg_stn_cd, cbn_cd, dtd) WHERE split = 'test' GROUP BY opg_flt_no, local_upl_dt, dtd
+"""
+)

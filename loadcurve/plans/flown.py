@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators import bookings as bk
 from loadcurve.operators import flown as fl
 from loadcurve.plans.bookings import HELD_BOOKINGS_SQL
@@ -207,3 +209,41 @@ WHERE h.local_upl_dt - h.snapshot_dt BETWEEN 0 AND 42
 GROUP BY ALL
 """
 )
+
+
+def short_haul_routes(t: Tables) -> DataFrame:
+    """Station pairs of short-haul routes."""
+    return t.station_pairs.where(F.col("haul_cd") == DEFAULTS.short_haul).select(
+        F.col("dep_stn_cd").alias("upl_stn_cd"), F.col("arr_stn_cd").alias("dsg_stn_cd")
+    )
+
+
+def route_month_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passengers, revenue, seats and seat factor per short-haul route and month, beside the year before."""
+    t = Tables(spark, base_dir)
+    flown = fl.flown_pax(t.coupons, t.ticket_docs)
+    return fl.route_month_results(fl.flown_capacity(t.operated_legs), flown, short_haul_routes(t))
+
+
+ROUTE_MONTH_RESULTS_SQL = (
+    "WITH p AS (" + FLOWN_PAX_STAGING_SQL + "), c AS (" + FLOWN_CAPACITY_STAGING_SQL + """),
+r AS (SELECT dep_stn_cd AS upl_stn_cd, arr_stn_cd AS dsg_stn_cd FROM station_pairs WHERE haul_cd = 'S'),
+pm AS (
+  SELECT upl_stn_cd, dsg_stn_cd, CAST(date_trunc('month', local_upl_dt) AS DATE) AS month, sum(pax) AS flown_pax,
+         sum(net_yq_rev) AS net_yq_rev
+  FROM p SEMI JOIN r USING (upl_stn_cd, dsg_stn_cd) WHERE opg_aln_cd = 'ZX' AND cbn_cd IN ('C', 'M') GROUP BY ALL
+), cm AS (
+  SELECT upl_stn_cd, dsg_stn_cd, CAST(date_trunc('month', gmt_flt_dt) AS DATE) AS month, sum(capacity) AS seats,
+         count(DISTINCT (opg_flt_no, gmt_flt_dt)) AS n_flights
+  FROM c SEMI JOIN r USING (upl_stn_cd, dsg_stn_cd) GROUP BY ALL
+), m AS (
+  SELECT upl_stn_cd, dsg_stn_cd, month, coalesce(n_flights, 0) AS n_flights, CAST(coalesce(seats, 0) AS BIGINT) AS seats,
+         CAST(coalesce(flown_pax, 0) AS BIGINT) AS flown_pax, net_yq_rev
+  FROM pm FULL JOIN cm USING (upl_stn_cd, dsg_stn_cd, month)
+)
+SELECT m.*, m.flown_pax / nullif(m.seats, 0) AS seat_factor, y.seats AS seats_ly, y.flown_pax AS flown_pax_ly,
+       y.net_yq_rev AS net_yq_rev_ly
+FROM m LEFT JOIN m y ON y.upl_stn_cd = m.upl_stn_cd AND y.dsg_stn_cd = m.dsg_stn_cd
+  AND y.month = CAST(m.month - INTERVAL 1 YEAR AS DATE)
+"""
+)

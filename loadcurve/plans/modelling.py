@@ -169,6 +169,32 @@ def forecast_backtest(spark: SparkSession, base_dir: str, kind: str = "ridge",
     return spark.createDataFrame(rows, "horizon int, n_train bigint, n_test bigint, rmse double, mae double, r2 double")
 
 
+def walk_forward_validation(spark: SparkSession, base_dir: str, kind: str = "ridge") -> DataFrame:
+    """Error of each month's flights under a model fitted on all earlier flights, to see whether accuracy drifts.
+
+    The earliest month only trains. Errors are of whole passengers; ``bias`` is the mean raw error,
+    above 0 where the forecast is too high.
+    """
+    ts = build_training_sets(Tables(spark, base_dir))
+    vectors = stored(ts.vectors.withColumn("month", F.trunc("local_dep_dt", "month")), "monthly-vectors")
+    # One row per calendar month.
+    months = sorted(r[0] for r in vectors.select("month").distinct().collect())
+    rows = []
+    for month in months[1:]:
+        seen = vectors.where(F.col("month") <= F.lit(month)).withColumn(
+            "split", F.when(F.col("month") < F.lit(month), "train").otherwise("test")
+        )
+        scored = fit_model(TrainingSets(seen, ts.layout, ts.bounds), kind).transform(seen)
+        error = whole_passengers("prediction") - whole_passengers("label")
+        test = F.col("split") == "test"
+        rows.append((month, *scored.agg(
+            F.count_if(~test), F.count_if(test),
+            F.sqrt(F.avg(F.when(test, error * error))), F.avg(F.when(test, F.abs(error))),
+            F.avg(F.when(test, F.col("prediction") - F.col("label"))),
+        ).first()))
+    return spark.createDataFrame(rows, "month date, n_train bigint, n_test bigint, rmse double, mae double, bias double")
+
+
 def learning_curve(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     """Train and validation MAE after each epoch of the network (test flights as validation)."""
     ts = build_training_sets(Tables(spark, base_dir))

@@ -151,6 +151,31 @@ PRIOR_YEAR_FORWARD_PICKUP_SQL = _prior_year_sql(
 )
 
 
+def missing_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Panel rows whose bookings or pickups rest on a snapshot day that was never taken."""
+    t = Tables(spark, base_dir)
+    cap = staged_capacity(t)
+    return pn.missing_snapshot_rows(sch.capacity_as_of(staged_schedule(t), cap), bk.snapshot_days(t.booking_legs), cap)
+
+
+def _not_taken(*days_back: int) -> str:
+    """SQL that is true when one of the days so many days before the snapshot has no booking row."""
+    return " OR ".join(f"CAST(snapshot_dt - INTERVAL {d} DAY AS DATE) NOT IN (SELECT snapshot_dt FROM d)" for d in days_back)
+
+
+MISSING_SNAPSHOT_ROWS_SQL = (
+    "WITH y AS (" + PRIOR_YEAR_HELD_SQL + f"""), d AS (SELECT DISTINCT snapshot_dt FROM booking_legs), f AS (
+  SELECT snapshot_dt, local_dep_dt, opg_flt_no, upl_stn_cd, dsg_stn_cd, cbn_cd,
+         {_not_taken(0)} AS held, {_not_taken(0, 7)} AS vlw, {_not_taken(0, 28)} AS vl4w,
+         capacity_ly IS NOT NULL AND ({_not_taken(365)}) AS hist, capacity_ly IS NOT NULL AND ({_not_taken(365, 358)}) AS vfw_hist,
+         capacity_ly IS NOT NULL AND ({_not_taken(365, 372)}) AS vlw_hist, capacity_ly IS NOT NULL AND ({_not_taken(365, 393)}) AS vl4w_hist
+  FROM y
+)
+SELECT * FROM f WHERE held OR vlw OR vl4w OR hist OR vfw_hist OR vlw_hist OR vl4w_hist
+"""
+)
+
+
 @dataclass
 class CleanPanel:
     """A cleaned, thinned panel (materialised) and the DTD grid it holds."""

@@ -48,8 +48,8 @@ def sized_settings(total_bytes: int, parallelism: int, target: int = TARGET_PART
     """Shuffle and split sizes for jobs reading ``total_bytes`` of tables.
 
     Shuffles start with one partition per ``target`` bytes of input (at least
-    the cluster's parallelism), so no partition outgrows an executor's memory
-    share at any scale; adaptive execution then coalesces partitions that
+    the cluster's parallelism and at most ``MAX_SHUFFLE_PARTITIONS``, which 50 TB
+    of input reach; beyond that partitions grow); adaptive execution then coalesces partitions that
     turn out small and splits skewed ones toward the same target.
     """
     parts = max(parallelism, min(MAX_SHUFFLE_PARTITIONS, -(-total_bytes // target)))

@@ -90,6 +90,14 @@ def test_mlp_non_negative_and_better_than_mean(data):
     assert len(m.history) == 60 and m.history[0][0] == 1
 
 
+def test_network_trains_in_several_shards(data):
+    """Averaged shards still learn, and every row is trained on in one of them."""
+    df, _, y = data
+    m = fit_mlp(df, WIDTH, epochs=60, seed=3, shards=5, epochs_per_round=10)
+    assert np.mean((_pred(m, df)[:45] - y[:45]) ** 2) < np.var(y[:45])
+    assert [h[0] for h in m.history] == list(range(1, 61)) and m.params["shards"] == 5
+
+
 def test_order_and_partitioning_do_not_change_predictions(data):
     df, _, _ = data
     shuffled = df.orderBy(F.rand(11)).repartition(5)

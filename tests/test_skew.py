@@ -1,54 +1,55 @@
-"""Salted joins and copy expansion give exactly the rows of the plain operations.
+"""Hot orders and large groups of copies are spread over tasks without losing a row.
 
-The rows are made up for the tests: one key holds most of the rows, as a busy
-order, ticket or flight would.
+The rows are made up for the tests.
 """
 
 from __future__ import annotations
 
-import pytest
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from loadcurve.operators.skew import expand_copies, hot_keys, salted_join
+from loadcurve.operators import bookings as bk
+from loadcurve.operators.skew import expand_copies
+from test_cases import BOOKING_SCHEMA, booking
 
 
 def _differs(a, b) -> int:
     return a.exceptAll(b).count() + b.exceptAll(a).count()
 
 
-def _large(spark):
-    hot = spark.range(5000).select(F.lit(7).cast("long").alias("k"), F.col("id").alias("v"))
-    cold = spark.range(300).select((F.col("id") % 50).alias("k"), (F.col("id") + 10_000).alias("v"))
-    nulls = spark.range(3).select(F.lit(None).cast("long").alias("k"), F.col("id").alias("v"))
-    return hot.unionByName(cold).unionByName(nulls)
-
-
-def test_hot_key_is_found_and_split(spark):
-    large = _large(spark)
-    hot = hot_keys(large, ["k"], rows_per_task=1000, fraction=1.0)
-    rows = hot.collect()
-    # 5000 hot rows plus 6 cold rows of key 7, at most 1000 per task.
-    assert [(r["k"], r["_salts"]) for r in rows] == [(7, 6)]
-
-
-def test_salted_join_equals_plain_join(spark):
-    large = _large(spark)
-    small = spark.createDataFrame([(7, "hot"), (1, "one"), (2, "two"), (99, "unused")], "k long, name string")
-    hot = hot_keys(large, ["k"], rows_per_task=1000, fraction=1.0)
-    for how in ("left", "inner"):
-        got = salted_join(large, small, ["k"], how, ["v"], hot)
-        want = large.join(small, ["k"], how)
-        assert got.count() == want.count()
-        assert _differs(got.select(*want.columns), want) == 0
-
-
-def test_salted_join_without_hot_keys_is_the_plain_join(spark):
-    large = _large(spark)
-    small = spark.createDataFrame([(7, "hot")], "k long, name string")
-    hot = hot_keys(large, ["k"], rows_per_task=10**9)
-    assert hot is None
-    got = salted_join(large, small, ["k"], "left", ["v"], hot)
-    assert _differs(got, large.join(small, ["k"], "left")) == 0
+def test_hot_order_is_split_in_the_score_join(spark):
+    """One order with most of the rows is joined to its score in several tasks, and no row is lost."""
+    days = spark.range(3000).select(F.date_add(F.lit(dt.date(2010, 1, 1)), F.col("id").cast("int")).alias("snapshot_dt"), "id")
+    order = F.when(F.col("id") < 2800, F.lit(7)).otherwise(F.col("id"))
+    null = F.lit(None).cast("decimal(18,2)")
+    rows = days.select(
+        "snapshot_dt", order.cast("long").alias("bkg_order_id"), F.lit(dt.date(2020, 1, 1)).alias("leg_local_uplift_dt"),
+        F.lit("ZX").alias("leg_operating_airline_cd"), F.lit(601).alias("leg_operating_flt_no"),
+        F.lit("XHA").alias("leg_uplift_stn_cd"), F.lit("QKE").alias("leg_discharge_stn_cd"), F.lit("M").alias("bkg_cabin_cd"),
+        F.lit(1).alias("pax_qty"), *[null.alias(c) for c in ("rev_gross_vlu", "rev_spc_vlu", "rev_commission_vlu", "yq_tax_vlu")],
+        F.lit(dt.datetime(2020, 1, 1)).alias("load_ts"),
+    )
+    scores = spark.createDataFrame([(7, 0.9), (2900, 0.1)], "bkg_order_id bigint, bus_leis_score double")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        held = bk.held_bookings(rows.unionByName(rows), scores)
+        assert held.agg(F.sum("bus_psjs"), F.sum("leis_psjs")).first()[:] == (2800, 200)
+        held.collect()
+        plan = held._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def test_expand_copies_numbers_every_copy(spark):
@@ -62,11 +63,6 @@ def test_expand_copies_numbers_every_copy(spark):
 
 
 def test_validation_with_a_hot_copy_group(spark):
-    from loadcurve.operators import bookings as bk
-    from test_cases import BOOKING_SCHEMA, booking
-
-    import datetime as dt
-
     d = dt.date
     # Made-up rows: one booking row repeated 40 times, a second row, and a partner row.
     rows = [booking(d(2019, 5, 1), 1, d(2019, 6, 1), 2)] * 40 + [booking(d(2019, 5, 1), 2, d(2019, 6, 1), 1),
@@ -78,30 +74,3 @@ def test_validation_with_a_hot_copy_group(spark):
     out = bk.expand_validated(bk.validate_booking_rows(b, sched), chunk=7)
     got = sorted((r["bkg_order_id"], r["reason"] or "") for r in out.select("bkg_order_id", "reason").collect())
     assert got == sorted([(1, "")] + [(1, "repeat")] * 39 + [(2, ""), (3, "partner")])
-
-
-@pytest.fixture
-def low_threshold(monkeypatch):
-    """Every key with more than 50 rows counts as hot; every row is sampled."""
-    from loadcurve.operators import skew
-
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-
-
-@pytest.mark.parametrize(
-    "module,name",
-    [("bookings", "held_bookings"), ("bookings", "booking_legs_validation"), ("flown", "flown_pax_staging")],
-)
-def test_salted_paths_match_sql(spark, sf001, low_threshold, module, name):
-    import importlib
-
-    from loadcurve.operators import skew
-    from loadcurve.sources.tables import Tables
-    from oracle import assert_same, duck
-
-    t = Tables(spark, sf001)
-    hot = skew.hot_keys(t.booking_legs, ["bkg_order_id"])
-    assert hot is not None and hot.count() > 10
-    m = importlib.import_module(f"loadcurve.plans.{module}")
-    assert assert_same(getattr(m, name)(spark, sf001), duck(sf001), getattr(m, name.upper() + "_SQL")) > 0
