@@ -319,25 +319,20 @@ SELECT * FROM g WHERE psjs_on_time <> psjs_final
 """
 
 
-def booking_legs_validation(
-    spark: SparkSession, base_dir: str, clean_path: str | None = None, quarantine_path: str | None = None
-) -> DataFrame:
+def booking_legs_validation(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Validate booking rows: passing rows go to a clean table, failing ones to a quarantine table.
 
     Returns one row per input row with its key columns and the reason it
-    failed (null when it passed). The two tables are written under the
-    shared folder unless paths are given.
+    failed (null when it passed). Both tables are written in one pass, to ``table=clean`` and
+    ``table=quarantine`` under ``path`` (default: a new folder under the shared folder).
     """
     t = Tables(spark, base_dir)
     distinct = stored(bk.validate_booking_rows(t.booking_legs, t.schedule_versions), "validated-bookings")
     checked = bk.expand_validated(distinct)
-    if clean_path is None or quarantine_path is None:
-        base = fresh_dir(spark, "booking_validation")
-        clean_path = clean_path or f"{base}/clean"
-        quarantine_path = quarantine_path or f"{base}/quarantine"
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    return checked.select("snapshot_dt", "bkg_order_id", "leg_local_uplift_dt", "leg_operating_flt_no", "reason")
+    checked = checked.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    path = path or fresh_dir(spark, "booking_validation")
+    checked.write.mode("overwrite").partitionBy("table").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("snapshot_dt", "bkg_order_id", "leg_local_uplift_dt", "leg_operating_flt_no", "reason")
 
 
 BOOKING_LEGS_VALIDATION_SQL = """

@@ -14,7 +14,7 @@ from loadcurve.models.mlp import fit_mlp
 from loadcurve.models.store import check_layout, load_model, save_model
 from loadcurve.operators import flown as fl
 from loadcurve.operators.features import check_levels
-from loadcurve.plans.panel import TrainingSets, build_clean_panel, build_forecast_vectors, build_training_sets
+from loadcurve.plans.panel import TrainingSets, build_clean_panel, build_forecast_vectors, build_training_sets, flown_pax_once
 from loadcurve.sources.staging import stored
 from loadcurve.sources.vectors import write_forecast_manifest
 from loadcurve.sources.tables import Tables, fresh_dir
@@ -310,7 +310,7 @@ def forecast_vs_actual(spark: SparkSession, base_dir: str, kind: str = "ridge",
     lo, hi = ts.bounds["test"]
     period = vec.where(F.col("local_dep_dt").between(F.lit(lo), F.lit(hi)))
     pred = model.transform(period)
-    actual = fl.flight_label(fl.flown_pax(t.coupons, t.ticket_docs)).withColumnRenamed("label", "actual")
+    actual = fl.flight_label(flown_pax_once(t)).withColumnRenamed("label", "actual")
     both = pred.join(actual, ["opg_flt_no", "local_dep_dt"], "left")
     pax = whole_passengers("prediction")
     act = F.col("actual").cast("long")

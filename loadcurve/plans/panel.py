@@ -31,6 +31,11 @@ def _held(t: Tables, snapshot_days=None) -> DataFrame:
     return bk.held_bookings(legs, t.booking_scores)
 
 
+def flown_pax_once(t: Tables) -> DataFrame:
+    """Flown passengers per leg and cabin, counted from the coupons once for each ``t``."""
+    return t.kept("flown-pax", lambda: fl.flown_pax(t.coupons, t.ticket_docs))
+
+
 def build_snapshot_panel(
     t: Tables,
     forecast: bool = False,
@@ -68,7 +73,7 @@ def build_snapshot_panel(
         rows = base()
     if forecast:
         return pn.attach_flown(rows, None, None)
-    return pn.attach_flown(rows, fl.flown_capacity(t.operated_legs), fl.flown_pax(t.coupons, t.ticket_docs))
+    return pn.attach_flown(rows, fl.flown_capacity(t.operated_legs), flown_pax_once(t))
 
 
 def snapshot_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,7 +201,7 @@ def build_clean_panel(
     route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
     fares = mk.fare_comparison(mk.own_min_fare(route_fares), mk.competitor_min_fare(route_fares))
     avail = mk.seat_availability(t.seat_inventory)
-    ly = fl.last_year_loads(fl.flown_pax(t.coupons, t.ticket_docs))
+    ly = fl.last_year_loads(flown_pax_once(t))
     return clean_panel_parts(panel, ly, t.route_groups, fares, avail, forecast, every, drop_incomplete)
 
 

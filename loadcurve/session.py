@@ -23,8 +23,6 @@ RECOMMENDED = {
 # and aggregate in an executor's memory share without spilling, large enough
 # to keep per-task overhead low.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-# Upper bound on shuffle partitions; adaptive execution coalesces small ones.
-MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def _explicitly_set(spark: SparkSession, key: str) -> bool:
@@ -48,11 +46,11 @@ def sized_settings(total_bytes: int, parallelism: int, target: int = TARGET_PART
     """Shuffle and split sizes for jobs reading ``total_bytes`` of tables.
 
     Shuffles start with one partition per ``target`` bytes of input (at least
-    the cluster's parallelism and at most ``MAX_SHUFFLE_PARTITIONS``, which 50 TB
-    of input reach; beyond that partitions grow); adaptive execution then coalesces partitions that
-    turn out small and splits skewed ones toward the same target.
+    the cluster's parallelism), so a partition holds the same at any size of input; adaptive
+    execution then coalesces partitions that turn out small and splits skewed ones toward the
+    same target.
     """
-    parts = max(parallelism, min(MAX_SHUFFLE_PARTITIONS, -(-total_bytes // target)))
+    parts = max(parallelism, -(-total_bytes // target))
     return {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),

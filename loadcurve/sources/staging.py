@@ -8,20 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from loadcurve.sources.tables import fresh_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to a new folder under the shared folder and read it back.
-
-    This cuts the lineage like ``checkpoint()``, and later plans also see the
-    files' sizes (a checkpoint carries none), so adaptive execution can pick
-    join strategies from them. The files sit on shared storage, so a lost
-    executor costs nothing.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from loadcurve.sources.tables import stored
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame | None:

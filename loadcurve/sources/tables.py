@@ -60,10 +60,7 @@ class Tables:
         panel base in training and in forecast mode).
         """
         if name not in self._kept:
-            df = make()
-            path = fresh_dir(self.spark, name)
-            df.write.parquet(path)
-            self._kept[name] = self.spark.read.parquet(path)
+            self._kept[name] = stored(make(), name)
         return self._kept[name]
 
     def replaced(self, **frames: DataFrame) -> "Tables":
@@ -101,3 +98,20 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/loadcurve/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, and later plans also see the
+    files' sizes (a checkpoint carries none), so adaptive execution can pick
+    join strategies from them. The files sit on shared storage, so a lost
+    executor costs nothing. They are removed when the application ends:
+    results that are to last longer are written by their own jobs.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.parquet(path)

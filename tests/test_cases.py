@@ -241,13 +241,12 @@ def test_snapshot_calendar_and_backfill(spark):
 
 
 def test_partition_sizing_grows_with_input():
-    from loadcurve.session import MAX_SHUFFLE_PARTITIONS, sized_settings
+    from loadcurve.session import sized_settings
 
     gib = 1024 ** 3
     assert sized_settings(10 * 1024 ** 2, 8)["spark.sql.shuffle.partitions"] == "8"
     assert sized_settings(100 * gib, 8)["spark.sql.shuffle.partitions"] == "400"
-    # 100 TiB at 256 MiB per partition would be 409,600 partitions; the cap applies.
-    assert sized_settings(100 * 1024 * gib, 8000)["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+    assert sized_settings(100 * 1024 * gib, 8000)["spark.sql.shuffle.partitions"] == "409600"
 
 
 def test_a_missing_or_middling_score_is_leisure(spark):
@@ -259,3 +258,42 @@ def test_a_missing_or_middling_score_is_leisure(spark):
     scores = spark.createDataFrame([(1, 0.9), (2, 0.5), (3, 0.99)], "bkg_order_id bigint, bus_leis_score double")
     flags = sorted((r["bkg_order_id"], r["is_bus"]) for r in score_batch(batch, scores, 0.5).collect())
     assert flags == [(1, True), (2, False), (9, False)]
+
+
+def panel_base_rows(spark, flights):
+    """Panel rows without flown values for the given (GMT date, flight number, cabin); all else is empty."""
+    given = spark.createDataFrame(flights, "gmt_flt_dt date, opg_flt_no int, cbn_cd string")
+    leg = {"upl_stn_cd": F.lit("XHA"), "dsg_stn_cd": F.lit("QKE")}
+    flown = ("flown_capacity", "op_flown_pax", "flown_pax")
+    others = [c for c in pn.PANEL_COLUMNS if c not in (*given.columns, *flown)]
+    return given.select("*", *[leg.get(c, F.lit(None).cast("int")).alias(c) for c in others])
+
+
+def test_flown_values_join_on_leg_and_cabin(spark):
+    day, next_day = D(2019, 6, 1), D(2019, 6, 2)
+    base = panel_base_rows(spark, [(day, 601, "C"), (day, 601, "M"), (next_day, 601, "M"), (day, 602, "M")])
+    cap_schema = "gmt_flt_dt date, opg_flt_no int, upl_stn_cd string, dsg_stn_cd string, cbn_cd string, capacity int, op_flown_pax int"
+    # Flight 602 was cancelled: it has no operated leg.
+    seats = [(day, 601, "XHA", "QKE", "C", 12, 7), (day, 601, "XHA", "QKE", "M", 150, 121), (next_day, 601, "XHA", "QKE", "M", 144, 90)]
+    pax_schema = "local_upl_dt date, opg_aln_cd string, opg_flt_no int, upl_stn_cd string, dsg_stn_cd string, cbn_cd string, pax bigint"
+    # A partner's flight of the same number, and one the other way, don't count.
+    pax = [
+        (day, "ZX", 601, "XHA", "QKE", "M", 120), (day, "Q5", 601, "XHA", "QKE", "C", 99),
+        (day, "ZX", 601, "QKE", "XHA", "C", 98), (day, "ZX", 602, "XHA", "QKE", "M", 50),
+    ]
+    out = pn.attach_flown(base, spark.createDataFrame(seats, cap_schema), spark.createDataFrame(pax, pax_schema))
+    got = {(r["gmt_flt_dt"], r["opg_flt_no"], r["cbn_cd"]): (r["flown_capacity"], r["op_flown_pax"], r["flown_pax"]) for r in out.collect()}
+    assert got == {(day, 601, "C"): (12, 7, None), (day, 601, "M"): (150, 121, 120), (next_day, 601, "M"): (144, 90, None)}
+    assert {tuple(r) for r in pn.attach_flown(base, None, None).select("flown_capacity", "op_flown_pax", "flown_pax").collect()} == {(None,) * 3}
+
+
+def test_partition_files_of_validated_rows_add_up(spark, sf001, tmp_path):
+    from loadcurve.plans.bookings import booking_legs_validation
+
+    out = booking_legs_validation(spark, sf001, str(tmp_path / "v"))
+    clean = spark.read.parquet(str(tmp_path / "v" / "table=clean"))
+    held_back = spark.read.parquet(str(tmp_path / "v" / "table=quarantine"))
+    assert clean.where("reason IS NOT NULL").isEmpty() and held_back.where("reason IS NULL").isEmpty()
+    assert clean.count() == out.where("reason IS NULL").count() > 0
+    assert held_back.count() == out.where("reason IS NOT NULL").count() > 0
+    assert out.count() == spark.read.parquet(f"{sf001}/booking_legs.parquet").count()
