@@ -1,8 +1,9 @@
 """Corpus jobs over a folder of tables: ``(spark, folder) -> DataFrame``.
 
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` marks some documents
-with ``quality`` and ``toxic`` (0 or 1); ``pages`` has ``page_id`` and ``url``. A third of
-all documents, by a hash of their id, is never learned from.
+with ``quality`` and ``toxic`` (0 or 1); ``pages`` has ``page_id`` and ``url``. The jobs
+that predict languages, toxicity and quality never learn from a third of all documents,
+chosen by a hash of their id.
 """
 
 from __future__ import annotations

@@ -69,7 +69,8 @@ def features(text: bytes, lexicon: frozenset[str]) -> list[float]:
     near = 0
     persons = np.array([i for i, w in enumerate(words) if w in SECOND_PERSON]) if hits else ()
     if len(persons):
-        near = int((np.abs(persons[:, None] - np.array(hits[:1000])).min(axis=0) <= NEAR).sum())
+        # A person within reach: more of them stand before the end of the reach than before its start.
+        near = int((np.searchsorted(persons, np.array(hits) + NEAR, "right") > np.searchsorted(persons, np.array(hits) - NEAR)).sum())
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     n, size = max(1, len(words)), max(1, len(text))
     return [

@@ -202,6 +202,9 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark):
     named = lambda t: dict(zip(toxicity.NAMES, toxicity.features(t.encode(), words), strict=True))
     assert named("You are a Grobnik!")["near_person"] == 1 and named("gr0bn1k")["disguised"] == 1 and named("grooobnik")["disguised"] == 1
     assert named("") == dict.fromkeys(toxicity.NAMES, 0.0)
+    # Every hit of a long text counts: here a person stands near the last two only.
+    far = " ".join([lexicon[0]] * 2000 + ["filler"] * 3 + ["you"])
+    assert (named(far)["near_person"], named(far)["hits"]) == (2.0, 2000.0)
     table = toxicity.with_features(docs, lexicon, ["id", "label"])
     model = toxicity.fit_toxicity(table)
     scored = model.scored(table)
