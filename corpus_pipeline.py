@@ -19,6 +19,8 @@ from loadcurve.sources.tables import read_table
 
 # Share of the text in its main language below which a document is rejected.
 LEAST_LANGUAGE_SHARE = 0.3
+# Share of common shingles, in percent, from which two documents are near duplicates.
+NEAR_PERCENT = 80
 
 
 def _with_plain_names(docs: DataFrame) -> tuple[DataFrame, str]:
@@ -46,7 +48,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates, the one with the least id; rows without an id stay."""
-    groups = stored(near_dedup.near_duplicates(docs), "groups")
+    groups = stored(near_dedup.near_duplicates(docs, NEAR_PERCENT), "groups")
     kept = docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
     repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
     if repeated.isEmpty():

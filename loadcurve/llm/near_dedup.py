@@ -36,28 +36,34 @@ from loadcurve.llm.text import shingle_set, with_text_columns
 from loadcurve.sources.staging import stored
 
 SHINGLE_WORDS = 5
-# 24 bands of 6 values find a pair of similarity 0.85 with probability 1 - 1e-5.
-BANDS = 24
-ROWS = 6
+# Values of a signature, and the largest chance with which its bands may miss a pair at the threshold.
+VALUES = 144
+BAND_MISS = 2e-5
 # Values compared before each look at the posterior.
 BATCH = 24
 # Shingles (8 bytes each) of a bucket that one task holds at most.
 BLOCK_SHINGLES = 1_000_000
 
-_SEEDS = np.random.default_rng(20).integers(0, 1 << 32, (2, BANDS * ROWS), dtype=np.uint32)
+_SEEDS = np.random.default_rng(20).integers(0, 1 << 32, (2, VALUES), dtype=np.uint32)
 _XOR, _MULTIPLY = _SEEDS[0][:, None], _SEEDS[1][:, None] | np.uint32(1)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The MinHash values (uint32) of a non-empty set of 64-bit shingle hashes."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
+    least = np.full(VALUES, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(short), 4096):
         h = (short[None, at : at + 4096] ^ _XOR) * _MULTIPLY
         np.minimum(least, (h ^ (h >> np.uint32(15))).min(axis=1), out=least)
     return least
 
 
+def band_rows(percent: int) -> int:
+    """The most values in a band with which the bands find a pair at the threshold: 6 for 85, 5 for 80."""
+    missed = {rows: (1 - (percent / 100) ** rows) ** (VALUES // rows) for rows in range(1, VALUES + 1)}
+    return max((rows for rows, chance in missed.items() if chance <= BAND_MISS), default=1)
+
+
 @cache
 def fewest_matches(n: int, threshold: float, miss: float) -> int:
     """The fewest matches among ``n`` compared values at which a pair stays a candidate.
@@ -121,10 +127,11 @@ def shingle_table(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     return with_text_columns(docs, [text_col], added, make, keep)
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
+def _buckets(sets: DataFrame, percent: int) -> DataFrame:
     """``bucket``, ``node``, ``n_shingles``: members of every distinct bucket of two or more sets."""
-    width = 4 * ROWS
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)])
+    rows_each = band_rows(percent)
+    width = 4 * rows_each
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(VALUES // rows_each)])
     rows = stored(sets.select("node", "n_shingles", F.explode(bands).alias("bucket")), "bands")
     member = F.xxhash64("node")
     sizes = rows.groupBy("bucket").agg(
@@ -182,7 +189,7 @@ def near_duplicates(
     sets = with_id.join(nodes.select("digest", F.col("node").alias("id")), ["digest", "id"], "left_semi")
     sets = stored(sets.dropDuplicates(["digest"]).select(F.col("id").alias("node"), "n_shingles", "signature"), "sets")
 
-    members = _buckets(sets)
+    members = _buckets(sets, percent)
     # A bucket is cut by weight into as many blocks as tasks can hold.
     count = F.ceil(F.col("weight") / F.lit(block_shingles)).cast("int")
     members = members.withColumn("blocks", count).withColumn("block", F.pmod(F.xxhash64(F.lit(7), "node"), count).cast("int"))

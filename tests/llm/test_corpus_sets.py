@@ -78,6 +78,22 @@ def test_near_duplicates_of_repeated_and_missing_ids(spark):
     assert near_dedup.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_the_pipeline_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    """Pairs with 82 and 78 of 100 shingles in common: only the first is one document too many."""
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    docs = []
+    for i, (common, own) in enumerate([(82, 9), (78, 11)] * 20):
+        start = words(f"s{i}x", common + 4)
+        docs += [(2 * i, " ".join(start + words("a", own))), (2 * i + 1, " ".join(start + words("b", own)))]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _ in docs if i % 4 != 1]
+
+
+@pytest.mark.parametrize(("percent", "rows"), [(85, 6), (80, 5)])
+def test_bands_miss_few_pairs_at_the_threshold(percent, rows):
+    assert near_dedup.band_rows(percent) == rows
+
+
 def test_few_true_pairs_are_given_up_before_the_exact_comparison():
     fewest = near_dedup.fewest_matches(24, 0.85, 1e-6)
     rng = np.random.default_rng(3)
