@@ -18,14 +18,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rules for URLs that no site rule covers: hosts that advertise, and pages without prose of their own.
+# Words that mark a host for gambling, pills, adult content, advertising or spam when they stand alone in
+# its name, between dots, hyphens and digits: many are part of harmless words (downloads, alphabets, Essex).
+HOST_WORDS = (
+    *("baccarat", "bet", "bets", "betting", "bingo", "blackjack", "bookie", "bookies", "bookmaker", "bookmakers", "gamble", "gambling"),
+    *("jackpot", "jackpots", "poker", "roulette", "slots", "sportsbetting", "togel", "wager", "wagers"),
+    *("ambien", "cialis", "kamagra", "levitra", "meds", "phentermine", "pill", "pills", "steroids", "tramadol", "valium", "xanax"),
+    *("adult", "camgirl", "camgirls", "erotic", "erotica", "escort", "escorts", "fetish", "hentai", "hookup", "hookups", "milf"),
+    *("nsfw", "nude", "nudes", "porn", "sex", "sexcam", "sexcams", "sexy", "xxx"),
+    *("adclick", "adclicks", "ads", "adtrack", "adtracker", "adtracking", "advert", "adverts", "clickbait", "popunder", "popunders"),
+    *("keygen", "keygens", "linkfarm", "payday", "spam", "spammer", "spammers", "warez"),
+)
+# Parts of no harmless word: they mark a host wherever they stand, also in names run together.
+HOST_PARTS = ("adserv", "casino", "cheappills", "doubleclick", "freebets", "freeporn", "onlinebet", "onlinepoker", "pornhub", "porno", "porntube", "sportsbook", "viagra")
+HOST_GLOBS = (*(f"*.{word}.**" for word in HOST_WORDS), *(f"*{part}**" for part in HOST_PARTS))
+
+# Rules for pages without prose of their own.
 DEFAULT_GLOBS = (
-    "*casino*/**",
-    "*-bets*/**",
-    "*-pills*/**",
-    "*adult-*/**",
-    "*spam-*/**",
-    "*ads-*/**",
     "**/login**",
     "**/signup**",
     "**/cart**",
@@ -134,28 +143,41 @@ def path_of(url: str | Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def with_verdicts(pages: DataFrame, rules: list[SiteRule], globs: tuple[str, ...] = DEFAULT_GLOBS, url_col: str = "url") -> DataFrame:
+def words_of(host: str | Column) -> Column:
+    """The host in lower case with a dot before, between and after its runs of letters."""
+    return F.regexp_replace(F.concat(F.lit("."), F.lower(host), F.lit(".")), r"[^\p{L}]+", ".")
+
+
+def with_verdicts(
+    pages: DataFrame,
+    rules: list[SiteRule],
+    globs: tuple[str, ...] = DEFAULT_GLOBS,
+    url_col: str = "url",
+    host_globs: tuple[str, ...] = HOST_GLOBS,
+) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` for every URL.
 
     The longest site rule that fits decides, and names itself in ``rule``. Where none
-    fits, a URL that one of ``globs`` fits is blocked and any other allowed, with
-    a null rule. A null URL or one without ``://`` has an empty host and path and is
-    allowed. Columns of ``pages`` with the names of the new ones are replaced.
+    fits, a URL is blocked if one of ``globs`` fits it, in any case of letters, or one of
+    ``host_globs`` the words of its host (``words_of``), and else allowed, with a null rule.
+    A null URL or one without ``://`` has an empty host and path and is allowed. Columns of ``pages`` with the names of the new ones are replaced.
     """
     ranked = sorted(rules, key=lambda r: (-len(r.name), r.name))
-    automaton = Globs([r.glob for r in ranked] + list(globs))
+    sites, general, hosts = Globs([r.glob for r in ranked]), Globs([g.lower() for g in globs]), Globs(list(host_globs))
     # Row len(ranked) and the one after it are the verdicts without a site rule.
     names = np.array([r.name for r in ranked] + [None, None], object)
     verdicts = np.array([r.verdict for r in ranked] + ["block", "allow"], object)
 
     @F.pandas_udf("rule string, verdict string")
-    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for host, path in batches:
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for host, path, words in batches:
             # A dot before the host lets one rule fit the host and its subdomains.
-            fits = automaton.fits(("." + host + path).tolist())
-            fits = np.column_stack([fits[:, : len(ranked)], fits[:, len(ranked) :].any(axis=1), np.ones(len(host), bool)])
+            urls = "." + host + path
+            blocked = general.fits(urls.str.lower().tolist()).any(axis=1) | hosts.fits(words.tolist()).any(axis=1)
+            fits = np.column_stack([sites.fits(urls.tolist()), blocked, np.ones(len(host), bool)])
             first = fits.argmax(axis=1)
             yield pd.DataFrame({"rule": names[first], "verdict": verdicts[first]})
 
-    out = pages.withColumns({"host": host_of(url_col), "path": path_of(url_col)}).withColumn("judged", judge("host", "path"))
+    out = pages.withColumns({"host": host_of(url_col), "path": path_of(url_col)})
+    out = out.withColumn("judged", judge("host", "path", words_of("host")))
     return out.withColumns({"rule": F.col("judged.rule"), "verdict": F.col("judged.verdict")}).drop("judged")

@@ -124,6 +124,15 @@ def test_the_longest_site_rule_decides(spark):
     assert got == want
 
 
+def test_host_words_count_only_where_they_stand_alone(spark):
+    # Addresses made up for this test.
+    blocked = ["bets-online.net/", "pills24.org/", "Free-Bets.info", "x.poker/a", "onlinecasino.org/", "a.org/Login", "a.org/b.JPG", "ads.a.org:80/"]
+    allowed = ["downloads-x.org/", "threads-x.org/", "alphabets.org/", "essex-news.org/", "a.org/ads/casino", "oil-spills.org/", "a.org/b.html"]
+    pages = spark.createDataFrame([("http://" + u,) for u in blocked + allowed], "url string")
+    got = {r["url"][7:]: r["verdict"] for r in url_filter.with_verdicts(pages, []).collect()}
+    assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return language_id.piece_vocabulary(os.environ["TOKENIZER_DIR"])
