@@ -20,11 +20,11 @@ from pyspark.sql import types as T
 
 from loadcurve.llm.text import distinct_spans, with_text_columns, word_spans
 
-# Labelled documents read for each language, on average where there are more, and the longest one taken (code points).
+# Labelled documents read for each language, on average where there are more, and the longest passage taken of one (code points).
 SAMPLE_DOCS = 200
 SAMPLE_CHARS = 20_000
 ROUNDS = 3
-# Characters in a piece and in a word at most; a longer word is scored as several, and fitted on its beginning.
+# Characters in a piece and in a word at most; a longer word counts as several.
 LONGEST_PIECE, LONGEST_WORD = 8, 24
 UNKNOWN = "und"
 START = "▁"
@@ -115,8 +115,12 @@ def forward(found: list[np.ndarray], probabilities: np.ndarray) -> np.ndarray:
 
 def fitted(lattice: Lattice, words: dict[str, int], rounds: int = ROUNDS) -> np.ndarray:
     """Piece probabilities of one language from its words and their counts, by expectation maximisation."""
-    groups = [(lattice.find(points), at) for at, points in by_length([START + w[:LONGEST_WORD] for w in words])]
-    counts = np.array(list(words.values()), float)
+    parts: dict[str, int] = {}
+    for word, n in words.items():
+        for part in word_parts(word):
+            parts[part] = parts.get(part, 0) + n
+    groups = [(lattice.find(points), at) for at, points in by_length(list(parts))]
+    counts = np.array(list(parts.values()), float)
     p = np.full((lattice.size, 1), 1 / lattice.size)
     p[1] = 0
     for _ in range(rounds):
@@ -140,6 +144,11 @@ def fitted(lattice: Lattice, words: dict[str, int], rounds: int = ROUNDS) -> np.
     return p[:, 0]
 
 
+def word_parts(word: str) -> list[str]:
+    """The word as it is cut into pieces: marked as a beginning, and a long one in several parts."""
+    return [START + word[i : i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+
+
 @dataclass
 class LanguageModel:
     """Languages, the vocabulary's lattice and the piece probabilities (a column for each language)."""
@@ -150,7 +159,7 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language; a long word counts as several."""
-        parts = [START + w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+        parts = [part for w in words for part in word_parts(w)]
         scores = np.empty((len(parts), len(self.languages)))
         for at, points in by_length(parts):
             scores[at] = np.log(forward(self.lattice.find(points), self.probabilities)[-1] + 1e-300)
@@ -183,16 +192,18 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, pieces: list[str], text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """A model of the languages named in ``lang_col``, from a bounded sample of ``labelled``.
 
-    The sample has about ``SAMPLE_DOCS`` documents of up to ``SAMPLE_CHARS`` characters of each
-    language, drawn at random; languages without such a document can't be
-    predicted. Null texts and labels are passed over.
+    The sample has about ``SAMPLE_DOCS`` documents of each language, drawn at random; of one longer
+    than ``SAMPLE_CHARS`` characters it has a passage of that length from a random place.
+    Null texts and labels are passed over.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL")
-    rows = rows.where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARS))
+    rows = rows.where(F.length("text") > 0)
     sizes = dict(rows.groupBy("lang").count().collect())
     chance = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_DOCS / n)]) if sizes else None
     words: dict[str, dict[str, int]] = {lang: {} for lang in sorted(sizes)}
-    for lang, text in rows.where(F.rand(3) < chance[F.col("lang")]).collect() if sizes else []:
+    start = 1 + F.floor(F.rand(4) * (F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1)).cast("int")
+    passage = F.substring("text", start, SAMPLE_CHARS)
+    for lang, text in rows.where(F.rand(3) < chance[F.col("lang")]).select("lang", passage).collect() if sizes else []:
         for w in letters_only(text.encode()).decode().split():
             words[lang][w] = words[lang].get(w, 0) + 1
     words = {lang: counts for lang, counts in words.items() if counts}

@@ -149,6 +149,20 @@ def test_a_word_sums_over_all_its_segmentations():
     assert got["▁ba"] == pytest.approx(start * b * a)
 
 
+def test_long_words_are_fitted_to_their_end():
+    lattice = language_id.Lattice(["a", "b", "▁"])
+    a, b = language_id.fitted(lattice, {"a" * 24 + "b" * 24: 5})[2:4]
+    assert b == pytest.approx(a)
+
+
+def test_a_language_of_long_documents_only_is_learned(spark, pieces):
+    rng = random.Random(7)
+    en, de = "the house of my father stands near the old river", "das haus meines vaters steht nahe am alten fluss"
+    docs = [("en", prose(rng, en, 30)) for _ in range(20)] + [("de", prose(rng, de, 5000)) for _ in range(3)]
+    model = language_id.fit_languages(spark.createDataFrame(docs, "lang string, text string"), pieces)
+    assert model.predict([de.encode(), en.encode()])[0] == ["de", "en"]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, pieces, odd_docs):
     rng = random.Random(6)
     words = {
