@@ -1,8 +1,8 @@
 """Held-booking roll-ups: from booking snapshot rows to held passengers per leg.
 
 A booking row is one booking, leg and snapshot day on which the booking was
-held. The warehouse repeats a few rows whole; the four columns below identify a
-row, so a repeated row is removed by key before anything is summed.
+held. The warehouse repeats a few rows whole; a repeated row is removed before
+anything is summed.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from loadcurve.functions.columns import MONEY, held_net_revenue
 from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators.skew import expand_copies
 
-# Columns that identify one booking row, by their held-table names; rows equal in them are whole copies.
-BOOKING_ROW_KEY_HELD = ("bkg_order_id", "local_upl_dt", "opg_flt_no", "snapshot_dt")
-
 # Grain of the held table: snapshot, flight date, leg and cabin.
 HELD_KEY = ("snapshot_dt", "local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
 LEG_KEY = ("local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")

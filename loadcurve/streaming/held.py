@@ -2,9 +2,9 @@
 
 Rows land as Parquet files in load order. The job keeps only own rows with a
 cabin and folds each micro-batch into per-group deltas written under the batch
-id. Repeats are found by the keys of the rows counted before, kept in a table
+id. Rows repeated whole are found by the rows counted before, kept in a table
 partitioned by snapshot day: a row counts once however late its file arrives,
-and no row is ever too late. A replayed batch overwrites its own deltas and keys
+and no row is ever too late. A replayed batch overwrites its own deltas and rows
 and looks only at earlier batches, so a restart from the checkpoint counts no
 row twice. The current held table is the sum of the deltas per group.
 """
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from loadcurve.functions.columns import MONEY
 from loadcurve.functions.constants import DEFAULTS
-from loadcurve.operators.bookings import BOOKING_ROW_KEY_HELD, HELD_KEY, held_sums, own_booking_rows
+from loadcurve.operators.bookings import HELD_KEY, held_sums, own_booking_rows
 from loadcurve.sources.staging import read_staged, stored
 from loadcurve.streaming.compaction import compact, current_table
 
@@ -31,18 +31,18 @@ def score_batch(batch: DataFrame, scores: DataFrame, threshold: float) -> DataFr
     return joined.withColumn("is_bus", F.coalesce(F.col("bus_leis_score") > F.lit(threshold), F.lit(False)))
 
 
-def unseen_rows(batch: DataFrame, batch_id: int, keys_dir: str) -> DataFrame:
-    """One row for each booking row key of the batch that no earlier batch has, whose keys are then kept."""
-    key = list(BOOKING_ROW_KEY_HELD)
-    batch = batch.dropDuplicates(key)
-    seen = read_staged(batch.sparkSession, keys_dir)
-    if seen is not None:
-        # At most one value a calendar day: only those days' keys are read.
+def unseen_rows(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """The distinct rows of the batch that no earlier batch has, which are then kept; nulls equal each other."""
+    seen = read_staged(batch.sparkSession, seen_dir)
+    if seen is None:
+        batch = batch.distinct()
+    else:
+        # At most one value a calendar day: only those days' rows are read.
         days = [r[0] for r in batch.select("snapshot_dt").distinct().collect()]
-        batch = batch.join(seen.where((F.col("batch_id") < batch_id) & F.col("snapshot_dt").isin(days)).select(*key), key, "left_anti")
+        same_days = F.col("snapshot_dt").isin(days) | F.col("snapshot_dt").isNull()
+        batch = batch.subtract(seen.where((F.col("batch_id") < batch_id) & same_days).select(*batch.columns))
     batch = stored(batch, "held-batch")
-    keys = batch.select(*key).hint("rebalance", "snapshot_dt")
-    keys.write.mode("overwrite").partitionBy("snapshot_dt").parquet(f"{keys_dir}/batch_id={batch_id}")
+    batch.hint("rebalance", "snapshot_dt").write.mode("overwrite").partitionBy("snapshot_dt").parquet(f"{seen_dir}/batch_id={batch_id}")
     return batch
 
 

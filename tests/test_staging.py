@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadcurve.plans import bookings, flown, schedule
 from loadcurve.sources.staging import replace_days
 from loadcurve.sources.tables import Tables
-from loadcurve.streaming.held import held_from_deltas, start_held_stream
+from loadcurve.streaming.held import held_from_deltas, start_held_stream, unseen_rows
 
 
 def same(a, b) -> bool:
@@ -53,6 +53,17 @@ def test_a_repeated_key_is_not_staged(spark):
         replace_days(rows, tempfile.mkdtemp(prefix="staged-") + "/t", "day", ["day", "flight"])
 
 
+def test_only_rows_repeated_whole_count_as_seen(spark):
+    """One order on one flight and day in two cabins and on two legs, sent again with a third leg."""
+    seen = tempfile.mkdtemp(prefix="held-rows-") + "/seen"
+    rows = [("A", "B", "C", 1), ("A", "B", "M", 2), ("B", None, "M", 2)]
+    schema = "upl_stn_cd string, dsg_stn_cd string, cbn_cd string, pax_qty int"
+    same_flight = {"snapshot_dt": F.lit("2018-01-01").cast("date"), "bkg_order_id": F.lit(1), "opg_flt_no": F.lit(7)}
+    batch = lambda rows: spark.createDataFrame(rows, schema).withColumns(same_flight)
+    assert unseen_rows(batch(rows + rows[:1]), 0, seen).count() == 3
+    assert [r["upl_stn_cd"] for r in unseen_rows(batch([*rows, ("D", "E", "M", 2)]), 1, seen).collect()] == ["D"]
+
+
 def test_the_held_stream_counts_files_that_arrive_late(spark, sf001):
     t = Tables(spark, sf001)
     base = tempfile.mkdtemp(prefix="held-stream-")
