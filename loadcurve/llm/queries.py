@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of tables: ``(spark, folder) -> DataFrame``.
 
-``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` marks some documents
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``embeddings`` has ``vec_id`` and ``embedding``; ``labels`` marks some documents
 with ``quality`` and ``toxic`` (0 or 1); ``pages`` has ``page_id`` and ``url``. The jobs
 that predict languages, toxicity and quality never learn from a third of all documents,
 chosen by a hash of their id.
@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.llm import language_id, mixing, near_dedup, piece_codec, quality_classifier, quality_rules, sharding, toxicity, url_filter
+from loadcurve.llm import language_id, mixing, near_dedup, piece_codec, quality_classifier, quality_rules, sharding, top_k, toxicity, url_filter
 from loadcurve.llm.statistics import bounded_sample, held_out, with_statistics
 from loadcurve.sources.staging import stored
 from loadcurve.sources.tables import read_table
 
 SHARDS = 40
+# Steps of a vector component's unit, every how many ids a vector is a query, and its results.
+COMPONENT_STEPS, QUERY_EVERY, NEAREST = 256, 50, 5
 ROW_BYTES = 16
 # Half of all tokens in English, the rest shared by the other languages.
 TARGET_WEIGHTS = {"de": 0.2, "en": 0.45, "es": 0.15, "fr": 0.2}
@@ -108,3 +110,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.fit_rules(table.withColumnRenamed("doc_id", "id").join(F.broadcast(sample), "id"))
     scored = table.withColumn("score", model.score)
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors with the largest inner products, in whole steps, for every fiftieth id."""
+
+    def steps(x: Column) -> Column:
+        finite = ~F.isnan(x) & (F.abs(x) != float("inf"))
+        return F.when(finite, F.floor(COMPONENT_STEPS * x))
+
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.transform(F.col("embedding").cast("array<double>"), steps).alias("vector"))
+    found = top_k.top_k(vectors, F.col("vec_id") % QUERY_EVERY == 0, NEAREST)
+    return found.select("query_id", "rank", "vec_id", "score")
