@@ -2,8 +2,8 @@
 
 1. Words are counted over all texts; rare ones go.
 2. Every letter is hashed to one of a few symbols. That makes the words' neighbourhoods
-   small: for each word all strings one edit away from its reduced form are made, which is
-   not feasible over the real alphabet.
+   small: the strings one edit away from each reduced word are all made, each edit from
+   one of its ends, which is not feasible over the real alphabet.
 3. These strings are joined with the reduced vocabulary, and the pairs verified on
    the original words within the join.
 4. Every word points to its most frequent neighbour when that is clearly more frequent.
@@ -95,27 +95,25 @@ def reduced_hash(word: str, symbols: int = SYMBOLS) -> int:
 
 
 def neighbourhood(word: str, symbols: int = SYMBOLS) -> Iterator[np.ndarray]:
-    """Hashes of the reduced word and of all strings one edit away from it, in parts of bounded size.
+    """Hashes of the reduced word and of the strings one edit away from it, in parts of bounded size.
 
-    A hash is a sum over letters, so an edit changes the sums before and after it and needs no new string.
+    An edit is made from one of its two ends only: a missing letter from the longer word, another letter from the
+    word with the smaller symbol. So of two reduced words one edit apart exactly one has the other here.
+    A hash is a sum over letters: an edit changes the sums before and after it and needs no new string.
     """
     letters = reduced(word, symbols)
-    size, power = len(letters), _powers(len(letters) + 1)
+    size, power = len(letters), _powers(len(letters))
     before = np.concatenate((np.zeros(1, np.uint64), np.cumsum(letters * power[:size], dtype=np.uint64)))
-    later = np.concatenate((np.cumsum((letters * power[1 : size + 1])[::-1], dtype=np.uint64)[::-1], np.zeros(1, np.uint64)))
-    earlier = before[-1] - before
-    # The letters after place i moved one place down, for deletions.
+    # The letters after place i moved one place down.
     down = np.concatenate((np.cumsum((letters[1:] * power[: size - 1])[::-1], dtype=np.uint64)[::-1], np.zeros(1, np.uint64)))
-    every = np.arange(1, symbols + 1, dtype=np.uint64)[None, :]
-    width = max(1, ENTRIES // (2 * symbols + 1))
-    for at in range(0, size + 1, width):
-        i = np.arange(at, min(size + 1, at + width))
-        j = i[i < size]
-        new = every * power[i][:, None]
-        inserted = before[i][:, None] + new + later[i][:, None]
-        replaced = before[j][:, None] + new[: len(j)] + earlier[j + 1][:, None]
-        deleted = before[j] + down[j]
-        yield np.unique(np.concatenate((inserted.ravel(), replaced.ravel(), deleted))).astype(np.int64)
+    raised = np.arange(1, symbols, dtype=np.uint64)[None, :]
+    yield before[-1:].astype(np.int64)
+    width = max(1, ENTRIES // symbols)
+    for at in range(0, size, width):
+        i = np.arange(at, min(size, at + width))
+        possible = letters[i][:, None] + raised <= symbols
+        replaced = (before[-1] + raised * power[i][:, None])[possible]
+        yield np.unique(np.concatenate((replaced, before[i] + down[i]))).astype(np.int64)
 
 
 def _with_hashes(words: DataFrame, of: str, name: str, symbols: int, around: bool) -> DataFrame:
@@ -157,7 +155,9 @@ def near_words(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     around, there = _with_hashes(long, "word", "one", symbols, True), _with_hashes(long, "word", "two", symbols, False)
     close = around.join(there, "key").where("one != two").select("one", "two").distinct()
     close = close.join(long.select("one", "word"), "one").join(long.select("two", F.col("word").alias("near")), "two")
-    return pairs.unionByName(close.where(one_edit).select("word", "near")).distinct()
+    once = pairs.unionByName(close.where(one_edit).select("word", "near")).select(F.array_sort(F.array("word", "near")).alias("pair")).distinct()
+    both = F.explode(F.array(F.struct(F.col("pair")[0], F.col("pair")[1]), F.struct(F.col("pair")[1], F.col("pair")[0])))
+    return once.select(both.alias("x")).select(F.col("x.col1").alias("word"), F.col("x.col2").alias("near"))
 
 
 def roots(forms: DataFrame) -> DataFrame:
