@@ -1,13 +1,12 @@
 """A one-hidden-layer ReLU network trained by Adam on squared error.
 
-Training is data parallel. Each flight is assigned to a shard by a hash of
-its key, so the assignment does not depend on how the input is ordered or
-partitioned. The number of shards is a parameter and never follows from the data, so
-training works the same way at every size. A round runs ``epochs_per_round`` epochs of
-mini-batch Adam inside each shard (``applyInPandas``) starting from the
-current weights; the driver averages the shards' weights and Adam moments,
-weighted by row count. Scoring is a JVM expression over the stored
-weights.
+Training is data parallel and goes in rounds of a bounded number of mini-batches, so a task
+holds a bounded number of flights whatever the table's size. A large table is cut
+into slices, one for each round; a small one is passed over several times in a round. In each round every
+shard trains from the current weights (``applyInPandas``), and the driver averages the shards' weights and Adam
+moments, weighted by row count. As each of ``n`` shards takes only an ``n``-th of the steps, its steps are ``n`` times as long,
+so training advances as far as on one machine. Slices and shards follow from a hash of the flight and not from how the
+input is ordered or partitioned. Scoring is a JVM expression over the stored weights.
 """
 
 from __future__ import annotations
@@ -16,11 +15,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.models.stats import _stack, moments
-from loadcurve.sources.staging import stored
+from loadcurve.sources.staging import read_staged, stored
 
 
 @dataclass
@@ -122,8 +121,9 @@ def fit_mlp(
     batch: int = 32,
     lr: float = 5e-5,
     seed: int = 0,
-    shards: int = 2,
-    epochs_per_round: int = 20,
+    shards: int = 8,
+    round_batches: int = 300,
+    progress_path: str | None = None,
 ) -> MLPModel:
     """Fit on rows with ``split == 'train'``; rows with another split are only scored.
 
@@ -132,11 +132,15 @@ def fit_mlp(
     output weights at zero and the output bias at the train label mean, so
     the ReLU output starts alive at the mean predictor. The history holds,
     per epoch, the mean absolute error of the shards' current weights on
-    train rows and on the other rows. A shard is trained in one task, so choose
-    ``shards`` such that a shard's vectors (1.6 kB a flight) fit in its memory.
+    train rows and on the other rows.
+
+    A round takes about ``round_batches`` mini-batches over all ``shards``: raise both on a larger cluster.
+    With ``progress_path`` the state after every round is stored there, and a
+    stopped fit with the same arguments goes on from the last one.
     """
+    spark = rows.sparkSession
     train = rows.where(F.col("split") == "train")
-    _, _, my = moments(train, width)
+    count, _, my = moments(train, width)
     rng = np.random.default_rng(seed)
     limit = np.sqrt(6.0 / (width + hidden))
     state = {
@@ -148,43 +152,65 @@ def fit_mlp(
     }
     state["m"] = {"w1": np.zeros((width, hidden)), "b1": np.zeros(hidden), "w2": np.zeros(hidden), "b2": np.zeros(1)}
     state["v"] = {k: np.zeros_like(a) for k, a in state["m"].items()}
+    batches = max(1.0, count / batch)
+    slices = int(np.ceil(batches / round_batches))
+    epochs_each = max(1, int(round_batches // batches))
+    place = F.xxhash64(F.lit(seed), "opg_flt_no", "local_dep_dt")
     keyed = rows.select(
-        F.pmod(F.xxhash64(F.lit(seed), "opg_flt_no", "local_dep_dt"), F.lit(shards)).alias("shard"),
+        F.pmod(place, F.lit(shards)).alias("shard"),
+        F.pmod(F.shiftright(place, 20), F.lit(slices)).alias("slice"),
         F.xxhash64(F.lit(seed + 1), "opg_flt_no", "local_dep_dt").alias("okey"),
         (F.col("split") == "train").alias("is_train"),
         "features",
         F.col("label").cast("double").alias("label"),
     )
     keyed = stored(keyed, "mlp-shards")
-    history: list = []
-    done = 0
-    while done < epochs:
-        n_ep = min(epochs_per_round, epochs - done)
-        run = _shard_runner(state, n_ep, done, batch, lr, seed)
-        out = keyed.groupBy("shard").applyInPandas(
-            run, "weight double, t long, flat array<double>, hist array<array<double>>"
+    rounds = [(e, min(epochs_each, epochs - e), part) for e in range(0, epochs, epochs_each) for part in range(slices)]
+    errors: dict[int, np.ndarray] = {}
+    first = 0
+    if progress_path and (last := _last_round(spark, progress_path)):
+        first, state = last["round"] + 1, _unflatten(np.asarray(last["flat"]), width, hidden) | {"t": last["t"]}
+        errors = {int(e): np.array(sums) for e, *sums in last["errors"]}
+    for number, (done, n_ep, part) in list(enumerate(rounds))[first:]:
+        run = _shard_runner(state, n_ep, done, batch, lr * shards, seed)
+        out = keyed.where(F.col("slice") == part).groupBy("shard").applyInPandas(
+            run, "shard long, weight double, t long, flat array<double>, hist array<array<double>>"
         ).collect()
-        # One small row per shard.
-        wsum = sum(r["weight"] for r in out) or 1.0
-        flat = sum(np.asarray(r["flat"]) * r["weight"] for r in out) / wsum
-        state = _unflatten(flat, width, hidden)
-        state["t"] = max(r["t"] for r in out)
-        per_epoch: dict[int, list] = {}
+        # One small row per shard, always added up in the same order.
+        out.sort(key=lambda r: r["shard"])
         for r in out:
-            for ep, tr, ntr, va, nva in r["hist"]:
-                acc = per_epoch.setdefault(int(ep), [0.0, 0.0, 0.0, 0.0])
-                acc[0] += tr
-                acc[1] += ntr
-                acc[2] += va
-                acc[3] += nva
-        for ep in sorted(per_epoch):
-            a = per_epoch[ep]
-            history.append((ep, a[0] / a[1] if a[1] else None, a[2] / a[3] if a[3] else None))
-        done += n_ep
+            for epoch, *sums in r["hist"]:
+                errors[int(epoch)] = errors.get(int(epoch), np.zeros(4)) + sums
+        if weight := sum(r["weight"] for r in out):
+            state = _unflatten(sum(np.asarray(r["flat"]) * r["weight"] for r in out) / weight, width, hidden)
+            state["t"] = max(r["t"] for r in out)
+        if progress_path:
+            _store_round(spark, progress_path, number, state, errors)
+    history = [(e, s[0] / s[1] if s[1] else None, s[2] / s[3] if s[3] else None) for e, s in sorted(errors.items())]
     return MLPModel(state["w1"], state["b1"], state["w2"], float(state["b2"]), history,
                     {"hidden": hidden, "epochs": epochs, "batch": batch, "lr": lr, "seed": seed, "shards": shards})
 
 
+def _store_round(spark: SparkSession, path: str, number: int, state: dict, errors: dict[int, np.ndarray]) -> None:
+    """Add the state after a round, one small row, to those under ``path``."""
+    sums = [[float(e), *map(float, s)] for e, s in errors.items()]
+    row = (number, int(state["t"]), _flatten(state).tolist(), sums)
+    schema = "round int, t long, flat array<double>, errors array<array<double>>"
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def _last_round(spark: SparkSession, path: str) -> Row | None:
+    """The latest state under ``path``, or None where there is none."""
+    rounds = read_staged(spark, path)
+    return None if rounds is None else rounds.orderBy(F.desc("round")).first()
+
+
+def _flatten(state: dict) -> np.ndarray:
+    """Weights and Adam moments in one row of numbers."""
+    names = ("w1", "b1", "w2", "b2")
+    return np.concatenate([np.ravel(group[k]) for group in (state, state["m"], state["v"]) for k in names])
+
+
 def _shard_runner(st: dict, n_ep: int, epoch0: int, batch: int, lr: float, seed: int):
     """The per-shard training function for one round (a one-argument closure)."""
 
@@ -195,16 +221,12 @@ def _shard_runner(st: dict, n_ep: int, epoch0: int, batch: int, lr: float, seed:
         new, hist = _train_shard(
             x, y, pdf["is_train"].to_numpy(bool), pdf["okey"].to_numpy(np.int64), st, n_ep, batch, lr, epoch0, seed
         )
-        flat = np.concatenate(
-            [new["w1"].ravel(), new["b1"], new["w2"], [new["b2"]]]
-            + [new["m"][k].ravel() for k in ("w1", "b1", "w2", "b2")]
-            + [new["v"][k].ravel() for k in ("w1", "b1", "w2", "b2")]
-        )
         return pd.DataFrame(
             {
+                "shard": [pdf["shard"].iloc[0]],
                 "weight": [float(pdf["is_train"].sum())],
                 "t": [new["t"]],
-                "flat": [flat.tolist()],
+                "flat": [_flatten(new).tolist()],
                 "hist": [[list(map(float, h)) for h in hist]],
             }
         )

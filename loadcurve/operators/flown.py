@@ -126,6 +126,22 @@ def last_year_loads(flown: DataFrame, offset_days: int = DEFAULTS.hist_offset_da
     )
 
 
+def loads_a_year_on(flown: DataFrame, offset_days: int = DEFAULTS.hist_offset_days, carrier: str = DEFAULTS.carrier) -> DataFrame:
+    """Flown passengers under the flight date ``offset_days`` later, whether or not that flight has flown.
+
+    The columns are those of ``last_year_loads``, whose rows need passengers of this year.
+    """
+    return own_flown_pax(flown, carrier).select(
+        F.date_add("local_upl_dt", offset_days).alias("local_upl_dt"),
+        F.col("local_upl_dt").alias("local_upl_dt_hist"),
+        "opg_flt_no",
+        "upl_stn_cd",
+        "dsg_stn_cd",
+        "cbn_cd",
+        F.col("pax").alias("psjs_ly"),
+    )
+
+
 def flight_label(
     flown: DataFrame,
     distinct_values: bool = False,

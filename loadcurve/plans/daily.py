@@ -34,12 +34,19 @@ DATED_BY = {
 }
 
 
+# Days after its snapshot on which a booking row is loaded when it comes on time.
+LOADED_AFTER = 1
+
+
 def known_by(t: Tables, day: dt.date) -> Tables:
-    """The tables without the rows dated after ``day``; the filters reach the scans.
+    """The tables as they stood once ``day``'s own snapshot had been loaded; the filters reach the scans.
 
-    A booking row counts from its snapshot day on, also where it was loaded a few days late.
+    No row is dated after ``day``. Booking rows that reached the warehouse later than the
+    load of that snapshot were not known yet, whatever day they belong to.
     """
-    return t.replaced(**{name: getattr(t, name).where(F.col(c) <= F.lit(day)) for name, c in DATED_BY.items()})
+    known = {name: getattr(t, name).where(F.col(c) <= F.lit(day)) for name, c in DATED_BY.items()}
+    loaded = F.col("load_ts") < F.lit(day + dt.timedelta(days=LOADED_AFTER + 1)).cast("timestamp")
+    return t.replaced(**known | {"booking_legs": known["booking_legs"].where(loaded)})
 
 
 def last_forecast_day(t: Tables, hi: int = DEFAULTS.dtd_hi) -> dt.date:

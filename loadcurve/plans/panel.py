@@ -198,10 +198,18 @@ def build_clean_panel(
 ) -> CleanPanel:
     """Clean the panel built from the source tables; see ``clean_panel_parts``."""
     panel = build_snapshot_panel(t, forecast=forecast, keep_base=keep_base)
-    route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
-    fares = mk.fare_comparison(mk.own_min_fare(route_fares), mk.competitor_min_fare(route_fares))
-    avail = mk.seat_availability(t.seat_inventory)
-    ly = fl.last_year_loads(flown_pax_once(t))
+
+    def fares() -> DataFrame:
+        route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
+        return mk.fare_comparison(mk.own_min_fare(route_fares), mk.competitor_min_fare(route_fares))
+
+    def seats() -> DataFrame:
+        return mk.seat_availability(t.seat_inventory)
+
+    # A job that cleans the panel for training and for forecasting works out fares and seats once.
+    fares, avail = (t.kept("fares", fares), t.kept("seats", seats)) if keep_base else (fares(), seats())
+    # Flights still to fly have no passengers of this year to find last year's by.
+    ly = (fl.loads_a_year_on if forecast else fl.last_year_loads)(flown_pax_once(t))
     return clean_panel_parts(panel, ly, t.route_groups, fares, avail, forecast, every, drop_incomplete)
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.models import metrics as mt
+from loadcurve.models import mlp
 from loadcurve.models.forest import fit_random_forest
 from loadcurve.models.linear import fit_least_squares, fit_linear_svr, fit_ridge
 from loadcurve.models.mlp import fit_mlp
@@ -90,12 +91,33 @@ def test_mlp_non_negative_and_better_than_mean(data):
     assert len(m.history) == 60 and m.history[0][0] == 1
 
 
-def test_network_trains_in_several_shards(data):
-    """Averaged shards still learn, and every row is trained on in one of them."""
+def test_network_trains_in_slices_and_shards(data):
+    """Averaged shards still learn, also where a round sees only a slice of the rows."""
     df, _, y = data
-    m = fit_mlp(df, WIDTH, epochs=60, seed=3, shards=5, epochs_per_round=10)
-    assert np.mean((_pred(m, df)[:45] - y[:45]) ** 2) < np.var(y[:45])
-    assert [h[0] for h in m.history] == list(range(1, 61)) and m.params["shards"] == 5
+    for batches in (14, 1):
+        m = fit_mlp(df, WIDTH, epochs=60, seed=3, shards=5, round_batches=batches)
+        assert np.mean((_pred(m, df)[:45] - y[:45]) ** 2) < np.var(y[:45])
+        assert [h[0] for h in m.history] == list(range(1, 61)) and m.params["shards"] == 5
+
+
+def test_stopped_network_goes_on_from_its_last_round(spark, data, tmp_path, monkeypatch):
+    df, _, _ = data
+    want = fit_mlp(df, WIDTH, epochs=40, seed=3, round_batches=14)
+    path, store = str(tmp_path / "progress"), mlp._store_round
+    rounds = []
+
+    def stop_after_two(session, where, number, state, errors):
+        store(session, where, number, state, errors)
+        rounds.append(number)
+        if len(rounds) == 2:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(mlp, "_store_round", stop_after_two)
+    with pytest.raises(KeyboardInterrupt):
+        fit_mlp(df, WIDTH, epochs=40, seed=3, round_batches=14, progress_path=path)
+    got = fit_mlp(df, WIDTH, epochs=40, seed=3, round_batches=14, progress_path=path)
+    assert rounds == list(range(len(rounds))) and len(rounds) > 2
+    assert np.allclose(_pred(got, df), _pred(want, df)) and np.allclose(got.history, want.history)
 
 
 def test_order_and_partitioning_do_not_change_predictions(data):

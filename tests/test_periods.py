@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.plans import daily
+from loadcurve.plans.panel import build_clean_panel
 from loadcurve.plans.staging import scheduled_period, staging_tables_load
 from loadcurve.sources.tables import SOURCE_TABLES, Tables, fresh_dir
 
@@ -39,3 +41,27 @@ def test_forecast_ignores_what_is_dated_after_its_day(spark, sf001, tmp_path):
     for got, expected in zip(rows(daily.daily_forecast_run(spark, str(tmp_path), day)), want, strict=True):
         assert got[:5] == expected[:5] and got["predicted_sf"] == pytest.approx(expected["predicted_sf"])
     assert known.booking_legs.agg(F.max("snapshot_dt")).first()[0] <= day
+
+
+def test_rows_loaded_after_the_forecast_day_are_not_known(spark, sf001):
+    t = Tables(spark, sf001)
+    day = daily.last_forecast_day(t)
+    late = t.booking_legs.where(F.col("snapshot_dt") == F.lit(day)).withColumn("load_ts", F.col("load_ts") + F.expr("INTERVAL 1 DAY"))
+    assert late.count() > 0
+    with_late = daily.known_by(t.replaced(booking_legs=t.booking_legs.unionByName(late)), day).booking_legs
+    known = daily.known_by(t, day).booking_legs
+    assert with_late.count() == known.count() and known.where(F.col("snapshot_dt") == F.lit(day)).count() > 0
+
+
+def test_future_flights_carry_last_years_passengers(spark, sf001):
+    """Counted here straight from the coupons, for flights that depart after the day of the forecast."""
+    t = Tables(spark, sf001)
+    day = daily.last_forecast_day(t)
+    rows = build_clean_panel(daily.known_by(t, day), forecast=True, drop_incomplete=False).rows.where(F.col("local_dep_dt") > F.lit(day))
+    tickets = Counter((r[0], r[1]) for r in t.ticket_docs.where("doc_typ_cd = 'TICKET'").select("aln_no", "prime_doc_id").collect())
+    flown: Counter = Counter()
+    for r in t.coupons.where("opg_aln_cd = 'ZX' AND cpn_usage_cd = 'T' AND rev_pax_ind = 'Y'").collect():
+        leg = (r["upl_dt"] + dt.timedelta(days=365), r["opg_flt_no"], r["upl_stn_cd"], r["dsg_stn_cd"], r["opg_cbn_cd"])
+        flown[leg] += tickets[r["aln_no"], r["prime_doc_id"]]
+    got = {tuple(r)[:5]: r["psjs_ly"] for r in rows.select("local_dep_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd", "psjs_ly").collect()}
+    assert got == {leg: flown[leg] for leg in got} and any(got.values())
