@@ -73,7 +73,7 @@ def fit_rules(training: DataFrame, seed: int = 1) -> RuleEnsemble:
     With labels of one kind only, or none at all, no rule is learned and every text gets the
     share of label 1 (one half without labels).
     """
-    training = stored(training.select("label", *NAMES).coalesce(4), "rule_training")
+    training = stored(training.select("label", *NAMES), "rule_training").coalesce(4)
     share, n = training.agg(F.avg("label"), F.count("label")).first()
     if not n or share in (0, 1):
         share = min(max(share if n else 0.5, 1e-3), 1 - 1e-3)

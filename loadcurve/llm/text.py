@@ -26,6 +26,10 @@ STEP_BYTES = 1 << 20
 # An odd multiplier and its inverse modulo 2**64, for prefix sums of word hashes.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+# A second hash, modulo a prime: words can be made up whose first hashes are equal whatever the multiplier is.
+PRIME = (1 << 31) - 1
+PRIME_BASE = 1_220_703_125
+PRIME_INVERSE = pow(PRIME_BASE, -1, PRIME)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -42,6 +46,18 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[: n + 1]
 
 
+def _prime_table(base: int, n: int) -> np.ndarray:
+    """``base ** i`` modulo ``PRIME`` for i in 0..n, kept like those of ``_power_table``."""
+    table = _powers.get(-base)
+    if table is None or len(table) <= n:
+        table = np.ones(1, np.uint64)
+        while len(table) <= max(n, 4096):
+            table = np.concatenate((table, table * np.uint64(pow(base, len(table), PRIME)) % np.uint64(PRIME)))
+        if len(table) <= 4 * STEP_BYTES:
+            _powers[-base] = table
+    return table[: n + 1]
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values, so that every bit depends on all others."""
     h = h ^ (h >> np.uint64(32))
@@ -61,9 +77,15 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes, wherever the span stands in the text."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(BASE, len(data))[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _power_table(INVERSE, len(data))[starts])
+    letters, sums = data.astype(np.uint64) + np.uint64(1), np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(letters * _power_table(BASE, len(data))[: len(data)], out=sums[1:])
+    first = (sums[ends] - sums[starts]) * _power_table(INVERSE, len(data))[starts]
+    prime = np.uint64(PRIME)
+    letters *= _prime_table(PRIME_BASE, len(data))[: len(data)]
+    letters %= prime
+    np.cumsum(letters, out=sums[1:])
+    second = (sums[ends] - sums[starts]) % prime * _prime_table(PRIME_INVERSE, len(data))[starts] % prime
+    return mixed(mixed(first) + second)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -124,7 +124,7 @@ def fit_toxicity(training: DataFrame, seed: int = 1) -> ToxicityModel:
     Trees are grown on four fifths of the rows and calibrated on the rest, chosen by a hash of the
     id. With labels of one kind only, or none at all, every text gets the share of label 1.
     """
-    rows = stored(training.select("id", "label", *NAMES).coalesce(4), "toxicity_training")
+    rows = stored(training.select("id", "label", *NAMES), "toxicity_training").coalesce(4)
     aside = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(5)) == 0
     share, n = rows.where(~aside).agg(F.avg("label"), F.count("label")).first()
     if not n or share in (0, 1):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.llm import fingerprints, language_id, piece_codec, quality_classifier, quality_rules, toxicity, url_filter
 from loadcurve.llm.statistics import NAMES, bounded_sample, held_out, text_statistics, with_statistics
+from loadcurve.llm.text import shingle_set
 
 # Texts made up for these tests: empty ones, odd white space, signs of several scripts, and no space at all.
 ODD = [None, "", " ", "\n", "a", "  two  spaces ", "tab\tand\nlines\n\nlines\n", "é€😀 中文 ", "▁mark ▁▁ \x00", "x" * 5000, "no.spaces," * 300]
@@ -259,3 +260,16 @@ def test_a_third_of_the_ids_is_held_out_and_samples_are_bounded(spark):
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, None), (None, 1), (3, 0), (4, 7)], "doc_id long, toxic int")
     assert {tuple(r) for r in bounded_sample(labels, "doc_id", "toxic").collect()} == {(1, 1.0), (3, 0.0)}
     assert bounded_sample(labels, "doc_id", "toxic", 1).count() == 1
+
+
+def test_words_made_to_share_a_hash_are_told_apart():
+    """Two words of a and b in Thue-Morse order: sums of their letters' powers are equal modulo 2**64 for every base."""
+    from sentencepiece import SentencePieceProcessor
+
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    two = one.translate({97: "b", 98: "a"})
+    assert not set(shingle_set(one.encode(), 5)) & set(shingle_set(two.encode(), 5))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    got = piece_codec.Codec(piece_codec.Vocabulary.read(path)).encode([f"{one} {two}".encode()])[0]
+    want = SentencePieceProcessor(model_file=path).encode(f"{one} {two}", add_bos=True, add_eos=True)
+    assert np.frombuffer(got, "<u4").tolist() == want
