@@ -16,7 +16,7 @@ from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators import bookings as bk
 from loadcurve.operators import calendar as cal
 from loadcurve.operators.panel import downsample_dtd as thin_dtd
-from loadcurve.sources.staging import log_days, sound_rows, stored, write_days
+from loadcurve.sources.staging import add_load, loaded_rows, stored
 from loadcurve.sources.tables import Tables, fresh_dir
 
 
@@ -136,15 +136,15 @@ def load_held_snapshots(
 
     Reads the coverage of the staging table, turns it into per-snapshot
     departure ranges still to load, aggregates only booking rows inside those
-    ranges, drops any group the table already holds and appends the rest,
-    partitioned by snapshot day. Each finished load logs the rows of its days.
-    After a stop only days that match the log count as staged; the others
-    are loaded again from the start, so nothing is missing or added twice.
+    ranges, drops any group the table already holds and adds the rest as one load,
+    partitioned by snapshot day. Readers see the table as it was until the load is whole.
+    What a stopped load wrote is never seen, and a damaged day is
+    loaded again from the start, so nothing is missing or added twice.
     Ranges that coverage cannot close (only the two ends of a snapshot's loaded
     departures are extended) are read again, and the anti-join on the key drops
     what is already staged. Returns the number of ranges that were read.
     """
-    existing = sound_rows(spark, staging_path, "snapshot_dt")
+    existing = loaded_rows(spark, staging_path, "snapshot_dt")
     needed = cal.required_snapshots(spark, cal.snapshot_ranges(period[0], period[1], lo, hi, lookback))
     wanted = cal.wanted_departures(needed, lo, hi, lookback)
     if existing is None:
@@ -168,16 +168,7 @@ def load_held_snapshots(
     new = bk.held_sums(rows)
     if existing is not None:
         new = new.join(existing.select(*bk.HELD_KEY), list(bk.HELD_KEY), "left_anti")
-    new = stored(new, "held-rows")
-    days = stored(new.select("snapshot_dt").distinct(), "held-days")
-    if existing is None:
-        write_days(new, staging_path, "snapshot_dt")
-    else:
-        whole = F.broadcast(stored(existing.select("snapshot_dt").distinct(), "whole-days"))
-        write_days(new.join(whole, "snapshot_dt", "left_anti"), staging_path, "snapshot_dt")
-        write_days(new.join(whole, "snapshot_dt", "left_semi"), staging_path, "snapshot_dt", "append")
-    if not days.isEmpty():
-        log_days(spark, staging_path, days, "snapshot_dt")
+    add_load(new, staging_path, "snapshot_dt", bk.HELD_KEY, "held staging", existing)
     return n_ranges
 
 
@@ -198,7 +189,7 @@ def held_snapshot_load(
     if staging_path is None:
         staging_path = fresh_dir(spark, "held_staging")
     load_held_snapshots(spark, t.booking_legs, t.booking_scores, staging_path, period)
-    return sound_rows(spark, staging_path, "snapshot_dt").select(*bk.HELD_KEY, "bus_rev_otx", "leis_rev_otx", "net_rev_otx",
+    return loaded_rows(spark, staging_path, "snapshot_dt").select(*bk.HELD_KEY, "bus_rev_otx", "leis_rev_otx", "net_rev_otx",
                                                     "bus_psjs", "leis_psjs", "psjs")
 
 

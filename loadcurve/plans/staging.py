@@ -15,7 +15,7 @@ from loadcurve.operators.flown import FLOWN_KEY
 from loadcurve.operators.schedule import CAPACITY_KEY
 from loadcurve.plans.bookings import load_held_snapshots
 from loadcurve.plans.schedule import SCHEDULE_KEY, staged_capacity, staged_schedule
-from loadcurve.sources.staging import replace_days, sound_rows
+from loadcurve.sources.staging import loaded_rows, replace_days
 from loadcurve.sources.tables import Tables, fresh_dir
 
 # Day column of each staging table and the column whose total is reported.
@@ -60,7 +60,7 @@ def staging_tables_load(
     flown = fl.flown_pax(t.coupons, t.ticket_docs, start, last).where(F.col("opg_aln_cd") == DEFAULTS.carrier)
     leg = ("gmt_flt_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd")
     tables = {
-        "held": sound_rows(spark, f"{path}/held", "snapshot_dt"),
+        "held": loaded_rows(spark, f"{path}/held", "snapshot_dt"),
         "schedule": replace_days(schedule, f"{path}/schedule", "snapshot_dt", SCHEDULE_KEY, "schedule"),
         "capacity": replace_days(staged_capacity(t, start, last), f"{path}/capacity", "local_upl_dt", CAPACITY_KEY, "capacity"),
         "flown_pax": replace_days(flown, f"{path}/flown_pax", "local_upl_dt", FLOWN_KEY, "flown passengers"),

@@ -1,11 +1,19 @@
-"""Staging tables on shared storage: loads by day that survive a stop, and checked replaces."""
+"""Staging tables on shared storage: loads that become visible all at once, and checked replaces.
+
+A table that is loaded by day keeps every load in a folder of its own, ``load=<id>``, which nothing
+changes later. A load counts from the moment its entry, one small file, is added to the table's log.
+So a reader sees the state before or after a load and never a part of it, also when the load is stopped
+or runs beside the reader. Days that a later load replaced stay on storage, unseen.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from loadcurve.sources.tables import stored
@@ -19,33 +27,43 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_days(df: DataFrame, path: str, day: str, mode: str = "overwrite") -> None:
-    """Write ``df`` to the table at ``path``, partitioned by ``day``, in few files for each day.
+def add_load(df: DataFrame, path: str, day: str, key: Sequence[str], what: str = "staged table", extended: DataFrame | None = None) -> None:
+    """Write ``df`` to the table at ``path`` as one load, partitioned by ``day``, and make it visible once it is whole.
 
-    ``overwrite`` replaces the days that ``df`` has rows for and leaves all others; ``append`` adds to them.
+    The load takes the place of the days it has rows for, except those in ``extended`` (a column ``day``), which keep their
+    rows and get these too. All other days stay. Where two rows of the load share the key it fails and stays unseen.
     """
-    writer = df.hint("rebalance", day).write.mode(mode).partitionBy(day)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
-def log_days(spark: SparkSession, path: str, days: DataFrame, day: str) -> None:
-    """Record how many rows the staged table holds for each of ``days``: a later load trusts only these."""
-    counts = spark.read.parquet(path).join(F.broadcast(days), day, "left_semi").groupBy(day).agg(F.count(F.lit(1)).alias("n_rows"))
-    counts.withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{path}/_loads")
-
-
-def sound_rows(spark: SparkSession, path: str, day: str) -> DataFrame | None:
-    """Rows of the days that were staged to the end, or None when there are none.
-
-    A day counts as whole while it holds as many rows as its last finished load left there, so
-    what a stopped load has written, or a damaged day, is passed over.
+    load, spark = uuid.uuid4().hex[:12], df.sparkSession
+    df.hint("rebalance", day).write.partitionBy(day).parquet(f"{path}/load={load}")
+    written = spark.read.schema(df.schema).parquet(f"{path}/load={load}")
+    assert_unique(written, key, what)
+    days = written.groupBy(day).agg(F.count(F.lit(1)).alias("n_rows"))
+    if extended is None:
+        days = days.withColumn("extends", F.lit(False))
+    else:
+        days = days.join(extended.select(day).distinct().withColumn("extends", F.lit(True)), day, "left").fillna(False, ["extends"])
+    entry = days.withColumns({"load": F.lit(load), "loaded_at": F.current_timestamp()})
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/_loads")
+
+
+def loaded_rows(spark: SparkSession, path: str, day: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """Rows of the finished loads at ``path`` that no later one replaced, or None when there are none.
+
+    A day of which files are missing or damaged, so that its rows differ in number from those loaded, is passed over whole.
     """
-    staged, log = read_staged(spark, path), read_staged(spark, f"{path}/_loads")
-    if staged is None or log is None:
+    log = read_staged(spark, f"{path}/_loads")
+    if log is None:
         return None
-    last = log.groupBy(day).agg(F.max_by("n_rows", "logged_at").alias("n_rows"))
-    whole = staged.groupBy(day).agg(F.count(F.lit(1)).alias("n_rows")).join(last, [day, "n_rows"]).select(day)
-    return staged.join(F.broadcast(whole), day, "left_semi").select(*staged.columns)
+    fields = T.StructType([*schema.fields, T.StructField("load", T.StringType())]) if schema else None
+    staged = (spark.read.schema(fields) if fields else spark.read).parquet(path)
+    # One row per day and load: bounded by the calendar.
+    since = log.where("NOT extends").groupBy(day).agg(F.max("loaded_at").alias("since"))
+    valid = log.join(since, day, "left").where("since IS NULL OR loaded_at >= since").select("load", day, "n_rows")
+    found = staged.groupBy("load", day).agg(F.count(F.lit(1)).alias("found"))
+    checked = valid.join(found, ["load", day], "left").withColumn("whole", F.coalesce(F.col("found") == F.col("n_rows"), F.lit(False)))
+    whole = checked.groupBy(day).agg(F.every("whole").alias("whole"), F.collect_list("load").alias("loads")).where("whole")
+    seen = F.broadcast(whole.select(day, F.explode("loads").alias("load")))
+    return staged.join(seen, ["load", day], "left_semi").select(*[c for c in (schema.names if schema else staged.columns) if c != "load"])
 
 
 def assert_unique(df: DataFrame, key: Sequence[str], what: str = "table") -> None:
@@ -68,11 +86,9 @@ def replace_checked(df: DataFrame, path: str, key: Sequence[str], what: str = "s
 
 
 def replace_days(df: DataFrame, path: str, day: str, key: Sequence[str], what: str = "staged table") -> DataFrame:
-    """Replace the days that ``df`` has in the staged table after checking its key, and return the whole table.
+    """Replace the days that ``df`` has in the staged table if its key is unique, and return the whole table.
 
     Other days stay, so a new range adds to the ones staged before and a rerun adds nothing.
     """
-    df = stored(df, "checked")
-    assert_unique(df, key, what)
-    write_days(df, path, day)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    add_load(df, path, day, key, what)
+    return loaded_rows(df.sparkSession, path, day, df.schema)

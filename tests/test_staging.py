@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.plans import bookings, flown, schedule
+from loadcurve.sources import staging
 from loadcurve.sources.staging import replace_days
 from loadcurve.sources.tables import Tables
 from loadcurve.streaming.held import held_from_deltas, start_held_stream, unseen_rows
@@ -23,12 +25,12 @@ def same(a, b) -> bool:
 def test_a_load_that_was_stopped_is_made_whole(spark, sf001):
     path = tempfile.mkdtemp(prefix="held-") + "/t"
     whole = spark.createDataFrame(bookings.held_snapshot_load(spark, sf001, staging_path=path).collect())
-    files = sorted(glob.glob(f"{path}/snapshot_dt=*/*.parquet"))
-    assert len(files) <= 2 * len(glob.glob(f"{path}/snapshot_dt=*"))
+    files = sorted(glob.glob(f"{path}/load=*/snapshot_dt=*/*.parquet"))
+    assert len(files) <= 2 * len(glob.glob(f"{path}/load=*/snapshot_dt=*"))
     for f in files[::3]:
         os.remove(f)
     # A day that a stopped load has begun, without an entry in the log.
-    spark.read.parquet(files[1]).limit(1).write.parquet(os.path.dirname(files[1]) + "/../snapshot_dt=2017-01-01")
+    spark.read.parquet(files[1]).limit(1).write.parquet(f"{path}/load=stopped/snapshot_dt=2017-01-01")
     again = bookings.held_snapshot_load(spark, sf001, staging_path=path)
     assert again.count() == whole.count() and same(whole, again)
 
@@ -53,6 +55,33 @@ def test_a_repeated_key_is_not_staged(spark):
         replace_days(rows, tempfile.mkdtemp(prefix="staged-") + "/t", "day", ["day", "flight"])
 
 
+def test_readers_see_a_load_only_when_it_is_whole(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="staged-") + "/t"
+    table = lambda *rows: spark.createDataFrame(rows, "day date, flight int, pax int")
+    one, two, three = (dt.date(2018, 1, d) for d in (1, 2, 3))
+    seen = lambda: sorted(tuple(r)[1:] for r in staging.loaded_rows(spark, path, "day").select("day", "flight", "pax").collect())
+    staging.add_load(table((one, 1, 10), (two, 1, 20)), path, "day", ["day", "flight"])
+    reader = staging.loaded_rows(spark, path, "day")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        # The rows are on storage by now, the entry is not.
+        m.setattr(staging, "assert_unique", stop)
+        staging.add_load(table((one, 1, 99), (three, 1, 99)), path, "day", ["day", "flight"])
+    assert seen() == [(1, 10), (1, 20)]
+    with pytest.raises(ValueError, match="not unique"):
+        staging.add_load(table((one, 1, 98), (one, 1, 97)), path, "day", ["day", "flight"])
+    assert seen() == [(1, 10), (1, 20)]
+    # The first day gets another row, the second is replaced, the third is new.
+    staging.add_load(table((one, 2, 11), (two, 1, 21), (three, 1, 30)), path, "day", ["day", "flight"], extended=table((one, 0, 0)))
+    assert seen() == [(1, 10), (1, 21), (1, 30), (2, 11)]
+    assert sorted(r["pax"] for r in reader.collect()) == [10, 20]
+    staging.add_load(table((one, 5, 12)), path, "day", ["day", "flight"])
+    assert seen() == [(1, 21), (1, 30), (5, 12)]
+
+
 def test_only_rows_repeated_whole_count_as_seen(spark):
     """One order on one flight and day in two cabins and on two legs, sent again with a third leg."""
     seen = tempfile.mkdtemp(prefix="held-rows-") + "/seen"
