@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.columns import days_between, in_ranges
@@ -271,6 +271,46 @@ def missing_snapshot_rows(
     return out.where(F.greatest(*reads))
 
 
+def bridged_held(held: DataFrame, snapshot_days: DataFrame) -> DataFrame:
+    """``held`` with the rows of every taken snapshot repeated on the missing days that follow it.
+
+    ``snapshot_days`` lists the days taken, one row each. Only missing days add rows, so a complete calendar costs one
+    small join. What reads ``held`` by day then finds the last state known instead of no bookings.
+    """
+    following = F.lead("snapshot_dt").over(Window.orderBy("snapshot_dt"))
+    gaps = snapshot_days.select("snapshot_dt", F.coalesce(F.datediff(following, "snapshot_dt") - 1, F.lit(0)).alias("_gap"))
+    # One row per calendar day.
+    rows = held.join(F.broadcast(gaps), "snapshot_dt")
+    days = F.explode(F.sequence(F.lit(0), F.col("_gap"))).alias("_k")
+    rows = rows.select("*", days).withColumn("snapshot_dt", F.date_add("snapshot_dt", F.col("_k")))
+    return rows.select(*held.columns)
+
+
+def bridged_measures(
+    as_of: DataFrame,
+    held: DataFrame,
+    snapshot_days: DataFrame,
+    staged_capacity: DataFrame,
+    offset: int = DEFAULTS.hist_offset_days,
+    lags: tuple[int, int] = DEFAULTS.lags,
+) -> DataFrame:
+    """The fourteen measures of each capacity-as-of row, where a missing snapshot day reads as the last one before it.
+
+    Rows are those from the first to the last snapshot day. A measure that reads a day before the first snapshot is
+    null, and last year's measures are null where last year had no capacity.
+    """
+    lw, l4w = lags
+    back = {"vlw": lw, "vl4w": l4w, "vfw_hist": offset, "hist": offset, "vlw_hist": offset + lw, "vl4w_hist": offset + l4w}
+    span = F.broadcast(snapshot_days.agg(F.min("snapshot_dt").alias("_first"), F.max("snapshot_dt").alias("_last")))
+    rows = as_of.select(*PANEL_KEY).distinct().join(span, F.col("snapshot_dt").between(F.col("_first"), F.col("_last")))
+    rows = prior_year_capacity(rows, staged_capacity, offset)
+    vals = shifted_held(bridged_held(held, snapshot_days), panel_shifts(lags, offset)).withColumnRenamed("local_upl_dt", "local_dep_dt")
+    rows = rows.join(vals, list(PANEL_KEY), "left")
+    rows = rows.select(*PANEL_KEY, "_first", *measure_columns(F.col("capacity_ly").isNotNull()))
+    known = {m: F.date_sub("snapshot_dt", back.get(m.partition("psjs_")[2], 0)) >= F.col("_first") for m in MEASURES}
+    return rows.select(*PANEL_KEY, *[F.when(known[m], F.col(m)).alias(m) for m in MEASURES])
+
+
 PANEL_COLUMNS = (
     *SCHEDULE_COLUMNS,
     "cbn_cd",

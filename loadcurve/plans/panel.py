@@ -42,6 +42,7 @@ def build_snapshot_panel(
     offset: int = DEFAULTS.hist_offset_days,
     snapshot_days=None,
     keep_base: bool = False,
+    bridge_gaps: bool = False,
 ) -> DataFrame:
     """The long panel from the source tables (forecast mode skips the flown joins).
 
@@ -51,6 +52,7 @@ def build_snapshot_panel(
     With ``keep_base`` the panel base is written once to the shared folder
     and reused by later calls on the same tables object, so a job that needs
     the panel both with and without flown values aggregates the bookings once.
+    With ``bridge_gaps`` a snapshot day never taken reads as the last one before it instead of as no bookings.
     """
 
     def base() -> DataFrame:
@@ -58,17 +60,21 @@ def build_snapshot_panel(
         if snapshot_days is not None:
             if not snapshot_days:
                 raise ValueError("snapshot_days is empty")
-            held_days = pn.read_days(snapshot_days, offset=offset)
+            # The day before a gap can be any one, so bridging reads them all.
+            held_days = None if bridge_gaps else pn.read_days(snapshot_days, offset=offset)
             sched = staged_schedule(t, min(snapshot_days), max(snapshot_days))
             sched = sched.where(F.col("snapshot_dt").isin(*sorted(snapshot_days)))
         else:
             sched = staged_schedule(t)
         cap = staged_capacity(t)
-        return pn.panel_base(sch.scheduled_capacity(sched, cap), _held(t, held_days), cap, offset=offset)
+        held = _held(t, held_days)
+        if bridge_gaps:
+            held = pn.bridged_held(held, bk.snapshot_days(t.booking_legs))
+        return pn.panel_base(sch.scheduled_capacity(sched, cap), held, cap, offset=offset)
 
     if keep_base:
         days_key = "all" if snapshot_days is None else ",".join(d.isoformat() for d in sorted(snapshot_days))
-        rows = t.kept(f"panel-base-{offset}-{hashlib.sha1(days_key.encode()).hexdigest()[:12]}", base)
+        rows = t.kept(f"panel-base-{offset}-{'bridged-' * bridge_gaps}{hashlib.sha1(days_key.encode()).hexdigest()[:12]}", base)
     else:
         rows = base()
     if forecast:
@@ -163,6 +169,46 @@ def missing_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return pn.missing_snapshot_rows(sch.capacity_as_of(staged_schedule(t), cap), bk.snapshot_days(t.booking_legs), cap)
 
 
+def gap_bridged_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The panel's booking measures on every day, where a snapshot never taken reads as the last one before it."""
+    t = Tables(spark, base_dir)
+    cap = staged_capacity(t)
+    return pn.bridged_measures(sch.capacity_as_of(staged_schedule(t), cap), _held(t), bk.snapshot_days(t.booking_legs), cap)
+
+
+def _last_known(days_back: int, year_back: int) -> str:
+    """Joins of the last snapshot taken by a day, and of the held row there."""
+    k = days_back
+    return f"""LEFT JOIN cal c{k} ON c{k}.day = CAST(y.snapshot_dt - INTERVAL {k} DAY AS DATE)
+LEFT JOIN h h{k} ON h{k}.snapshot_dt = c{k}.taken AND h{k}.local_upl_dt = CAST(y.local_dep_dt - INTERVAL {year_back} DAY AS DATE)
+  AND h{k}.opg_flt_no = y.opg_flt_no AND h{k}.upl_stn_cd = y.upl_stn_cd AND h{k}.dsg_stn_cd = y.dsg_stn_cd AND h{k}.cbn_cd = y.cbn_cd
+"""
+
+
+def _bridged(column: str) -> str:
+    """The seven measures of a held column from the joined rows."""
+
+    def b(k: int) -> str:
+        return f"(CASE WHEN c{k}.taken IS NOT NULL THEN coalesce(h{k}.{column}, 0) END)"
+
+    now = {"": b(0), "_vl4w": f"{b(0)} - {b(28)}", "_vlw": f"{b(0)} - {b(7)}"}
+    past = {"_vfw_hist": f"{b(358)} - {b(365)}", "_hist": b(365), "_vl4w_hist": f"{b(365)} - {b(393)}", "_vlw_hist": f"{b(365)} - {b(372)}"}
+    past = {n: f"CASE WHEN y.capacity_ly IS NOT NULL THEN {x} END" for n, x in past.items()}
+    return ", ".join(f"{x} AS held_{column}{n}" for n, x in (now | past).items())
+
+
+GAP_BRIDGED_PANEL_SQL = (
+    "WITH y AS (" + PRIOR_YEAR_HELD_SQL + "), h AS (" + HELD_BOOKINGS_SQL + """), d AS (SELECT DISTINCT snapshot_dt FROM booking_legs),
+span AS (SELECT min(snapshot_dt) AS a, max(snapshot_dt) AS z FROM d),
+days AS (SELECT CAST(x AS DATE) AS day FROM (SELECT unnest(generate_series(a, z, INTERVAL 1 DAY)) AS x FROM span)),
+cal AS (SELECT day, max(snapshot_dt) AS taken FROM days JOIN d ON snapshot_dt <= day GROUP BY day)
+SELECT y.snapshot_dt, y.local_dep_dt, y.opg_flt_no, y.upl_stn_cd, y.dsg_stn_cd, y.cbn_cd, """
+    + _bridged("bus_psjs") + ", " + _bridged("psjs")
+    + " FROM y JOIN days ON days.day = y.snapshot_dt\n"
+    + "".join(_last_known(k, 0) for k in (0, 7, 28)) + "".join(_last_known(k, 365) for k in (365, 358, 372, 393))
+)
+
+
 def _not_taken(*days_back: int) -> str:
     """SQL that is true when one of the days so many days before the snapshot has no booking row."""
     return " OR ".join(f"CAST(snapshot_dt - INTERVAL {d} DAY AS DATE) NOT IN (SELECT snapshot_dt FROM d)" for d in days_back)
@@ -194,10 +240,10 @@ FILLED_WITH_ZERO = (*pn.MEASURES, "psjs_ly", "capacity_ly")
 
 
 def build_clean_panel(
-    t: Tables, forecast: bool = False, every: int = 7, drop_incomplete: bool = True, keep_base: bool = False
+    t: Tables, forecast: bool = False, every: int = 7, drop_incomplete: bool = True, keep_base: bool = False, bridge_gaps: bool = False
 ) -> CleanPanel:
-    """Clean the panel built from the source tables; see ``clean_panel_parts``."""
-    panel = build_snapshot_panel(t, forecast=forecast, keep_base=keep_base)
+    """Clean the panel built from the source tables; see ``build_snapshot_panel`` and ``clean_panel_parts``."""
+    panel = build_snapshot_panel(t, forecast=forecast, keep_base=keep_base, bridge_gaps=bridge_gaps)
 
     def fares() -> DataFrame:
         route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
