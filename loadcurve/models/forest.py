@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Flights of a partition that trees are grown on.
+PARTITION_ROWS = 20_000
+
+
 def canonical(rows: DataFrame) -> DataFrame:
-    """Rows hashed to the session's shuffle partitions and sorted inside them.
+    """Rows in partitions and an order that follow from the rows alone.
 
-    MLlib draws bootstrap samples per partition, so fixing the layout by the
-    flight key makes a seeded fit independent of how the input arrived. It depends
-    on ``spark.sql.shuffle.partitions``, which grows with the cluster and the data.
+    MLlib draws bootstrap samples per partition, so a layout by the flight key, in as many partitions as the
+    number of rows asks for, makes a seeded fit independent of how the input arrived and of the session's settings.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = 1 + rows.count() // PARTITION_ROWS
     return rows.repartition(partitions, "opg_flt_no", "local_dep_dt").sortWithinPartitions("opg_flt_no", "local_dep_dt")
 
 

@@ -13,8 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loadcurve.models import forest, mlp
 from loadcurve.models import metrics as mt
-from loadcurve.models import mlp
 from loadcurve.models.forest import fit_random_forest
 from loadcurve.models.linear import fit_least_squares, fit_linear_svr, fit_ridge
 from loadcurve.models.mlp import fit_mlp
@@ -134,6 +134,20 @@ def test_order_and_partitioning_do_not_change_predictions(data):
         assert np.allclose(a, b, rtol=1e-9, atol=1e-9)
 
 
+def test_forest_does_not_depend_on_shuffle_partitions(spark, data, monkeypatch):
+    df, _, _ = data
+    # Several partitions also for these few rows.
+    monkeypatch.setattr(forest, "PARTITION_ROWS", 20)
+    before, fits = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in (4, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            fits.append(_pred(fit_random_forest(df.where(F.col("split") == "train"), trees=10, seed=2), df))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert np.array_equal(*fits)
+
+
 def test_store_round_trip_and_layout_check(spark, data):
     df, _, _ = data
     layout = FeatureLayout((7,), ("A", "B"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcurve.plans import daily
-from loadcurve.plans.panel import build_clean_panel
+from loadcurve.plans.panel import build_clean_panel, build_snapshot_panel, gap_bridged_panel
 from loadcurve.plans.staging import scheduled_period, staging_tables_load
 from loadcurve.sources.tables import SOURCE_TABLES, Tables, fresh_dir
 
@@ -65,3 +65,18 @@ def test_future_flights_carry_last_years_passengers(spark, sf001):
         flown[leg] += tickets[r["aln_no"], r["prime_doc_id"]]
     got = {tuple(r)[:5]: r["psjs_ly"] for r in rows.select("local_dep_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd", "psjs_ly").collect()}
     assert got == {leg: flown[leg] for leg in got} and any(got.values())
+
+
+def test_a_missing_snapshot_day_reads_as_the_one_before(spark, sf001):
+    t = Tables(spark, sf001)
+    held_by_day = gap_bridged_panel(spark, sf001).groupBy("snapshot_dt").agg(F.sum("held_psjs").alias("n"))
+    day = held_by_day.join(t.booking_legs.select("snapshot_dt").distinct(), "snapshot_dt").orderBy(F.desc("n")).first()[0]
+    gone = t.replaced(booking_legs=t.booking_legs.where(F.col("snapshot_dt") != F.lit(day)))
+
+    def held(tables: Tables, bridge_gaps: bool) -> int:
+        return build_snapshot_panel(tables, forecast=True, snapshot_days=[day], bridge_gaps=bridge_gaps).agg(F.sum("held_psjs")).first()[0]
+
+    whole = held(t, False)
+    assert whole > 0 and held(t, True) == whole
+    assert not held(gone, False)
+    assert held(gone, True) == pytest.approx(whole, rel=0.25)
