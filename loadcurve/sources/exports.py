@@ -11,17 +11,21 @@ case; the few export names that differ from the library's are renamed.
 
 The route-group file is tab-separated and starts with a row-number column,
 which is dropped.
+
+Files handed over by others can hold damaged lines. ``checked_lines`` reads every line and says
+why one can't be used, so that lines read and lines reported add up to the file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
 from loadcurve.functions.columns import MONEY
+from loadcurve.sources.tables import stored
 
 # Export names (lower-cased) that differ from the library's column names: the
 # own fare column, and the warehouse's names of the weekly and four-weekly
@@ -48,10 +52,22 @@ INT_COLUMNS = ("dow_no", "opg_flt_no", "capacity", "capacity_ly", "flown_capacit
 # any other column stays text.
 COUNT_PARTS = ("psjs", "pax")
 
+# Dates are read with or without leading zeros, and written with them.
 DATE_FORMAT = "d/M/yyyy"
 TIME_FORMAT = "d/M/yyyy H:m:s"
+WRITTEN_DATE = "dd/MM/yyyy"
+WRITTEN_TIME = "dd/MM/yyyy HH:mm:ss"
 NULL_TEXT = "?"
 
+# What a field of each type has to look like; a cast then tells whether the value exists.
+FIELD_PATTERNS = {
+    "date": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "timestamp_ntz": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}$",
+    "int": r"^[+-]?\d+$",
+    "bigint": r"^[+-]?\d+$",
+    MONEY: r"^[+-]?\d+(\.\d+)?$",
+}
+
 
 def export_name(name: str) -> str:
     """The library's name for an export column."""
@@ -59,22 +75,38 @@ def export_name(name: str) -> str:
     return EXPORT_RENAMES.get(low, low)
 
 
-def typed(name: str) -> Column:
-    """Cast a text column to its type by name."""
-    c = F.col(name)
+def column_type(name: str) -> str:
+    """The type of an export column, by its name."""
     if name in DATE_COLUMNS:
-        return F.to_date(c, DATE_FORMAT).alias(name)
+        return "date"
     if name in TIME_COLUMNS:
-        return F.to_timestamp_ntz(c, F.lit(TIME_FORMAT)).alias(name)
+        return "timestamp_ntz"
     if name in TEXT_COLUMNS:
-        return c.alias(name)
+        return "string"
     if name in MONEY_COLUMNS:
-        return c.cast(MONEY).alias(name)
+        return MONEY
     if name in INT_COLUMNS:
-        return c.cast("int").alias(name)
-    if any(part in name for part in COUNT_PARTS):
-        return c.cast("long").alias(name)
-    return c.alias(name)
+        return "int"
+    return "bigint" if any(part in name for part in COUNT_PARTS) else "string"
+
+
+def typed(name: str) -> Column:
+    """Cast a text column to its type by name."""
+    c, kind = F.col(name), column_type(name)
+    if kind == "date":
+        return F.to_date(c, DATE_FORMAT).alias(name)
+    if kind == "timestamp_ntz":
+        return F.to_timestamp_ntz(c, F.lit(TIME_FORMAT)).alias(name)
+    return c.cast(kind).alias(name)
+
+
+def value_or_null(field: Column, kind: str) -> Column:
+    """The field's value in the given type, null where it has none (a month 13, a letter in a number)."""
+    if kind == "string":
+        # An empty text is written as two quotes.
+        return F.when(field == '""', "").otherwise(field)
+    iso = F.regexp_replace(field, r"^(\d+)/(\d+)/(\d+)", "$3-$2-$1") if kind in ("date", "timestamp_ntz") else field
+    return F.when(field.rlike(FIELD_PATTERNS[kind]), iso.try_cast(kind))
 
 
 def read_export(
@@ -121,17 +153,65 @@ def read_route_groups_export(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*raw.columns[1:])
 
 
-def write_export(df: DataFrame, path: str, sep: str = ",") -> None:
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line`` (from 1, on through the parts of the file in the order of their names) and ``text`` of every line below the headers.
+
+    Every part starts with a header. The tasks that read the file number their own lines; only one
+    row for each block of the file is ordered as a whole.
+    """
+    block = ["_metadata.file_path", "_metadata.file_block_start"]
+    read = spark.read.text(path).select(*[F.col(c).alias(n) for c, n in zip(block, ("part", "start"), strict=True)], F.col("value").alias("text"))
+    # Written first, so that the numbers given while reading can't differ between the two uses below.
+    lines = stored(read.withColumn("place", F.monotonically_increasing_id()), "lines")
+    blocks = lines.groupBy("part", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("part", "start").rowsBetween(Window.unboundedPreceding, -1)
+    headers = Window.orderBy("part", "start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    header = F.when(F.col("start") == 0, 1).otherwise(0)
+    begins = blocks.select(
+        "part", "start", "first", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.sum(header).over(headers)).alias("before")
+    )
+    placed = lines.join(begins, ["part", "start"]).withColumn("nth", F.col("place") - F.col("first") + 1)
+    return placed.where("start > 0 OR nth > 1").select((F.col("before") + F.col("nth")).alias("line"), "text")
+
+
+def checked_lines(spark: SparkSession, path: str, sep: str = ",", renames: dict[str, str] | None = None) -> DataFrame:
+    """Every line of an export: ``line``, its typed columns, ``reason`` and ``bad_text``.
+
+    A line with another number of fields than the header has the reason ``fields``; one with a field that
+    is neither ``?`` nor a value of its column's type has the reason ``value``. Both keep their exact text
+    in ``bad_text`` and have null columns. Usable lines have null in both. Fields hold no separators, as in
+    the files that ``write_export`` writes from the extracts. Names and types follow the same rules as in ``read_export``.
+    """
+    extra = renames or {}
+    header = spark.read.option("header", True).option("sep", sep).csv(path).columns
+    names = [export_name(c) for c in header]
+    names = [extra.get(n, n) if extra.get(n, n) not in names else n for n in names]
+    split = numbered_lines(spark, path).withColumn("fields", F.split("text", f"\\Q{sep}\\E", -1))
+    fields = [F.get("fields", F.lit(i)) for i in range(len(names))]
+    values = [value_or_null(f, column_type(n)) for f, n in zip(fields, names, strict=True)]
+    unreadable = F.lit(False)
+    for f, v in zip(fields, values, strict=True):
+        unreadable = unreadable | ((f != NULL_TEXT) & v.isNull())
+    reason = F.when(F.size("fields") != len(names), "fields").when(unreadable, "value")
+    judged = split.withColumn("reason", reason)
+    columns = [F.when(F.col("reason").isNull() & (f != NULL_TEXT), v).alias(n) for f, v, n in zip(fields, values, names, strict=True)]
+    return judged.select("line", *columns, "reason", F.when(F.col("reason").isNotNull(), F.col("text")).alias("bad_text"))
+
+
+def write_export(df: DataFrame, path: str, sep: str = ",", order: Sequence[str] = ()) -> None:
     """Write a DataFrame in the export format: header, ``?`` for null, day/month/year dates.
 
-    The files are written by the executors in parallel, one per partition.
+    The files are written by the executors in parallel, one per partition. With ``order`` the rows are
+    sorted by the values of these columns, then by all others, through the parts of the file in the order of their names.
     """
+    if order:
+        df = df.orderBy(*order, *[c for c in df.columns if c not in order])
     out = []
     for f in df.schema.fields:
         if isinstance(f.dataType, DateType):
-            out.append(F.date_format(f.name, DATE_FORMAT).alias(f.name))
+            out.append(F.date_format(f.name, WRITTEN_DATE).alias(f.name))
         elif isinstance(f.dataType, TimestampNTZType):
-            out.append(F.date_format(f.name, TIME_FORMAT).alias(f.name))
+            out.append(F.date_format(f.name, WRITTEN_TIME).alias(f.name))
         else:
             out.append(F.col(f.name))
     (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import flown as fl
 from loadcurve.operators import market as mk
+from loadcurve.plans.exports import export_files
 from loadcurve.plans.panel import build_clean_panel, build_snapshot_panel, clean_panel_from_exports
 from loadcurve.sources import exports as ex
 from loadcurve.sources.tables import Tables, fresh_dir
@@ -80,3 +81,43 @@ def test_cleaning_from_exports_matches_tables(spark, sf001):
     assert got.dtds == want.dtds
     assert got.rows.count() > 0
     assert _differs(got.rows.select(*want.rows.columns), want.rows) == 0
+
+
+def test_every_line_is_read_or_reported(spark):
+    # Made-up fares, with lines damaged for the test; two parts with a header each.
+    header = "OPG_FLT_NO,UPL_STN_CD,MIN_BA_PRICE,LOCAL_DEP_DT"
+    good = "601,XHA,80.00,05/03/2018 06:30:00"
+    damaged = ["601,XHA,80.00", "601,XHA,80.00,05/03/2018 06:30:00,", "", "6e1,XHA,80.00,?", "601,XHA,80.0.0,?", "601,XHA,?,05/13/2018 06:30:00",
+               "601,XHA,?,29/02/2019 06:30:00", "99999999999,XHA,?,?"]
+    path = fresh_dir(spark, "export-test") + "/lines"
+    lines = [good, *damaged, "?,?,?,?", good]
+    for part in (lines[:4], lines[4:]):
+        spark.createDataFrame([(t,) for t in [header, *part]], "value string").coalesce(1).write.mode("append").text(path)
+    rows = ex.checked_lines(spark, path, renames={"local_dep_dt": "sched_dep_tm"}).orderBy("line").collect()
+    assert [r.line for r in rows] == list(range(1, len(lines) + 1))
+    assert sorted(r.bad_text for r in rows if r.reason) == sorted(damaged)
+    assert all((r.reason == "fields") == (r.bad_text.count(",") != 3) for r in rows if r.reason)
+    read = [tuple(map(str, r[1:5])) for r in rows if not r.reason]
+    assert sorted(read) == sorted([("601", "XHA", "80.00", "2018-03-05 06:30:00")] * 2 + [("None",) * 4])
+
+
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark):
+    path = fresh_dir(spark, "export-test") + "/blocks"
+    df = spark.range(20_000).select((F.col("id") * 7919 % 20_000).cast("int").alias("DTD"))
+    ex.write_export(df.repartition(5), path, order=["DTD"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        lines = ex.checked_lines(spark, path)
+        assert lines.where("line = dtd + 1 AND reason IS NULL").count() == lines.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_panel_file_is_sorted(spark, sf001):
+    folder = fresh_dir(spark, "export-test")
+    export_files(spark, sf001, folder)
+    rows = ex.checked_lines(spark, f"{folder}/panel").orderBy("line").collect()
+    keys = [(r.snapshot_dt, r.local_flt_dt, r.opg_flt_no, r.upl_stn_cd) for r in rows]
+    assert keys and keys == sorted(keys)
+    assert not any(r.reason for r in rows)
