@@ -16,13 +16,17 @@ The watermark moves only after the partitions are written, so a refresh that
 stops part-way is simply run again: it recomputes the same days and writes
 the same rows.
 
-Schedule, capacity and flown tables are read as they stand; a change there
-(a retimed flight, a new aircraft) calls for ``store_panel`` over the days it
-touches, not for a refresh.
+Changes in the other tables (a retimed flight, a new aircraft, coupons that came later) are
+found by comparing the stored panel with a new one made without the bookings, the
+largest table by far: a digest per snapshot day of all columns but the booking measures tells
+which days differ, and those are rebuilt too. A changed booking score is not
+noticed; it calls for ``store_panel``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,21 +72,39 @@ def _write_partitions(panel: DataFrame, panel_path: str, dynamic: bool) -> None:
     out.parquet(panel_path)
 
 
-def store_panel(t: Tables, panel_path: str) -> DataFrame:
+def store_panel(t: Tables, panel_path: str, offset: int = DEFAULTS.hist_offset_days) -> DataFrame:
     """Build the whole panel, store it by snapshot day with its load watermark, and return it."""
     spark = t.spark
     watermark = t.booking_legs.agg(F.max("load_ts").cast("string")).first()[0]
-    _write_partitions(build_snapshot_panel(t), panel_path, dynamic=False)
+    _write_partitions(build_snapshot_panel(t, offset=offset), panel_path, dynamic=False)
     _write_state(spark, panel_path, watermark)
     return read_panel(spark, panel_path)
 
 
+def day_digests(panel: DataFrame) -> DataFrame:
+    """``snapshot_dt``, ``n`` and ``digest`` of a panel's rows, over all columns but the booking measures."""
+    columns = [c for c in pn.PANEL_COLUMNS if c not in pn.MEASURES]
+    # The hash passes over nulls, so it also takes which columns are null.
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
+    return panel.groupBy("snapshot_dt").agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("digest"))
+
+
+def changed_days(t: Tables, panel_path: str, offset: int = DEFAULTS.hist_offset_days) -> dict[dt.date, bool]:
+    """Snapshot days whose schedule, capacity or flown values differ from the stored panel, and whether they still have rows."""
+    unbooked = build_snapshot_panel(t.replaced(booking_legs=t.booking_legs.where(F.lit(False))), offset=offset)
+    now, before = day_digests(unbooked).alias("now"), day_digests(read_panel(t.spark, panel_path)).alias("before")
+    same = F.col("now.n").eqNullSafe(F.col("before.n")) & F.col("now.digest").eqNullSafe(F.col("before.digest"))
+    both = now.join(before, F.col("now.snapshot_dt") == F.col("before.snapshot_dt"), "full").where(~same)
+    day = F.coalesce("now.snapshot_dt", "before.snapshot_dt")
+    return {r[0]: r[1] for r in both.select(day, F.col("now.n").isNotNull()).collect()}
+
+
 def refresh_panel(t: Tables, panel_path: str, offset: int = DEFAULTS.hist_offset_days) -> DataFrame:
-    """Bring the stored panel up to date with booking rows loaded after its watermark.
+    """Bring the stored panel up to date with all tables.
 
     Only the touched snapshot days reach the driver (one row per calendar
     day, with the latest load time among its new rows); the rows themselves
-    stay on the executors. Without a stored panel this is ``store_panel``.
+    stay on the executors. Without a stored panel, or when a stored day has lost its last row, this is ``store_panel``.
     """
     spark = t.spark
     watermark = read_watermark(spark, panel_path)
@@ -91,9 +113,12 @@ def refresh_panel(t: Tables, panel_path: str, offset: int = DEFAULTS.hist_offset
     load_type = t.booking_legs.schema["load_ts"].dataType
     fresh = t.booking_legs.where(F.col("load_ts") >= F.lit(watermark).cast(load_type))
     touched = fresh.groupBy("snapshot_dt").agg(F.max("load_ts").cast("string").alias("last_load")).collect()
-    if not touched:
+    changed = changed_days(t, panel_path, offset)
+    if not all(changed.values()):
+        return store_panel(t, panel_path, offset)
+    days = pn.reading_days({r["snapshot_dt"] for r in touched}, offset=offset) | set(changed)
+    if not days:
         return read_panel(spark, panel_path)
-    days = pn.reading_days({r["snapshot_dt"] for r in touched}, offset=offset)
     _write_partitions(build_snapshot_panel(t, snapshot_days=days, offset=offset), panel_path, dynamic=True)
-    _write_state(spark, panel_path, max(r["last_load"] for r in touched))
+    _write_state(spark, panel_path, max([watermark, *(r["last_load"] for r in touched)]))
     return read_panel(spark, panel_path)
