@@ -11,10 +11,18 @@ gives the same rows the same places.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadcurve.sources.staging import stored
+
+# Blocks whose part of the matrix one task draws at a time.
+GROUP = 1_000
+
 
 def drawn(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
     """How many of ``taken`` rows drawn without replacement are among the ``good`` ones, for totals of any size.
@@ -34,19 +42,62 @@ def drawn(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
     return low + int(np.searchsorted(sums, rng.random() * sums[-1], side="right"))
 
 
-def communication_matrix(blocks: list[int], shards: list[int], seed: int) -> np.ndarray:
-    """Rows that each block (of the given sizes) sends to each shard; rows and columns add up to the sizes."""
+def drawn_together(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """``drawn`` for many independent draws."""
+    out = np.zeros(len(good), np.int64)
+    # The library's own draws hold for totals below a billion.
+    small = good + bad < 10**9
+    out[small] = rng.hypergeometric(good[small], bad[small], taken[small])
+    for i in np.flatnonzero(~small):
+        out[i] = drawn(rng, int(good[i]), int(bad[i]), int(taken[i]))
+    return out
+
+
+def communication_matrix(blocks: list[int], shards: list[int], seed: int | list[int]) -> np.ndarray:
+    """Rows that each block (of the given sizes) sends to each shard; rows and columns add up to the sizes.
+
+    The blocks are halved again and again: how many rows the left half of some blocks sends to each shard is
+    one draw from what all of them send, and what then happens in the two halves is independent.
+    """
     rng = np.random.default_rng(seed)
-    room = list(shards)
-    matrix = np.zeros((len(blocks), len(shards)), np.int64)
-    for i, left in enumerate(blocks):
-        rest = sum(room)
+    before = np.concatenate(([0], np.cumsum(np.array(blocks, np.int64))))
+    firsts, ends = np.array([0]), np.array([len(blocks)])
+    room = np.array([shards], np.int64)
+    while len(firsts) < len(blocks):
+        middle = (firsts + ends + 1) // 2
+        left, rest = before[middle] - before[firsts], room.sum(axis=1)
+        sent = np.zeros_like(room)
         for j in range(len(shards)):
-            rest -= room[j]
-            matrix[i, j] = drawn(rng, room[j], rest, left)
-            left -= int(matrix[i, j])
-            room[j] -= int(matrix[i, j])
-    return matrix
+            rest = rest - room[:, j]
+            sent[:, j] = drawn_together(rng, room[:, j], rest, left)
+            left = left - sent[:, j]
+        # Left and right halves side by side, without the empty right half of a single block.
+        room = np.stack([sent, room - sent], axis=1).reshape(-1, len(shards))
+        firsts, ends = np.stack([firsts, middle], axis=1).ravel(), np.stack([middle, ends], axis=1).ravel()
+        used = firsts < ends
+        room, firsts, ends = room[used], firsts[used], ends[used]
+    return room if blocks else np.zeros((0, len(shards)), np.int64)
+
+
+def shard_ends(spark: SparkSession, sizes: dict[int, int], wanted: list[int], seed: int) -> DataFrame:
+    """``_block`` and ``_ends``: up to which place in a block its rows go to each shard.
+
+    The matrix is drawn for groups of blocks first; the rows of a group are then drawn in a task.
+    """
+    order = sorted(sizes)
+    groups = [order[i : i + GROUP] for i in range(0, len(order), GROUP)]
+    rooms = communication_matrix([sum(sizes[b] for b in g) for g in groups], wanted, seed)
+    given = [(i, g, [sizes[b] for b in g], room.tolist()) for i, (g, room) in enumerate(zip(groups, rooms, strict=True))]
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, members, counts, room in batch.itertuples(index=False):
+                matrix = communication_matrix(list(counts), list(room), [seed, 1 + i])
+                yield pd.DataFrame({"_block": members, "_ends": list(matrix.cumsum(axis=1))})
+
+    rows = spark.createDataFrame(given, "part long, members array<long>, counts array<long>, room array<long>")
+    # Written, so that both uses read the same and Spark knows the size when it picks the join.
+    return stored(rows.mapInPandas(draw, "_block long, _ends array<long>"), "shard_ends")
 
 
 def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, blocks: int | None = None) -> DataFrame:
@@ -56,7 +107,7 @@ def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, blocks: int
     likely over seeds. Nulls, repeated rows and any column types but maps are fine: rows equal
     in all columns are interchangeable. Columns of ``df`` named like the new ones give way to them. No rows give no rows. ``blocks`` (default: the
     session's shuffle partitions) sets how many tasks share each exchange. The driver
-    holds one number for each block and shard.
+    holds one number for each block, and one for each shard and ``GROUP`` blocks.
     """
     spark = df.sparkSession
     blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,13 +124,11 @@ def shuffled_into_shards(df: DataFrame, shards: int, seed: int = 0, blocks: int
     sizes = dict(rows.select(block.alias("block")).groupBy("block").count().collect())
     total = sum(sizes.values())
     wanted = [total // shards + (j < total % shards) for j in range(shards)]
-    order = sorted(sizes)
-    bounds = communication_matrix([sizes[b] for b in order], wanted, seed).cumsum(axis=1)
-    ends = spark.createDataFrame([(b, row.tolist()) for b, row in zip(order, bounds, strict=True)], "_block long, _ends array<long>")
+    ends = shard_ends(spark, sizes, wanted, seed)
 
     def dealt(part: DataFrame) -> DataFrame:
         in_block = Window.partitionBy("_block").orderBy(F.xxhash64("_row", F.lit(2)), "_row")
-        placed = part.withColumn("_block", block).withColumn("_place", F.row_number().over(in_block)).join(F.broadcast(ends), "_block")
+        placed = part.withColumn("_block", block).withColumn("_place", F.row_number().over(in_block)).join(ends, "_block")
         return placed.withColumn("shard", F.size(F.filter("_ends", lambda end: end < F.col("_place"))))
 
     # Where each piece of a shard begins follows from the rows' hashes alone.

@@ -74,10 +74,23 @@ def held_out(id_col: str | Column) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def least_hashes(rows: DataFrame, id_col: str, most: int) -> DataFrame:
+    """Up to ``most`` of ``rows``, whose ids are unique: those whose id has the least hashes.
+
+    A bound on the hash leaves little more than ``most`` rows to be sorted, however many there are.
+    """
+    hashed = F.xxhash64(id_col)
+    # Ten standard deviations more than needed, so that the bound never cuts into the sample.
+    share = (most + 10 * most**0.5 + 100) / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(hashed < F.lit(int((share - 0.5) * 2**64)))
+    return rows.orderBy(hashed, id_col).limit(most)
+
+
 def bounded_sample(labels: DataFrame, id_col: str, label_col: str, rows: int = TRAINING_ROWS) -> DataFrame:
     """``id``, ``label`` (0 or 1, double) of up to ``rows`` labelled documents, those with the least hashes.
 
     Null ids and labels are left out; a document labelled twice counts once, with the higher label.
     """
     given = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).where("label IN (0, 1)").dropna()
-    return given.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(rows)
+    return least_hashes(given.groupBy("id").agg(F.max("label").alias("label")), "id", rows)

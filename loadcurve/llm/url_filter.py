@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
@@ -19,26 +20,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words that mark a host for gambling, pills, adult content, advertising or spam when they stand alone in
-# its name, between dots, hyphens and digits: many are part of harmless words (downloads, alphabets, Essex).
+# its name, between dots, hyphens and digits: many are part of harmless words (Essex, hookups of caravans).
 HOST_WORDS = (
-    *("baccarat", "bet", "bets", "betting", "bingo", "blackjack", "bookie", "bookies", "bookmaker", "bookmakers", "gamble", "gambling"),
-    *("jackpot", "jackpots", "poker", "roulette", "slots", "sportsbetting", "togel", "wager", "wagers"),
-    *("ambien", "cialis", "kamagra", "levitra", "meds", "phentermine", "pill", "pills", "steroids", "tramadol", "valium", "xanax"),
-    *("adult", "camgirl", "camgirls", "erotic", "erotica", "escort", "escorts", "fetish", "hentai", "hookup", "hookups", "milf"),
-    *("nsfw", "nude", "nudes", "porn", "sex", "sexcam", "sexcams", "sexy", "xxx"),
-    *("adclick", "adclicks", "ads", "adtrack", "adtracker", "adtracking", "advert", "adverts", "clickbait", "popunder", "popunders"),
-    *("keygen", "keygens", "linkfarm", "payday", "spam", "spammer", "spammers", "warez"),
+    *("baccarat", "betting", "blackjack", "bookie", "bookies", "bookmaker", "bookmakers", "gambling", "sportsbetting", "togel"),
+    *("cialis", "kamagra", "levitra", "phentermine", "tramadol", "xanax"),
+    *("camgirl", "camgirls", "erotica", "hentai", "milf", "nsfw", "porn", "sexcam", "sexcams", "xxx"),
+    *("ads", "adclick", "adclicks", "adtrack", "adtracker", "adtracking", "clickbait", "popunder", "popunders"),
+    *("keygen", "keygens", "linkfarm", "spammer", "spammers", "warez"),
 )
 # Parts of no harmless word: they mark a host wherever they stand, also in names run together.
 HOST_PARTS = ("adserv", "casino", "cheappills", "doubleclick", "freebets", "freeporn", "onlinebet", "onlinepoker", "pornhub", "porno", "porntube", "sportsbook", "viagra")
 HOST_GLOBS = (*(f"*.{word}.**" for word in HOST_WORDS), *(f"*{part}**" for part in HOST_PARTS))
 
-# Rules for pages without prose of their own.
+# Words that harmless hosts have too (adult education, a pill museum): they count with a second one, or with a lure.
+DOUBTFUL_WORDS = (
+    *("bet", "bets", "bingo", "gamble", "jackpot", "jackpots", "poker", "roulette", "slots", "wager", "wagers"),
+    *("ambien", "meds", "pill", "pills", "steroids", "valium"),
+    *("adult", "erotic", "escort", "escorts", "fetish", "hookup", "hookups", "nude", "nudes", "sex", "sexy"),
+    *("advert", "adverts", "payday", "spam"),
+)
+# Words that such hosts advertise with; 0 stands for any number.
+LURES = (
+    *("0", "best", "bonus", "buy", "cam", "cams", "cash", "cheap", "click", "clicks", "dating", "deal", "deals", "discount", "farm"),
+    *("free", "girls", "hot", "loan", "loans", "now", "online", "play", "track", "tracker", "tracking", "tube", "vip", "win", "x"),
+)
+DOUBTFUL_GLOBS = tuple(f"*.{word}.**" for word in DOUBTFUL_WORDS)
+LURE_GLOBS = tuple(f"*.{word}.**" for word in LURES)
+
+# Rules for pages without prose of their own. A word of the path has to end there, or at a slash or dot (not /cartography).
+PATH_WORDS = ("login", "signin", "signup", "cart", "checkout")
 DEFAULT_GLOBS = (
-    "**/login**",
-    "**/signup**",
-    "**/cart**",
-    "**/checkout**",
+    *(f"**/{word}{end}" for word in PATH_WORDS for end in ("", "/**", ".**")),
     "**/wp-admin/**",
     "**/cgi-bin/**",
     "**.jpg",
@@ -144,8 +156,10 @@ def path_of(url: str | Column) -> Column:
 
 
 def words_of(host: str | Column) -> Column:
-    """The host in lower case with a dot before, between and after its runs of letters."""
-    return F.regexp_replace(F.concat(F.lit("."), F.lower(host), F.lit(".")), r"[^\p{L}]+", ".")
+    """The host without its port, in lower case with a dot before, between and after its runs of letters; a number reads as 0."""
+    name = F.regexp_replace(F.lower(host), r":\d*$", "")
+    numbered = F.regexp_replace(F.concat(F.lit("."), name, F.lit(".")), r"\p{N}+", ".0.")
+    return F.regexp_replace(numbered, r"[^\p{L}0]+", ".")
 
 
 def with_verdicts(
@@ -154,16 +168,20 @@ def with_verdicts(
     globs: tuple[str, ...] = DEFAULT_GLOBS,
     url_col: str = "url",
     host_globs: tuple[str, ...] = HOST_GLOBS,
+    doubtful_globs: tuple[str, ...] = DOUBTFUL_GLOBS,
+    lure_globs: tuple[str, ...] = LURE_GLOBS,
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` for every URL.
 
     The longest site rule that fits decides, and names itself in ``rule``. Where none
-    fits, a URL is blocked if one of ``globs`` fits it, in any case of letters, or one of
-    ``host_globs`` the words of its host (``words_of``), and else allowed, with a null rule.
+    fits, a URL is blocked if one of ``globs`` fits it, in any case of letters and with percent escapes read, or one of
+    ``host_globs`` the words of its host (``words_of``), or one of ``doubtful_globs`` together with another of them or of
+    ``lure_globs``; else it is allowed. Its rule is then null.
     A null URL or one without ``://`` has an empty host and path and is allowed. Columns of ``pages`` with the names of the new ones are replaced.
     """
     ranked = sorted(rules, key=lambda r: (-len(r.name), r.name))
-    sites, general, hosts = Globs([r.glob for r in ranked]), Globs([g.lower() for g in globs]), Globs(list(host_globs))
+    sites, general = Globs([r.glob for r in ranked]), Globs([g.lower() for g in globs])
+    hosts, n_sure, n_doubtful = Globs([*host_globs, *doubtful_globs, *lure_globs]), len(host_globs), len(doubtful_globs)
     # Row len(ranked) and the one after it are the verdicts without a site rule.
     names = np.array([r.name for r in ranked] + [None, None], object)
     verdicts = np.array([r.verdict for r in ranked] + ["block", "allow"], object)
@@ -173,7 +191,10 @@ def with_verdicts(
         for host, path, words in batches:
             # A dot before the host lets one rule fit the host and its subdomains.
             urls = "." + host + path
-            blocked = general.fits(urls.str.lower().tolist()).any(axis=1) | hosts.fits(words.tolist()).any(axis=1)
+            signs = hosts.fits(words.tolist())
+            doubtful = signs[:, n_sure : n_sure + n_doubtful].any(axis=1) & (signs[:, n_sure:].sum(axis=1) > 1)
+            pages_only = general.fits([unquote(u).lower() for u in urls])
+            blocked = pages_only.any(axis=1) | signs[:, :n_sure].any(axis=1) | doubtful
             fits = np.column_stack([sites.fits(urls.tolist()), blocked, np.ones(len(host), bool)])
             first = fits.argmax(axis=1)
             yield pd.DataFrame({"rule": names[first], "verdict": verdicts[first]})

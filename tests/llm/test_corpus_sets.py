@@ -125,6 +125,47 @@ def test_the_communication_matrix_has_the_law_of_a_shuffle():
     assert sharding.drawn(rng, 10**12, 10**13, 10**11) == pytest.approx(10**11 / 11, rel=1e-4)
     matrix = sharding.communication_matrix([5, 0, 7, 100], [28, 28, 28, 28], 0)
     assert matrix.sum(axis=1).tolist() == [5, 0, 7, 100] and matrix.sum(axis=0).tolist() == [28] * 4 and matrix.min() >= 0
+    # Drawn in two steps, halves first, each number has the mean and spread of a single draw.
+    cells = np.array([sharding.communication_matrix([20, 30, 50], [30, 70], i)[1, 0] for i in range(5_000)])
+    assert cells.mean() == pytest.approx(9, abs=0.1) and cells.var() == pytest.approx(30 * 0.3 * 0.7 * 70 / 99, rel=0.1)
+
+
+def test_shards_of_more_blocks_than_one_task_draws(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "GROUP", 3)
+    got = sharding.shuffled_into_shards(spark.range(500), 7, blocks=20).toPandas()
+    assert sorted(got.groupby("shard").size()) == [71] * 4 + [72] * 3 and got["id"].nunique() == 500
+    assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in got.groupby("shard"))
+
+
+def test_a_rare_domain_does_not_flood_the_corpus(spark):
+    rows = [(i, "alpha ash apple", "a") for i in range(3000)] + [(3000, "bear bone brick", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    out = mixing.mixing_rates(docs, docs, {"a": 0.5, "b": 0.5}, most_copies=4).cache()
+    assert out.where("doc_id = 3000").first()["copies"] <= 4
+    assert out.where("doc_id < 3000 AND copies < 1").count() == 0 and not out.first()["targets_met"]
+
+
+def test_rates_equal_the_least_squares_solution(spark):
+    rng = np.random.default_rng(2)
+    shares, tokens = rng.dirichlet([0.5, 0.5, 0.5], 200), rng.integers(10, 90, 200)
+    members = spark.createDataFrame([(int(t), s.tolist()) for t, s in zip(tokens, shares, strict=True)], "tokens long, shares array<double>")
+    now = tokens @ shares
+    goal = now.sum() * 1.1 * np.array([0.3, 0.33, 0.37])
+    rate, met = mixing.fitted_rates(members, (goal / goal.sum()).tolist(), total=float(goal.sum()))
+    # The smallest change of the rates, weighted by tokens, that reaches the goal; no bound is touched here.
+    root = np.sqrt(tokens)[:, None]
+    change = np.linalg.lstsq((shares * root).T, goal - now, rcond=None)[0] / root[:, 0]
+    assert met and (np.abs(change) < 1).all()
+    got = [r[0] for r in members.select(rate).collect()]
+    assert got == pytest.approx((1 + change).tolist(), abs=1e-3)
+
+
+def test_the_most_frequent_words_are_those_of_a_full_sort(spark):
+    rows = [(f"w{i}", 1 + i * i % 97) for i in range(3000)]
+    counts = spark.createDataFrame(rows, "word string, n long")
+    for most in (1, 40, 5000):
+        got = [r["word"] for r in mixing.most_frequent(counts, F.col("n"), most).orderBy(F.desc("n"), "word").collect()]
+        assert got == [w for w, _ in sorted(rows, key=lambda r: (-r[1], r[0]))[:most]]
 
 
 def test_rates_meet_the_target_weights(spark):
@@ -137,6 +178,7 @@ def test_rates_meet_the_target_weights(spark):
     out = mixing.mixing_rates(docs, docs, targets).cache()
     totals = [out.select(F.sum(F.col("n_tokens") * F.col("rate") * F.col("shares")[d])).first()[0] for d in targets]
     assert np.array(totals) / sum(totals) == pytest.approx(np.array([0.2, 0.3, 0.5]), abs=0.001)
+    assert out.where("NOT targets_met").count() == 0
     assert out.where("rate < 0 OR abs(copies - rate) >= 1").count() == 0 and out.count() == len(rows)
     assert mixing.mixing_rates(docs.where("false"), docs, targets).count() == 0
     assert mixing.mixing_rates(docs, docs.where("false"), targets).count() == len(rows)

@@ -134,6 +134,21 @@ def test_host_words_count_only_where_they_stand_alone(spark):
     assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
 
 
+def test_default_rules_leave_clean_pages_alone(spark):
+    # Addresses made up for this test.
+    blocked = [
+        *("a.org/%6Cogin", "a.org/login/", "a.org/login.php", "a.org/shop/cart", "a.org/Checkout/2", "a.org/x%2Ejpg", "cheap-pills.com/a"),
+        *("adult-x.net/", "spam-farm.com/", "ads-track.com/", "free-bets.com/", "casino-win.com/", "poker-slots.org/", "ads.a.org/", "sex24.org/"),
+    ]
+    allowed = [
+        *("a.org/cartoons/1", "a.org/cartography", "a.org/carthage", "a.org/loginov-biography", "a.org/checkouts-of-books", "a.org/jpg", "a.org/100%"),
+        *("adult-education.org/", "sex-education.org/", "pill-museum.org/", "poker.org:8080/", "spam-recipes.org/", "jackpot-mine-history.org/"),
+    ]
+    pages = spark.createDataFrame([("http://" + u,) for u in blocked + allowed], "url string")
+    got = {r["url"][7:]: r["verdict"] for r in url_filter.with_verdicts(pages, []).collect()}
+    assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return language_id.piece_vocabulary(os.environ["TOKENIZER_DIR"])
