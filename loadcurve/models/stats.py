@@ -69,21 +69,3 @@ def centred_gram(df: DataFrame, width: int, mx: np.ndarray, my: float) -> tuple[
     xtx = s[: width * width].reshape(width, width)
     xty = s[width * width : width * width + width]
     return xtx, xty, float(s[-1])
-
-
-def weighted_gram(df: DataFrame, width: int, weight: Callable[[np.ndarray, np.ndarray], np.ndarray]):
-    """Weighted ``Z'WZ`` and ``Z'Wy`` with ``Z = [X, 1]`` and weights from ``weight(X, y)``.
-
-    The weight function sees each partition's rows, so an iterative fit can
-    reweight by the current residuals in the same pass.
-    """
-    k = width + 1
-
-    def fold(x, y):
-        w = weight(x, y)
-        z = np.hstack([x, np.ones((len(y), 1))])
-        zw = z * w[:, None]
-        return np.concatenate([(zw.T @ z).ravel(), zw.T @ y])
-
-    s = summed(df, fold, k * k + k)
-    return s[: k * k].reshape(k, k), s[k * k :]

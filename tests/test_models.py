@@ -81,6 +81,30 @@ def test_svr_beats_mean_objective(data):
     assert np.all(np.isfinite(_pred(m, df)))
 
 
+def _small(spark, xs, ys):
+    return spark.createDataFrame([([float(x)], float(y)) for x, y in zip(xs, ys)], "features array<double>, label double").coalesce(2)
+
+
+def test_svr_reports_its_distance_to_the_best_objective(spark):
+    """Two rows at -1 and 1 pull a slope of at most 2; a tube of half a passenger spares each row that much."""
+    for epsilon, best in ((0.0, 8.0), (0.5, 7.0)):
+        m = fit_linear_svr(_small(spark, [-1, 1], [-5, 5]), 1, epsilon=epsilon)
+        assert m.params["converged"] and best <= m.params["objective"] + 1e-9 <= best + m.params["gap"] + 2e-9
+        assert m.params["gap"] <= 0.005 * m.params["objective"] and m.coef[0] == pytest.approx(2.0, abs=0.3)
+
+
+def test_svr_matches_a_search_over_all_lines(spark):
+    rng = np.random.default_rng(4)
+    xs, ys = rng.normal(0, 2, 12), rng.normal(20, 6, 12)
+    slopes, levels = np.meshgrid(np.linspace(-6, 6, 601), np.linspace(0, 40, 801))
+    for epsilon in (0.0, 2.0):
+        errors = np.maximum(np.abs(ys[:, None, None] - xs[:, None, None] * slopes - levels) - epsilon, 0).sum(axis=0)
+        best = (0.5 * slopes**2 + errors).min()
+        m = fit_linear_svr(_small(spark, xs, ys), 1, epsilon=epsilon)
+        assert m.params["objective"] - m.params["gap"] <= best + 1e-9
+        assert m.params["objective"] <= best * 1.005 + 1e-9
+
+
 def test_mlp_non_negative_and_better_than_mean(data):
     df, x, y = data
     m = fit_mlp(df, WIDTH, epochs=60, seed=3)
