@@ -195,6 +195,53 @@ def weekly_booking_flow(bookings: DataFrame, week: int = 7, carrier: str = DEFAU
     )
 
 
+def passengers_over_capacity(changes: DataFrame, bookings: DataFrame, carrier: str = DEFAULTS.carrier) -> DataFrame:
+    """Passengers booked on the day of each capacity change, and how many of them exceed the new capacity.
+
+    Only booking rows of a changed leg on the day of its change are counted. Without bookings both figures
+    are 0, and without a snapshot of that day they are null.
+    """
+    keyed = changes.withColumnRenamed("change_dt", "snapshot_dt")
+    rows = own_booking_rows(bookings, carrier).join(keyed, list(HELD_KEY), "left_semi").distinct()
+    held = rows.groupBy(*HELD_KEY).agg(F.sum(F.col("pax_qty").cast("long")).alias("_psjs"))
+    taken = snapshot_days(bookings).withColumn("_taken", F.lit(True))
+    out = keyed.join(held, list(HELD_KEY), "left").join(taken, "snapshot_dt", "left")
+    zero = F.lit(0).cast("long")
+    psjs = F.when(F.col("_taken"), F.coalesce("_psjs", zero))
+    return out.select(
+        *LEG_KEY,
+        F.col("snapshot_dt").alias("change_dt"),
+        "old_capacity",
+        "new_capacity",
+        psjs.alias("held_psjs"),
+        F.when(psjs.isNotNull(), F.greatest(psjs - F.col("new_capacity"), zero)).alias("over_psjs"),
+    )
+
+
+def booking_survival(bookings: DataFrame, carrier: str = DEFAULTS.carrier) -> DataFrame:
+    """Passengers by days from first booking to departure, and how many of them are still booked on the day.
+
+    A booking is an order on one flight, date, station pair and cabin; one that vanishes and returns is the same
+    booking. Bookings already there on the first snapshot of all may be older and are left out, and so are flights
+    without a snapshot on their departure day. The rows of a busy flight are spread over its orders.
+    """
+    # One value: the first snapshot day of the table.
+    start = bookings.agg(F.min("snapshot_dt")).first()[0]
+    departed = snapshot_days(bookings).withColumnRenamed("snapshot_dt", "local_upl_dt")
+    rows = own_booking_rows(bookings, carrier).where(F.col("snapshot_dt") <= F.col("local_upl_dt"))
+    rows = rows.join(departed, "local_upl_dt", "left_semi").distinct()
+    daily = rows.groupBy("bkg_order_id", *LEG_KEY, "snapshot_dt").agg(F.sum(F.col("pax_qty").cast("long")).alias("_pax"))
+    booking = daily.groupBy("bkg_order_id", *LEG_KEY).agg(
+        F.min(F.struct("snapshot_dt", "_pax")).alias("_first"),
+        F.sum(F.when(F.col("snapshot_dt") == F.col("local_upl_dt"), F.col("_pax")).otherwise(0)).alias("_kept"),
+    )
+    lead = F.datediff("local_upl_dt", "_first.snapshot_dt").alias("lead")
+    sums = booking.where(F.col("_first.snapshot_dt") > F.lit(start)).groupBy("cbn_cd", lead).agg(
+        F.count(F.lit(1)).alias("n_bookings"), F.sum("_first._pax").alias("booked_psjs"), F.sum("_kept").alias("kept_psjs")
+    )
+    return sums.withColumn("share_kept", F.try_divide(F.col("kept_psjs").cast("double"), F.col("booked_psjs").cast("double")))
+
+
 def late_row_restatement(
     bookings: DataFrame,
     scores: DataFrame,

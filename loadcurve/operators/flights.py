@@ -267,6 +267,44 @@ def full_booking_curve(
                       "min_own_price", "min_comp_price", "seats_avl")
 
 
+def input_coverage(
+    flights: DataFrame,
+    rows: DataFrame,
+    snapshot_days: DataFrame,
+    fares: DataFrame,
+    seats: DataFrame,
+    groups: DataFrame,
+    labels: DataFrame,
+    dtds: Sequence[int] = DEFAULTS.dtd_grid,
+) -> DataFrame:
+    """At how many of the ``dtds`` each input of a flight's vector is really there, and whether it can train a model.
+
+    ``rows`` are the flights' capacity-as-of rows with ``local_flt_dt`` and last year's capacity. Last year counts
+    at a DTD when every leg and cabin has it; seats and the route group count when any leg has them.
+    """
+    point = [*FLIGHT, "dtd"]
+    rows = with_dtd(rows).where(F.col("dtd").isin(*dtds)).join(flights, list(FLIGHT), "left_semi")
+    on_sale = seats.select("opg_flt_no", "local_flt_dt", "dtd", F.lit(True).alias("_seats")).distinct()
+    grouped = groups.select(F.col("dest").alias("dsg_stn_cd"), F.lit(True).alias("_group")).distinct()
+    rows = rows.join(on_sale, ["opg_flt_no", "local_flt_dt", "dtd"], "left").join(grouped, "dsg_stn_cd", "left")
+    points = rows.groupBy(*point, "snapshot_dt").agg(
+        F.bool_and(F.col("capacity_ly").isNotNull()).alias("_last_year"),
+        F.max("_seats").alias("_seats"),
+        F.max("_group").alias("_group"),
+    )
+    prices = fares.groupBy("opg_flt_no", F.to_date("sched_dep_tm").alias("local_dep_dt"), "dtd").agg(
+        (F.count("min_own_price") > 0).alias("_own_fare"), (F.count("min_comp_price") > 0).alias("_comp_fare")
+    )
+    taken = snapshot_days.withColumn("_snapshots", F.lit(True))
+    points = points.join(prices, point, "left").join(taken, "snapshot_dt", "left")
+    inputs = ("snapshots", "last_year", "own_fare", "comp_fare", "seats")
+    counts = [F.count_if(F.col(f"_{name}")).cast("int").alias(f"n_{name}") for name in inputs]
+    found = points.groupBy(*FLIGHT).agg(*counts, F.coalesce(F.max("_group"), F.lit(False)).alias("has_group"))
+    found = found.join(labels.select(*FLIGHT, F.lit(True).alias("flown")), list(FLIGHT), "left").fillna(False, ["flown"])
+    usable = F.col("has_group") & F.col("flown") & (F.least(*[f"n_{name}" for name in inputs]) == len(dtds))
+    return found.withColumn("usable", usable)
+
+
 def panel_domains(rows: DataFrame) -> DataFrame:
     """Per flight number: distinct dates (count and ascending list), distinct DTDs, row count."""
     return rows.groupBy("opg_flt_no").agg(

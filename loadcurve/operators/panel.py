@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.functions.columns import days_between, in_ranges
+from loadcurve.functions.columns import MONEY, days_between, in_ranges
 from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators.bookings import LEG_KEY
 from loadcurve.operators.schedule import SCHEDULE_COLUMNS
@@ -234,6 +234,48 @@ def prior_year_forward_pickup(
     )
 
 
+def booking_pace(
+    as_of: DataFrame,
+    held: DataFrame,
+    snapshot_days: DataFrame,
+    staged_capacity: DataFrame,
+    flown: DataFrame,
+    offset: int = DEFAULTS.hist_offset_days,
+) -> DataFrame:
+    """Bookings of each capacity-as-of row beside last year's at the same point and what last year's flight carried.
+
+    ``flown`` are the carrier's flown passengers per leg and cabin. Last year's bookings are null where last
+    year had no capacity or no snapshot was taken on that day.
+    """
+    now = held.select(*[F.col(c) for c in ("snapshot_dt", *LEG_KEY)], "psjs", "net_rev_otx").withColumnRenamed("local_upl_dt", "local_dep_dt")
+    past = now.withColumns({c: F.date_add(c, offset) for c in ("snapshot_dt", "local_dep_dt")})
+    past = past.withColumnsRenamed({"psjs": "_psjs_ly", "net_rev_otx": "_rev_ly"})
+    taken = snapshot_days.select(F.date_add("snapshot_dt", offset).alias("snapshot_dt"), F.lit(True).alias("_taken"))
+    carried = flown.withColumn("local_dep_dt", F.date_add("local_upl_dt", offset)).drop("local_upl_dt")
+    leg = [c for c in PANEL_KEY if c != "snapshot_dt"]
+    rows = prior_year_capacity(as_of, staged_capacity, offset)
+    rows = rows.join(now, list(PANEL_KEY), "left").join(past, list(PANEL_KEY), "left")
+    rows = rows.join(taken, "snapshot_dt", "left").join(carried, leg, "left")
+    known = F.col("capacity_ly").isNotNull() & F.col("_taken")
+
+    def whole(c):
+        return F.coalesce(F.col(c), F.lit(0).cast("long"))
+
+    def money(c):
+        return F.coalesce(F.col(c), F.lit(0).cast(MONEY))
+
+    return rows.select(
+        *leg,
+        "capacity",
+        whole("psjs").alias("held_psjs"),
+        money("net_rev_otx").alias("net_rev_otx"),
+        "capacity_ly",
+        F.when(known, whole("_psjs_ly")).alias("held_psjs_ly"),
+        F.when(known, money("_rev_ly")).alias("net_rev_otx_ly"),
+        whole("pax").alias("flown_pax_ly"),
+    )
+
+
 def missing_snapshot_rows(
     as_of: DataFrame,
     snapshot_days: DataFrame,

@@ -192,3 +192,24 @@ CAPACITY_AS_OF_COLUMNS = ("snapshot_dt", "local_dep_dt", "opg_flt_no", "upl_stn_
 def capacity_as_of(staged_schedule: DataFrame, staged_capacity: DataFrame) -> DataFrame:
     """Capacity per snapshot, scheduled leg and cabin, one row per distinct value."""
     return scheduled_capacity(staged_schedule, staged_capacity).select(*CAPACITY_AS_OF_COLUMNS).distinct()
+
+
+def capacity_changes(staged_capacity: DataFrame) -> DataFrame:
+    """Days up to departure on which the seats of a leg and cabin differ from the day before.
+
+    A day's capacity is that of the version valid on it, the lowest where several are. It can only change where
+    a version begins or the day after one ends, so only those days are compared, not every day of each version.
+    A day without capacity on either side is no change.
+    """
+    leg = ["local_upl_dt", "opg_flt_no", "upl_stn_cd", "dsg_stn_cd", "cbn_cd"]
+    turns = F.explode(F.array("effective_dt", F.date_add("expiry_dt", 1))).alias("change_dt")
+    days = staged_capacity.select(*leg, turns).where(F.col("change_dt") <= F.col("local_upl_dt")).distinct()
+
+    def capacity_on(day):
+        return F.min(F.when(day.between(F.col("effective_dt"), F.col("expiry_dt")), F.col("capacity")))
+
+    day = F.col("change_dt")
+    both = days.join(staged_capacity, leg).groupBy(*leg, "change_dt").agg(
+        capacity_on(F.date_sub(day, 1)).alias("old_capacity"), capacity_on(day).alias("new_capacity")
+    )
+    return both.where(F.col("old_capacity") != F.col("new_capacity"))

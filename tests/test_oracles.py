@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from loadcurve.plans import bookings, exports, flights, flown, market, panel, schedule
+from loadcurve.plans import bookings, exports, flights, flown, market, panel, reports, schedule
 from oracle import assert_same, duck
 
-MODULES = (bookings, schedule, flown, market, flights, panel, exports)
+MODULES = (bookings, schedule, flown, market, flights, panel, exports, reports)
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
