@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.columns import in_ranges
@@ -13,9 +14,10 @@ from loadcurve.functions.constants import DEFAULTS
 from loadcurve.models.store import check_layout, load_model, save_model
 from loadcurve.operators import features as ft
 from loadcurve.operators import flights as fo
+from loadcurve.operators import flown as fl
 from loadcurve.operators import schedule as sch
 from loadcurve.plans.modelling import fit_model, forecast_columns, write_forecast
-from loadcurve.plans.panel import CleanPanel, TrainingSets, build_clean_panel
+from loadcurve.plans.panel import CleanPanel, TrainingSets, build_clean_panel, flown_pax_once, split_dates
 from loadcurve.plans.schedule import staged_capacity, staged_schedule
 from loadcurve.sources.staging import stored
 from loadcurve.sources.tables import Tables, fresh_dir
@@ -67,6 +69,13 @@ def _departed_by(clean: CleanPanel, layout: ft.FeatureLayout, day: dt.date) -> T
     return TrainingSets(ft.fill_market(vec, layout), layout, {})
 
 
+def _due_vectors(ahead: CleanPanel, layout: ft.FeatureLayout, day: dt.date, before: int, horizon: int) -> DataFrame:
+    """Vectors of the flights departing more than ``before`` and up to ``horizon`` days after ``day``."""
+    days_left = F.datediff("local_dep_dt", F.lit(day))
+    due = ahead.rows.where((days_left > before) & (days_left <= horizon) & (F.col("snapshot_dt") <= F.lit(day)))
+    return ft.fill_market(ft.flight_vectors(due, layout, with_label=False), layout)
+
+
 def daily_forecast_run(
     spark: SparkSession,
     base_dir: str,
@@ -96,9 +105,7 @@ def daily_forecast_run(
         ts = _departed_by(past, layout, day)
         model_path = save_model(spark, fit_model(ts, kind), ts.layout, f"{folder}/model-{horizon}")
 
-        days_left = F.datediff("local_dep_dt", F.lit(day))
-        due = ahead.rows.where((days_left > before) & (days_left <= horizon) & (F.col("snapshot_dt") <= F.lit(day)))
-        vec = ft.fill_market(ft.flight_vectors(due, layout, with_label=False), ts.layout)
+        vec = _due_vectors(ahead, ts.layout, day, before, horizon)
         save_forecast_vectors(vec, ts.layout, f"{folder}/vectors-{horizon}")
 
         model, model_layout = load_model(spark, model_path)
@@ -109,3 +116,52 @@ def daily_forecast_run(
     out = stored(reduce(DataFrame.unionByName, parts), "daily-forecast-rows")
     write_forecast(out, out_path or f"{folder}/forecast")
     return out
+
+
+def weekly_run_days(t: Tables) -> list[dt.date]:
+    """The last forecast day and every seventh day before it that lies after the training dates, in order."""
+    last, trained = last_forecast_day(t), fo.split_bounds(split_dates(t))["train"][1]
+    return [last - dt.timedelta(days=k) for k in range(0, max(1, (last - trained).days), 7)][::-1]
+
+
+def forecast_revisions(
+    spark: SparkSession, base_dir: str, days: list[dt.date] | None = None, kind: str = "ridge", side_by_side: int = 4
+) -> DataFrame:
+    """Weekly forecast runs of past months replayed: each flight's forecast on every run beside what finally flew.
+
+    The flights of a run and their horizons are those of ``daily_forecast_run``, and a run knows only what was known
+    by its day. There is one model per horizon, fitted once on flights departed by the first run, so forecasts
+    move with the bookings alone. ``revision`` is the change since the run seven days earlier. Runs don't
+    depend on each other, so ``side_by_side`` of them are built at a time, each from the snapshots of its last six weeks.
+    """
+    t = Tables(spark, base_dir)
+    days = sorted(days or weekly_run_days(t))
+    past = build_clean_panel(known_by(t, days[0]), drop_incomplete=False)
+    levels, grid = ft.group_levels(t.route_groups), DEFAULTS.dtd_grid
+    models = []
+    for before, horizon in zip((0, *grid), grid):
+        ts = _departed_by(past, ft.FeatureLayout(tuple(fo.kept_dtds(grid, horizon)), levels), days[0])
+        models.append((before, horizon, ts.layout, fit_model(ts, kind)))
+
+    def run(day: dt.date) -> DataFrame:
+        window = {day - dt.timedelta(days=k) for k in range(DEFAULTS.dtd_hi)}
+        # All days of the window are kept: which of them lie on the grid must not depend on the window's flights.
+        ahead = build_clean_panel(known_by(t, day), forecast=True, every=1, drop_incomplete=False, snapshot_days=window)
+        parts = [
+            forecast_columns(model.transform(_due_vectors(ahead, layout, day, before, horizon)).withColumn("horizon", F.lit(horizon)), "horizon")
+            for before, horizon, layout, model in models
+        ]
+        return stored(reduce(DataFrame.unionByName, parts).withColumn("run_dt", F.lit(day)), "forecast-run")
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        runs = reduce(DataFrame.unionByName, pool.map(run, days))
+    # A flight appears in one run a week for six weeks.
+    flight = Window.partitionBy("opg_flt_no", "local_flt_dt").orderBy("run_dt")
+    week_ago = F.lag("run_dt").over(flight) == F.date_sub("run_dt", 7)
+    revision = F.when(week_ago, F.col("predicted_flown_pax") - F.lag("predicted_flown_pax").over(flight))
+    flown = fl.flight_label(flown_pax_once(t)).select(
+        "opg_flt_no", F.col("local_dep_dt").alias("local_flt_dt"), F.col("label").cast("long").alias("flown_pax")
+    )
+    return runs.withColumn("revision", revision).join(flown, ["opg_flt_no", "local_flt_dt"], "left").select(
+        "run_dt", "opg_flt_no", "local_flt_dt", "horizon", "predicted_flown_pax", "revision", "flown_pax"
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from loadcurve.models.linear import fit_least_squares, fit_linear_svr, fit_ridge
 from loadcurve.models.mlp import fit_mlp
 from loadcurve.models.store import check_layout, load_model, save_model
 from loadcurve.operators import flown as fl
-from loadcurve.operators.features import check_levels
+from loadcurve.operators.features import CONSTANTS, MARKET, check_levels
 from loadcurve.plans.panel import TrainingSets, build_clean_panel, build_forecast_vectors, build_training_sets, flown_pax_once
 from loadcurve.sources.staging import stored
 from loadcurve.sources.vectors import write_forecast_manifest
@@ -25,8 +27,12 @@ SCORED_COLUMNS = ("opg_flt_no", "local_dep_dt", "split", "label", "prediction")
 
 def fit_model(ts: TrainingSets, kind: str, seed: int = 0):
     """Fit one model kind on the train rows of the training sets."""
-    width = ts.layout.width
-    train = ts.vectors.where(F.col("split") == "train")
+    return fit_vectors(ts.vectors, ts.layout.width, kind, seed)
+
+
+def fit_vectors(vectors: DataFrame, width: int, kind: str, seed: int = 0):
+    """Fit one model kind on the rows of split ``train``, with vectors of ``width`` values."""
+    train = vectors.where(F.col("split") == "train")
     if kind == "linear":
         return fit_least_squares(train, width)
     if kind == "ridge":
@@ -36,7 +42,7 @@ def fit_model(ts: TrainingSets, kind: str, seed: int = 0):
     if kind == "forest":
         return fit_random_forest(train, trees=100, seed=seed)
     if kind == "mlp":
-        return fit_mlp(ts.vectors, width, seed=seed)
+        return fit_mlp(vectors, width, seed=seed)
     raise ValueError(f"unknown model {kind!r}; choose one of {MODEL_KINDS}")
 
 
@@ -195,6 +201,68 @@ def walk_forward_validation(spark: SparkSession, base_dir: str, kind: str = "rid
     return spark.createDataFrame(rows, "month date, n_train bigint, n_test bigint, rmse double, mae double, bias double")
 
 
+def forecast_ranges(spark: SparkSession, base_dir: str, kind: str = "ridge", coverage: float = 0.9, fit_share: float = 0.75) -> DataFrame:
+    """Each test flight's forecast with a range that should hold the flown passengers in ``coverage`` of all cases.
+
+    The model is fitted on the earlier ``fit_share`` of the train dates. Its errors on the flights of the later
+    ones, which it hasn't seen, set one half-width for all ranges: the error that ``coverage`` of them don't exceed.
+    ``inside`` tells whether the flown passengers fell in the range. Without later train dates there is no range.
+    """
+    ts = build_training_sets(Tables(spark, base_dir))
+    train = F.col("split") == "train"
+    # One row per calendar day.
+    dates = sorted(r[0] for r in ts.vectors.where(train).select("local_dep_dt").distinct().collect())
+    fitted = dates[: math.floor(fit_share * len(dates))]
+    if not fitted:
+        raise ValueError(f"{len(dates)} train dates are too few to fit on a share of {fit_share}")
+    later = train & (F.col("local_dep_dt") > F.lit(fitted[-1]))
+    vectors = ts.vectors.withColumn("split", F.when(later, "calibrate").otherwise(F.col("split")))
+    scored = stored(score(fit_vectors(vectors, ts.layout.width, kind), vectors), "scored")
+    errors = scored.where(F.col("split") == "calibrate").select(F.abs(F.col("prediction") - F.col("label")).alias("error"))
+    m = errors.count()
+    width = mt.kth_smallest(errors, "error", min(m, math.ceil(round(coverage * (m + 1), 9))))
+    half = F.lit(width).cast("double")
+    low, high = F.col("prediction") - half, F.col("prediction") + half
+    return scored.where(F.col("split") == "test").select(
+        "opg_flt_no", "local_dep_dt", "prediction", low.alias("low"), high.alias("high"), "label",
+        F.col("label").between(low, high).alias("inside"),
+    )
+
+
+def input_group(name: str) -> str:
+    """The group of inputs that a position of the feature vector belongs to, by its name."""
+    if name.endswith("_hist") or name.startswith("psjs_ly"):
+        return "last_year"
+    if name.startswith("held_"):
+        return "bookings"
+    if name in MARKET:
+        return "seats" if name == "seats_avl" else "fares"
+    if name in CONSTANTS:
+        return "capacity" if name.startswith("capacity") else "calendar"
+    return "route_group"
+
+
+def input_group_value(spark: SparkSession, base_dir: str, kind: str = "ridge") -> DataFrame:
+    """Test error of the model refitted without each group of inputs, to see which extracts improve the forecast.
+
+    The flights are the same in every fit. ``rmse_change`` is above 0 where the error grows without the group.
+    """
+    ts = build_training_sets(Tables(spark, base_dir))
+    groups = [input_group(name) for _, name, _, _ in ts.layout.positions()]
+    rows = []
+    for removed in ("none", *sorted(set(groups))):
+        left = [i for i, group in enumerate(groups) if group != removed]
+        positions = F.array(*[F.lit(i) for i in left])
+        vectors = ts.vectors.withColumn("features", F.transform(positions, lambda i: F.col("features")[i]))
+        scored = score(fit_vectors(vectors, len(left), kind), vectors)
+        test = mt.error_metrics(scored.where(F.col("split") == "test")).first()
+        rows.append((removed, len(left), *((test["rmse"], test["mae"]) if test else (None, None))))
+    whole = rows[0][2]
+    rows = [(*row, None if whole is None else row[2] - whole) for row in rows]
+    # One row per group of inputs.
+    return spark.createDataFrame(rows, "removed string, n_features int, rmse double, mae double, rmse_change double")
+
+
 def learning_curve(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     """Train and validation MAE after each epoch of the network (test flights as validation)."""
     ts = build_training_sets(Tables(spark, base_dir))

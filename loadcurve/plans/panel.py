@@ -240,10 +240,11 @@ FILLED_WITH_ZERO = (*pn.MEASURES, "psjs_ly", "capacity_ly")
 
 
 def build_clean_panel(
-    t: Tables, forecast: bool = False, every: int = 7, drop_incomplete: bool = True, keep_base: bool = False, bridge_gaps: bool = False
+    t: Tables, forecast: bool = False, every: int = 7, drop_incomplete: bool = True, keep_base: bool = False, bridge_gaps: bool = False,
+    snapshot_days=None,
 ) -> CleanPanel:
     """Clean the panel built from the source tables; see ``build_snapshot_panel`` and ``clean_panel_parts``."""
-    panel = build_snapshot_panel(t, forecast=forecast, keep_base=keep_base, bridge_gaps=bridge_gaps)
+    panel = build_snapshot_panel(t, forecast=forecast, snapshot_days=snapshot_days, keep_base=keep_base, bridge_gaps=bridge_gaps)
 
     def fares() -> DataFrame:
         route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
