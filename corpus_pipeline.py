@@ -53,8 +53,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
     if repeated.isEmpty():
         return kept
-    # An id that comes several times stays once.
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    # An id that comes several times stays once: the row of the least hash, so that a task run again keeps the same one.
+    row = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
+    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(row).select("row.*")
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
