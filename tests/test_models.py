@@ -115,6 +115,15 @@ def test_mlp_non_negative_and_better_than_mean(data):
     assert len(m.history) == 60 and m.history[0][0] == 1
 
 
+def test_epoch_errors_make_a_table(spark, data):
+    """The history goes into a DataFrame as it is; without other rows than train there is no validation error."""
+    df, _, _ = data
+    for rows, validated in ((df, 3), (df.where(F.col("split") == "train"), 0)):
+        history = fit_mlp(rows, WIDTH, epochs=3, seed=3).history
+        table = spark.createDataFrame(history, "epoch int, train_mae double, val_mae double")
+        assert table.agg(F.count("train_mae"), F.count("val_mae")).first() == (3, validated)
+
+
 def test_network_trains_in_slices_and_shards(data):
     """Averaged shards still learn, also where a round sees only a slice of the rows."""
     df, _, y = data
