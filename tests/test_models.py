@@ -181,6 +181,15 @@ def test_forest_does_not_depend_on_shuffle_partitions(spark, data, monkeypatch):
     assert np.array_equal(*fits)
 
 
+def test_trees_split_by_spark_equal_those_of_one_task(data, monkeypatch):
+    df, _, y = data
+    fits = []
+    for rows in (1000, 10):
+        monkeypatch.setattr(forest, "PARTITION_ROWS", rows)
+        fits.append(_pred(fit_random_forest(df.where(F.col("split") == "train"), trees=10, seed=2), df))
+    assert np.allclose(*fits) and np.mean((fits[0][:45] - y[:45]) ** 2) < np.var(y[:45]) / 2
+
+
 def test_store_round_trip_and_layout_check(spark, data):
     df, _, _ = data
     layout = FeatureLayout((7,), ("A", "B"))
