@@ -133,6 +133,17 @@ def test_network_trains_in_slices_and_shards(data):
         assert [h[0] for h in m.history] == list(range(1, 61)) and m.params["shards"] == 5
 
 
+def test_rounds_follow_from_what_shards_hold(spark, data, tmp_path, monkeypatch):
+    """A pass is one round, however many mini-batches it takes, until the shards can't hold the flights."""
+    df, _, y = data
+    for rows, rounds in ((1000, 8), (5, 16)):
+        monkeypatch.setattr(mlp, "SHARD_ROWS", rows)
+        path = str(tmp_path / f"progress-{rows}")
+        m = fit_mlp(df, WIDTH, epochs=8, seed=3, shards=5, round_batches=1, progress_path=path)
+        assert spark.read.parquet(path).count() == rounds and [h[0] for h in m.history] == list(range(1, 9))
+        assert np.mean((_pred(m, df)[:45] - y[:45]) ** 2) < np.var(y[:45])
+
+
 def test_stopped_network_goes_on_from_its_last_round(spark, data, tmp_path, monkeypatch):
     df, _, _ = data
     want = fit_mlp(df, WIDTH, epochs=40, seed=3, round_batches=14)
