@@ -133,6 +133,13 @@ def test_network_trains_in_slices_and_shards(data):
         assert [h[0] for h in m.history] == list(range(1, 61)) and m.params["shards"] == 5
 
 
+def test_learning_curve_has_a_row_for_every_epoch(spark, sf001):
+    from loadcurve.plans import modelling
+
+    got = modelling.learning_curve(spark, sf001).orderBy("epoch").collect()
+    assert [r["epoch"] for r in got] == list(range(1, 301)) and all(r["train_mae"] >= 0 and r["val_mae"] >= 0 for r in got)
+
+
 def test_rounds_follow_from_what_shards_hold(spark, data, tmp_path, monkeypatch):
     """A pass is one round, however many mini-batches it takes, until the shards can't hold the flights."""
     df, _, y = data
