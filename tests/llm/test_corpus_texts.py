@@ -288,3 +288,12 @@ def test_words_made_to_share_a_hash_are_told_apart():
     got = piece_codec.Codec(piece_codec.Vocabulary.read(path)).encode([f"{one} {two}".encode()])[0]
     want = SentencePieceProcessor(model_file=path).encode(f"{one} {two}", add_bos=True, add_eos=True)
     assert np.frombuffer(got, "<u4").tolist() == want
+
+
+def test_all_trusted_documents_form_the_target(spark, monkeypatch):
+    """Made-up texts, all of them trusted: the target's n-gram counts are those of the corpus, however many there are."""
+    seen = []
+    monkeypatch.setattr(quality_rules, "log_ratios", lambda counts: seen.append(counts) or np.zeros(quality_rules.BUCKETS))
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    quality_rules.judged(docs, docs)
+    assert seen[0][0].sum() > 0 and (seen[0][0] == seen[0][1]).all()
