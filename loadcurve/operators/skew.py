@@ -29,3 +29,17 @@ def expand_copies(counted: DataFrame, count_col: str, copy_col: str = "copy_no",
     hi = F.least(n.cast("long"), (F.col("_c") + 1) * F.lit(chunk))
     many_rows = spread.withColumn(copy_col, F.explode(F.sequence(lo, hi))).drop("_c")
     return few.unionByName(many_rows).drop(count_col)
+
+
+# Rows of a partition that is aggregated in memory.
+GATHERED_ROWS = 500_000
+
+
+def gathered(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one partition, in as many partitions as the number of rows asks for.
+
+    Several aggregations and joins by these keys (or more) then share one shuffle, and a task's memory doesn't grow with the
+    table. Use it where nearly every row is a group of its own, so that combining before the shuffle would only fill memory.
+    """
+    session = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(session, 1 + df.count() // GATHERED_ROWS), *keys)

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from loadcurve.operators import bookings as bk
+from loadcurve.operators import skew
 from loadcurve.operators.skew import expand_copies
 from test_cases import BOOKING_SCHEMA, booking
 
@@ -74,3 +75,14 @@ def test_validation_with_a_hot_copy_group(spark):
     out = bk.expand_validated(bk.validate_booking_rows(b, sched), chunk=7)
     got = sorted((r["bkg_order_id"], r["reason"] or "") for r in out.select("bkg_order_id", "reason").collect())
     assert got == sorted([(1, "")] + [(1, "repeat")] * 39 + [(2, ""), (3, "partner")])
+
+
+def test_partitions_grow_with_the_rows(spark, monkeypatch):
+    """More rows make more partitions and not larger ones, and aggregations by the same keys need no other shuffle."""
+    monkeypatch.setattr(skew, "GATHERED_ROWS", 50)
+    for n in (1000, 4000):
+        rows = skew.gathered(spark.range(n).withColumn("x", F.col("id") % 7), "id")
+        sizes = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert sizes < 100
+        counted = rows.distinct().groupBy("id").count()
+        assert counted.count() == n and counted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
