@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from loadcurve.functions.columns import in_ranges
 from loadcurve.functions.constants import DEFAULTS
 from loadcurve.models.store import check_layout, load_model, save_model
+from loadcurve.operators import bookings as bk
 from loadcurve.operators import features as ft
 from loadcurve.operators import flights as fo
 from loadcurve.operators import flown as fl
+from loadcurve.operators import panel as pn
 from loadcurve.operators import schedule as sch
 from loadcurve.plans.modelling import fit_model, forecast_columns, write_forecast
 from loadcurve.plans.panel import CleanPanel, TrainingSets, build_clean_panel, flown_pax_once, split_dates
@@ -124,6 +126,35 @@ def weekly_run_days(t: Tables) -> list[dt.date]:
     return [last - dt.timedelta(days=k) for k in range(0, max(1, (last - trained).days), 7)][::-1]
 
 
+def held_by_known_day(t: Tables, snapshot_days: set[dt.date]) -> DataFrame:
+    """Held bookings of the snapshot days, apart for each day ``known_on`` from which on ``known_by`` includes their rows."""
+    read = t.booking_legs.where(F.col("snapshot_dt").isin(*sorted(snapshot_days)) & F.col("load_ts").isNotNull())
+    known_on = F.greatest("snapshot_dt", F.date_sub(F.to_date("load_ts"), LOADED_AFTER))
+    rows = bk.scored_booking_rows(read, t.booking_scores).withColumn("known_on", known_on)
+    return stored(bk.held_sums(rows, (*bk.HELD_KEY, "known_on")), "held-by-known-day")
+
+
+def held_known_by(held: DataFrame, day: dt.date, snapshot_days: set[dt.date]) -> DataFrame:
+    """The held bookings of the snapshot days as they were known by ``day``, from ``held_by_known_day``."""
+    known = held.where((F.col("known_on") <= F.lit(day)) & F.col("snapshot_dt").isin(*sorted(snapshot_days)))
+    sums = [f.name for f in held.schema if f.name not in (*bk.HELD_KEY, "known_on")]
+    return known.groupBy(*bk.HELD_KEY).agg(*[F.sum(c).cast(held.schema[c].dataType).alias(c) for c in sums])
+
+
+def with_departures(t: Tables, day: dt.date, hi: int = DEFAULTS.dtd_hi) -> Tables:
+    """The tables with fares, seats and coupons only of flights up to ``hi`` days after ``day``, or a year before (coupons)."""
+
+    def near(name: str, column: str, offset: int = 0) -> DataFrame:
+        # A few days more, as local and GMT dates differ.
+        first, last = day - dt.timedelta(days=offset + 3), day + dt.timedelta(days=hi + 3 - offset)
+        return getattr(t, name).where(F.col(column).between(F.lit(first), F.lit(last)))
+
+    return t.replaced(
+        fare_obs=near("fare_obs", "dep_dt"), seat_inventory=near("seat_inventory", "local_flt_dt"),
+        coupons=near("coupons", "upl_dt", DEFAULTS.hist_offset_days),
+    )
+
+
 def forecast_revisions(
     spark: SparkSession, base_dir: str, days: list[dt.date] | None = None, kind: str = "ridge", side_by_side: int = 4
 ) -> DataFrame:
@@ -133,6 +164,7 @@ def forecast_revisions(
     by its day. There is one model per horizon, fitted once on flights departed by the first run, so forecasts
     move with the bookings alone. ``revision`` is the change since the run seven days earlier. Runs don't
     depend on each other, so ``side_by_side`` of them are built at a time, each from the snapshots of its last six weeks.
+    The bookings are summed once for all runs.
     """
     t = Tables(spark, base_dir)
     days = sorted(days or weekly_run_days(t))
@@ -143,10 +175,14 @@ def forecast_revisions(
         ts = _departed_by(past, ft.FeatureLayout(tuple(fo.kept_dtds(grid, horizon)), levels), days[0])
         models.append((before, horizon, ts.layout, fit_model(ts, kind)))
 
+    windows = {day: {day - dt.timedelta(days=k) for k in range(DEFAULTS.dtd_hi)} for day in days}
+    held = held_by_known_day(t, pn.read_days(set().union(*windows.values())))
+
     def run(day: dt.date) -> DataFrame:
-        window = {day - dt.timedelta(days=k) for k in range(DEFAULTS.dtd_hi)}
+        known = with_departures(known_by(t, day), day)
+        held_then = held_known_by(held, day, pn.read_days(windows[day]))
         # All days of the window are kept: which of them lie on the grid must not depend on the window's flights.
-        ahead = build_clean_panel(known_by(t, day), forecast=True, every=1, drop_incomplete=False, snapshot_days=window)
+        ahead = build_clean_panel(known, forecast=True, every=1, drop_incomplete=False, snapshot_days=windows[day], held=held_then)
         parts = [
             forecast_columns(model.transform(_due_vectors(ahead, layout, day, before, horizon)).withColumn("horizon", F.lit(horizon)), "horizon")
             for before, horizon, layout, model in models
