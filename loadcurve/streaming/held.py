@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from loadcurve.functions.columns import MONEY
 from loadcurve.functions.constants import DEFAULTS
 from loadcurve.operators.bookings import HELD_KEY, held_sums, own_booking_rows
-from loadcurve.sources.staging import read_staged, stored
+from loadcurve.sources.staging import read_staged
 from loadcurve.streaming.compaction import compact, current_table
 
 DELTA_COLUMNS = ("bus_psjs", "leis_psjs", "psjs", "net_rev_otx")
@@ -41,9 +41,10 @@ def unseen_rows(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
         days = [r[0] for r in batch.select("snapshot_dt").distinct().collect()]
         same_days = F.col("snapshot_dt").isin(days) | F.col("snapshot_dt").isNull()
         batch = batch.subtract(seen.where((F.col("batch_id") < batch_id) & same_days).select(*batch.columns))
-    batch = stored(batch, "held-batch")
-    batch.hint("rebalance", "snapshot_dt").write.mode("overwrite").partitionBy("snapshot_dt").parquet(f"{seen_dir}/batch_id={batch_id}")
-    return batch
+    # Written once: the batch is counted from the rows kept.
+    path = f"{seen_dir}/batch_id={batch_id}"
+    batch.hint("rebalance", "snapshot_dt").write.mode("overwrite").partitionBy("snapshot_dt").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path).select(*batch.columns)
 
 
 def start_held_stream(
