@@ -11,6 +11,8 @@ from loadcurve.llm.text import span_hashes, window_hashes, with_text_columns, wo
 
 # Labelled rows that a model is fitted on at most.
 TRAINING_ROWS = 50_000
+# Bits of the filter on ids: 8 MB at most, however many ids there are. Each of its bitmaps has as many as Spark's functions take.
+FILTER_BITS, BITMAP_BITS = 1 << 26, 1 << 15
 
 NAMES = (
     "log_words",
@@ -87,6 +89,26 @@ def least_hashes(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     return rows.orderBy(hashed, id_col).limit(most)
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``rows`` whose ``id_col`` is among those of ``ids``, for wide rows and any number of ids.
+
+    A filter of bounded size, one bit for each hashed id, first drops nearly all other rows where they are. So
+    only the rows asked for and a few more are shuffled, to be compared with the ids themselves.
+    """
+    ids = ids.select(id_col).dropna()
+    # Equal ids have equal hashes only as values of one type.
+    kind = rows.select(id_col).union(ids).schema[0].dataType
+    place = F.pmod(F.xxhash64(F.col(id_col).cast(kind)), F.lit(FILTER_BITS))
+    bitmap, bit = F.floor(place / BITMAP_BITS), (place % BITMAP_BITS).cast("int")
+    # Ids move to their bitmap, so that none is merged from parts of every partition.
+    marks = ids.select(bitmap.alias("_bitmap"), bit.alias("_bit")).repartition("_bitmap")
+    bitmaps = marks.groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    near = rows.join(F.broadcast(bitmaps), (bitmap == F.col("_bitmap")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+    # The ids themselves are never sent whole to every executor.
+    return near.join(ids.hint("shuffle_hash"), id_col, "left_semi")
+
+
 def bounded_sample(labels: DataFrame, id_col: str, label_col: str, rows: int = TRAINING_ROWS) -> DataFrame:
     """``id``, ``label`` (0 or 1, double) of up to ``rows`` labelled documents, those with the least hashes.
 

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadcurve.llm import fingerprints, language_id, piece_codec, quality_classifier, quality_rules, toxicity, url_filter
-from loadcurve.llm.statistics import NAMES, bounded_sample, held_out, text_statistics, with_statistics
+from loadcurve.llm import fingerprints, language_id, piece_codec, quality_classifier, quality_rules, statistics, toxicity, url_filter
+from loadcurve.llm.statistics import NAMES, bounded_sample, held_out, rows_with_ids, text_statistics, with_statistics
 from loadcurve.llm.text import shingle_set
 
 # Texts made up for these tests: empty ones, odd white space, signs of several scripts, and no space at all.
@@ -297,3 +297,28 @@ def test_all_trusted_documents_form_the_target(spark, monkeypatch):
     docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
     quality_rules.judged(docs, docs)
     assert seen[0][0].sum() > 0 and (seen[0][0] == seen[0][1]).all()
+
+
+def test_only_texts_asked_for_are_shuffled(spark, monkeypatch):
+    """Rows are found by their ids, also where many ids share a bit; the others never reach the shuffle."""
+    rows = spark.range(30_000).select((F.col("id") % 20_000).alias("doc_id"), F.lit("text").alias("text"))
+    rows = rows.union(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
+    ids = spark.createDataFrame([(i % 2000 * 7,) for i in range(4000)] + [(None,), (-1,)], "doc_id int")
+    want = sorted(i % 20_000 for i in range(30_000) if i % 20_000 < 14_000 and i % 20_000 % 7 == 0)
+    for bits in (statistics.FILTER_BITS, 1 << 12):
+        monkeypatch.setattr(statistics, "FILTER_BITS", bits)
+        found = rows_with_ids(rows, ids, "doc_id")
+        assert sorted(r["doc_id"] for r in found.collect()) == want
+    # The filter, joined where the rows are, comes before the shuffle to the ids.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("strategy=shuffle_hash") < plan.index("strategy=broadcast")
+
+
+def test_ngram_counts_add_up_over_partitions(spark):
+    """Made-up texts, one of them longer than there are buckets, in more partitions than texts."""
+    texts = [*ODD, "long text " * 7000]
+    want = sum(np.bincount(quality_rules.ngram_buckets((t or "").encode()), minlength=quality_rules.BUCKETS) for t in texts)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for parts in (1, 20):
+        assert (quality_rules.ngram_counts(docs.repartition(parts), "text") == want).all()
+    assert not quality_rules.ngram_counts(docs.where("false"), "text").any()
