@@ -82,6 +82,17 @@ def test_readers_see_a_load_only_when_it_is_whole(spark, monkeypatch):
     assert seen() == [(1, 21), (1, 30), (5, 12)]
 
 
+def test_loads_with_folders_of_their_own_are_still_read(spark):
+    path = tempfile.mkdtemp(prefix="staged-") + "/t"
+    table = lambda *rows: spark.createDataFrame(rows, "day date, flight int")
+    one, two = dt.date(2018, 1, 1), dt.date(2018, 1, 2)
+    table((one, 1), (two, 1)).write.partitionBy("day").parquet(f"{path}/load=a1")
+    log = spark.createDataFrame([(one, 1, False, "a1"), (two, 1, False, "a1")], "day date, n_rows long, extends boolean, load string")
+    log.withColumn("loaded_at", F.current_timestamp()).write.parquet(f"{path}/_loads")
+    out = replace_days(table((two, 2), (two, 3)), path, "day", ["day", "flight"])
+    assert sorted(map(tuple, out.collect())) == [(one, 1), (two, 2), (two, 3)]
+
+
 def test_only_rows_repeated_whole_count_as_seen(spark):
     """One order on one flight and day in two cabins and on two legs, sent again with a third leg."""
     seen = tempfile.mkdtemp(prefix="held-rows-") + "/seen"
