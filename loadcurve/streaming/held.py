held_snapshot_stream: read each batch once and compare copies by load time

Symptom: every batch was read twice and compared with whole snapshot days of earlier batches, through four shuffles before its scores were joined.
Evidence: on 608 thousand booking rows the query read 4,037,075 rows and shuffled 86 MB; laying out the landing files is part of both figures.
Fix: a batch is kept as it comes and counted from there with one aggregation; copies share their load time, so only kept rows from the batch's span of load times are read. Rows that running streams kept in the former layout still count.
Effect: at 1 GB of input CPU 1997 -> 1314 s, shuffle 14.13 -> 8.65 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 4.39 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 369 MB; at 6 GB of input CPU 8009 -> 5805 s, shuffle 86.51 -> 54.09 GB, spill 0.00 -> 0.00 GB, read 31.88 -> 24.75 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1631 -> 1299 s, shuffle 14.13 -> 8.65 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 4.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 369 MB.

@@ -2,16 +2,15 @@
 
 Rows land as Parquet files in load order. The job keeps only own rows with a
 cabin and folds each micro-batch into per-group deltas written under the batch
-id. Rows repeated whole are found by the rows counted before, kept in a table
-partitioned by snapshot day: a row counts once however late its file arrives,
-and no row is ever too late. A replayed batch overwrites its own deltas and rows
+id. Rows repeated whole are found by the rows of earlier batches, which are kept:
+a row counts once however late its file arrives, and no row is ever too late. A replayed batch overwrites its own deltas and rows
 and looks only at earlier batches, so a restart from the checkpoint counts no
 row twice. The current held table is the sum of the deltas per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -31,20 +30,34 @@ def score_batch(batch: DataFrame, scores: DataFrame, threshold: float) -> DataFr
     return joined.withColumn("is_bus", F.coalesce(F.col("bus_leis_score") > F.lit(threshold), F.lit(False)))
 
 
-def unseen_rows(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """The distinct rows of the batch that no earlier batch has, which are then kept; nulls equal each other."""
-    seen = read_staged(batch.sparkSession, seen_dir)
-    if seen is None:
-        batch = batch.distinct()
-    else:
-        # At most one value a calendar day: only those days' rows are read.
-        days = [r[0] for r in batch.select("snapshot_dt").distinct().collect()]
-        same_days = F.col("snapshot_dt").isin(days) | F.col("snapshot_dt").isNull()
-        batch = batch.subtract(seen.where((F.col("batch_id") < batch_id) & same_days).select(*batch.columns))
-    # Written once: the batch is counted from the rows kept.
-    path = f"{seen_dir}/batch_id={batch_id}"
-    batch.hint("rebalance", "snapshot_dt").write.mode("overwrite").partitionBy("snapshot_dt").parquet(path)
-    return batch.sparkSession.read.schema(batch.schema).parquet(path).select(*batch.columns)
+def unseen_rows(batch: DataFrame, batch_id: int, seen_dir: str, loaded: str | None = None) -> DataFrame:
+    """The distinct rows of the batch that no earlier batch has; nulls equal each other.
+
+    The batch is first kept as it came. Copies of a row have the same load time, so with the column ``loaded`` only
+    the kept rows from the batch's span of load times are read: few of other batches while files land in load order.
+    """
+    spark, columns = batch.sparkSession, batch.columns
+    time = F.unix_micros(F.col(loaded).cast("timestamp")) if loaded else F.lit(None).cast("long")
+    span = Observation()
+    ends = [end(c).alias(f"{name}_{c}") for c in ("_loaded", "snapshot_dt") for name, end in (("first", F.min), ("last", F.max))]
+    # A whole number, because Parquet readers skip row groups by it and not by every kind of timestamp.
+    kept = batch.withColumn("_loaded", time).observe(span, *ends)
+    kept.write.mode("overwrite").parquet(f"{seen_dir}/_rows/batch_id={batch_id}")
+    found = span.get
+
+    def in_span(column: str) -> Column:
+        value = F.col(column)
+        return value.isNull() | value.between(found[f"first_{column}"], found[f"last_{column}"])
+
+    rows = read_staged(spark, f"{seen_dir}/_rows").where(in_span("_loaded")).select(*columns, "batch_id")
+    # Streams from before kept their rows in a folder for each snapshot day.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(seen_dir)
+    folders = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    if any(status.getPath().getName().startswith("batch_id=") for status in folders):
+        former = read_staged(spark, seen_dir).where((F.col("batch_id") < batch_id) & in_span("snapshot_dt"))
+        rows = rows.unionByName(former.select(*columns, "batch_id"))
+    firsts = rows.where(F.col("batch_id") <= batch_id).groupBy(*columns).agg(F.min("batch_id").alias("_first"))
+    return firsts.where(F.col("_first") == batch_id).select(*columns)
 
 
 def start_held_stream(
@@ -69,7 +82,7 @@ def start_held_stream(
     sc = scores.select("bkg_order_id", "bus_leis_score")
 
     def write_deltas(batch: DataFrame, batch_id: int) -> None:
-        scored = score_batch(unseen_rows(batch, batch_id, f"{deltas_dir}_keys"), sc, threshold)
+        scored = score_batch(unseen_rows(batch, batch_id, f"{deltas_dir}_keys", "load_ts"), sc, threshold)
         deltas = held_sums(scored).select(*HELD_KEY, *DELTA_COLUMNS)
         deltas.write.mode("overwrite").parquet(f"{deltas_dir}/batch_id={batch_id}")
 

@@ -104,6 +104,40 @@ def test_only_rows_repeated_whole_count_as_seen(spark):
     assert [r["upl_stn_cd"] for r in unseen_rows(batch([*rows, ("D", "E", "M", 2)]), 1, seen).collect()] == ["D"]
 
 
+def test_a_batch_is_read_once_and_copies_are_found_by_load_time(spark):
+    """Copies that come late, without a load time or without a snapshot day count once."""
+    seen = tempfile.mkdtemp(prefix="held-rows-") + "/seen"
+    schema = "snapshot_dt string, load_ts string, pax_qty int"
+    first = [("2018-01-01", "2018-01-02 01:00:00", 1), ("2018-01-01", None, 2), (None, "2018-01-02 02:00:00", 3), (None, None, 4)]
+    second = [*first, *first, ("2018-01-05", "2018-01-06 01:00:00", 5), ("2018-01-01", "2018-01-06 01:00:00", 1)]
+    third = [("2018-01-05", "2018-01-06 01:00:00", 5), ("2018-01-05", None, 5)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(tables):
+        for table in tables:
+            read.add(len(table))
+            yield table
+
+    def unseen(rows, batch_id):
+        batch = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+        typed = batch.withColumns({"snapshot_dt": F.to_date("snapshot_dt"), "load_ts": F.to_timestamp("load_ts")})
+        return sorted((str(r["snapshot_dt"]), r["pax_qty"]) for r in unseen_rows(typed, batch_id, seen, "load_ts").collect())
+
+    assert unseen(first, 0) == [("2018-01-01", 1), ("2018-01-01", 2), ("None", 3), ("None", 4)]
+    for _ in range(2):  # The second time as after a restart.
+        assert unseen(second, 1) == [("2018-01-01", 1), ("2018-01-05", 5)]
+    assert unseen(third, 2) == [("2018-01-05", 5)]
+    assert read.value == len(first) + 2 * len(second) + len(third)
+
+
+def test_rows_kept_by_snapshot_day_count_as_seen(spark):
+    """The folders that streams wrote before."""
+    seen = tempfile.mkdtemp(prefix="held-rows-") + "/seen"
+    rows = spark.sql("SELECT DATE'2018-01-01' AS snapshot_dt, TIMESTAMP'2018-01-02 01:00:00' AS load_ts, id FROM range(3)")
+    rows.where("id < 2").write.partitionBy("snapshot_dt").parquet(f"{seen}/batch_id=0")
+    assert [r["id"] for r in unseen_rows(rows, 1, seen, "load_ts").collect()] == [2]
+
+
 def test_the_held_stream_counts_files_that_arrive_late(spark, sf001):
     t = Tables(spark, sf001)
     base = tempfile.mkdtemp(prefix="held-stream-")
