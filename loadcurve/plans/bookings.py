@@ -159,13 +159,13 @@ def load_held_snapshots(
         return 0
     # The ranges are one or two per needed snapshot day: bounded by the calendar.
     rng = F.broadcast(ranges.withColumnRenamed("snapshot_dt", "_s"))
-    rows = bk.scored_booking_rows(bookings, scores)
-    rows = rows.join(
+    # Picked before copies are removed and scores joined, so that only these rows are shuffled.
+    missing = bookings.join(
         rng,
-        (F.col("snapshot_dt") == F.col("_s")) & F.col("local_upl_dt").between(F.col("from_dt"), F.col("to_dt")),
+        (F.col("snapshot_dt") == F.col("_s")) & F.col("leg_local_uplift_dt").between(F.col("from_dt"), F.col("to_dt")),
         "left_semi",
     )
-    new = bk.held_sums(rows)
+    new = bk.held_sums(bk.scored_booking_rows(missing, scores))
     if existing is not None:
         new = new.join(existing.select(*bk.HELD_KEY), list(bk.HELD_KEY), "left_anti")
     add_load(new, staging_path, "snapshot_dt", bk.HELD_KEY, "held staging", existing)

@@ -35,6 +35,17 @@ def test_a_load_that_was_stopped_is_made_whole(spark, sf001):
     assert again.count() == whole.count() and same(whole, again)
 
 
+def test_a_load_takes_only_the_booking_rows_it_lacks(spark, sf001, monkeypatch):
+    t = Tables(spark, sf001)
+    path = tempfile.mkdtemp(prefix="held-") + "/t"
+    taken, scored = [], bookings.bk.scored_booking_rows
+    monkeypatch.setattr(bookings.bk, "scored_booking_rows", lambda rows, *rest: taken.append(rows.count()) or scored(rows, *rest))
+    day = dt.date(2019, 3, 1)
+    for last in (day, day + dt.timedelta(1)):
+        bookings.load_held_snapshots(spark, t.booking_legs, t.booking_scores, path, (day, last))
+    assert 0 < taken[1] < taken[0] < t.booking_legs.count()
+
+
 def test_further_ranges_add_to_those_staged_before(spark, sf001):
     for job, day, names in (
         (flown.flown_pax_staging, "local_upl_dt", ("start", "end")),
