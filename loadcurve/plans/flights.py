full_booking_curve: roll up only the bookings that the curve shows

Symptom: the query shuffled all booking rows with their revenue, though it shows passengers of two cabins at most ten weeks before departure.
Evidence: the shuffles that remove copies, join scores and sum the legs carry most of its data: 32 MB shuffled and 1,535,388 rows read on 608 thousand booking rows.
Fix: rows outside the curve's days to departure and cabins are dropped at the scan, and revenue is dropped once copies are removed.
Effect: at 1 GB of input CPU 1482 -> 1047 s, shuffle 7.24 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 827 -> 785 MB; at 6 GB of input CPU 6995 -> 4093 s, shuffle 47.38 -> 34.25 GB, spill 2.52 -> 1.13 GB, read 7.40 -> 7.37 GB, longest task 51 -> 29 s, peak JVM execution memory of a task 910 -> 1015 MB; with hot keys, at 1 GB of input CPU 1396 -> 1270 s, shuffle 7.24 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 827 -> 785 MB.

@@ -234,7 +234,12 @@ def full_booking_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     legs = sch.scheduled_capacity(staged_schedule(t), cap)
     legs = stored(legs.select(*sch.CAPACITY_AS_OF_COLUMNS, "local_flt_dt", "gmt_flt_dt").distinct(), "dated-capacity")
     as_of = legs.select(*sch.CAPACITY_AS_OF_COLUMNS).distinct()
-    held = stored(bk.held_bookings(t.booking_legs, t.booking_scores), "held")
+    # The curve and its pickups look at most four weeks back and, for last year, a week ahead; revenue isn't shown.
+    lead = F.datediff("leg_local_uplift_dt", "snapshot_dt")
+    shown = lead.between(DEFAULTS.dtd_lo - min(DEFAULTS.lags), DEFAULTS.dtd_hi + max(DEFAULTS.lags))
+    bookings = t.booking_legs.where(shown & F.col("bkg_cabin_cd").isin(*DEFAULTS.cabins))
+    held = bk.held_bookings(bookings, t.booking_scores).select(*bk.HELD_KEY, "psjs", "bus_psjs")
+    held = stored(held, "held")
     flown = stored(fl.flown_pax(t.coupons, t.ticket_docs), "flown")
     route_fares = mk.hub_route_fares(t.fare_obs, t.station_pairs)
     return fo.full_booking_curve(

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from loadcurve.operators.bookings import HELD_KEY
 from loadcurve.operators.features import FeatureLayout
 from loadcurve.plans import bookings, flights, flown, market, panel, schedule
 from loadcurve.sources.tables import Tables
@@ -75,3 +76,13 @@ def test_training_vectors_have_layout_width(spark, sf001):
     assert widths == {ts.layout.width}
     assert ts.layout == FeatureLayout(ts.layout.dtds, ts.layout.levels)
     assert {r[0] for r in ts.vectors.select("split").distinct().collect()} <= {"train", "test"}
+
+
+def test_the_full_curve_stores_only_the_bookings_it_shows(spark, sf001, monkeypatch):
+    tables, stored = {}, flights.stored
+    monkeypatch.setattr(flights, "stored", lambda df, label: tables.setdefault(label, stored(df, label)))
+    flights.full_booking_curve(spark, sf001)
+    held = tables["held"]
+    assert held.columns == [*HELD_KEY, "psjs", "bus_psjs"]
+    lead = F.datediff("local_upl_dt", "snapshot_dt")
+    assert tuple(held.agg(F.min(lead), F.max(lead)).first()) == (0, 70)
